@@ -22,3 +22,20 @@ def parse_decimal(text: Column) -> Column:
 def nan_to_null(col: Column) -> Column:
     """Treat a floating-point NaN as missing."""
     return F.when(~F.isnan(col), col)
+
+
+def round_half_away(col: Column, places: int = 2) -> Column:
+    """Round to ``places`` decimals, halves away from zero, on the scaled double.
+
+    The value times 10**places is rounded to an integer and divided back, as common
+    SQL engines do; Spark's own ``round`` would instead round the shortest decimal
+    text of the double, which differs on values such as 2.675.
+    """
+    scale = float(10**places)
+    return F.round(col * F.lit(scale), 0) / F.lit(scale)
+
+
+def round_half_even(col: Column, places: int = 2) -> Column:
+    """Round to ``places`` decimals, halves to even, on the scaled double (as NumPy does)."""
+    scale = float(10**places)
+    return F.bround(col * F.lit(scale), 0) / F.lit(scale)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingscope.functions.numeric import round_half_away
 from ratingscope.functions.ratings import band_position, displacement_segment
 from ratingscope.schema import MIN_DISTINCT_MODELS, MODEL_YEAR_KEYS
 
@@ -37,7 +38,7 @@ APPROX_DISTINCT_RSD = 0.01
 
 def _round2(c: Column) -> Column:
     """Round to 2 places, halves away from zero."""
-    return F.round(c, 2)
+    return round_half_away(c, 2)
 
 
 def model_year_medians(clean: DataFrame) -> DataFrame:
@@ -244,9 +245,12 @@ def class_ranking(vehicles: DataFrame) -> DataFrame:
 
 def _maker_means(vehicles: DataFrame, min_models: int) -> DataFrame:
     """Unweighted means of model-year means per maker with enough distinct models."""
+    # Displacements are decimal quantities: their means are taken in exact decimal
+    # arithmetic, so a mean that lands on a rounding half does not depend on the
+    # order in which partitions are summed.
     model_year = vehicles.groupBy(*MODEL_YEAR_KEYS).agg(
         F.avg("combined_mpg").alias("_my_mpg"),
-        F.avg("displ").alias("_my_displ"),
+        F.avg(F.col("displ").cast("decimal(18,6)")).alias("_my_displ"),
     )
     return (
         model_year.groupBy("manufacturer")
@@ -269,7 +273,7 @@ def manufacturer_ranking(vehicles: DataFrame, min_models: int = MIN_DISTINCT_MOD
         "distinct_models",
         "model_year_observations",
         _round2(F.col("_mean")).alias("avg_combined_mpg"),
-        _round2(F.col("_displ")).alias("avg_displacement"),
+        F.round(F.col("_displ"), 2).cast("double").alias("avg_displacement"),
         F.col("efficiency_rank").cast("int"),
     ).orderBy("efficiency_rank", F.asc_nulls_first("manufacturer"))
 

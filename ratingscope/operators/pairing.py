@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.functions.numeric import round_half_even
 from ratingscope.operators.frames import side_by_side
 from ratingscope.operators.ordered import exact_quantiles
 from ratingscope.schema import MODEL_KEYS
@@ -158,7 +159,7 @@ def paired_describe(changes: DataFrame) -> DataFrame:
                     F.struct(
                         F.lit(s).alias("statistic"),
                         F.lit(i).alias("_order"),
-                        F.bround(F.col(f"`{s}`"), 2).alias("_stat"),
+                        round_half_even(F.col(f"`{s}`"), 2).alias("_stat"),
                     )
                     for i, s in enumerate(DESCRIBE_STATISTICS)
                 ]
