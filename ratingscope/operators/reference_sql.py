@@ -389,3 +389,10 @@ FROM stored"""
 
 
 CLEAN_PROFILE_SQL = _clean_profile()
+
+SUBMISSIONS_MODEL_YEAR_MEDIANS_SQL = FEED_CTE + "," + _MODEL_YEAR + " SELECT * FROM model_years"
+SUBMISSIONS_YEAR_BALANCE_SQL = FEED_CTE + """
+SELECT year, CAST(count(*) AS BIGINT) AS source_observations,
+       CAST(count(DISTINCT manufacturer || ':' || model) AS BIGINT) AS distinct_models,
+       round(avg(cty), 2) AS avg_city_mpg, round(avg(hwy), 2) AS avg_highway_mpg, round(avg(combined_mpg), 2) AS avg_combined_mpg
+FROM vehicles GROUP BY year ORDER BY year"""

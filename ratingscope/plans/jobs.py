@@ -23,6 +23,8 @@ from ratingscope.session import materialize
 from ratingscope.sources import delimited, summary_document, vehicles_table
 from ratingscope.sources.report_statements import results_as_rows, run_statements
 from ratingscope.sources.tables import read_table
+from ratingscope.streaming import feed as streaming_feed
+from ratingscope.streaming import jobs as streaming_jobs
 
 RATINGS = "fuel_ratings"
 FEED = "rating_submissions"
@@ -347,3 +349,43 @@ def sql_query_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicles = vehicles_table.table_sink(_clean(spark, data_dir), fresh_output_dir(spark, "vehicles"))
     results = run_statements(spark, vehicles, read_table(spark, data_dir, STATEMENTS))
     return results_as_rows(results)
+
+
+# --- Streaming over the feed ---------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_output_dir(spark, name)
+    return os.path.join(root, "output"), os.path.join(root, "checkpoint")
+
+
+def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed files of ``data_dir`` into a clean table; return the table."""
+    output, checkpoint = _stream_dirs(spark, "stream_clean_ingest")
+    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    streaming_feed.run_available(streaming_jobs.start_clean_ingest(feed, output, checkpoint))
+    return streaming_jobs.read_ingested(spark, output)
+
+
+def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and return the counters published after the last micro-batch."""
+    state, checkpoint = _stream_dirs(spark, "stream_quality_counters")
+    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    streaming_feed.run_available(streaming_jobs.start_quality_counters(feed, state, checkpoint))
+    return streaming_jobs.published_counters(spark, state)
+
+
+def stream_year_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and return the per-year rows published after the last micro-batch."""
+    state, checkpoint = _stream_dirs(spark, "stream_year_balance")
+    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    streaming_feed.run_available(streaming_jobs.start_year_balance(feed, state, checkpoint))
+    return streaming_jobs.published_year_balance(spark, state)
+
+
+def stream_model_year_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and return the stored model-year table after the last micro-batch."""
+    state, checkpoint = _stream_dirs(spark, "stream_model_year_upsert")
+    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    streaming_feed.run_available(streaming_jobs.start_model_year_upsert(feed, state, checkpoint))
+    return streaming_jobs.stored_model_years(spark, state)

@@ -115,3 +115,23 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("efficiency_band", T.StringType()),
     ]
 )
+
+# Typed rating feed: delivery columns, then the eleven rating columns.
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("submission_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("lab", T.StringType()),
+        T.StructField("manufacturer", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("displ", T.DoubleType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("cyl", T.IntegerType()),
+        T.StructField("trans", T.StringType()),
+        T.StructField("drv", T.StringType()),
+        T.StructField("cty", T.IntegerType()),
+        T.StructField("hwy", T.IntegerType()),
+        T.StructField("fl", T.StringType()),
+        T.StructField("class", T.StringType()),
+    ]
+)
