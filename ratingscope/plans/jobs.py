@@ -18,6 +18,7 @@ from ratingscope.operators import benchmarks as bm
 from ratingscope.operators import charts, cleaning, inference, pairing, quality
 from ratingscope.operators.comparison import paired_changes, paired_comparison as compare
 from ratingscope.operators.summary import summary_metrics as summarize
+from ratingscope.plans.full_run import full_run as run_everything
 from ratingscope.plans.outputs import fresh_output_dir
 from ratingscope.session import materialize
 from ratingscope.sources import delimited, summary_document, vehicles_table
@@ -389,3 +390,13 @@ def stream_model_year_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
     streaming_feed.run_available(streaming_jobs.start_model_year_upsert(feed, state, checkpoint))
     return streaming_jobs.stored_model_years(spark, state)
+
+
+# --- Whole job ----------------------------------------------------------------------------------
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job over the tables of ``data_dir`` into a fresh output folder."""
+    return run_everything(
+        spark, _raw(spark, data_dir), read_table(spark, data_dir, STATEMENTS), fresh_output_dir(spark, "full_run")
+    )
