@@ -15,8 +15,9 @@ def parse_decimal(text: Column) -> Column:
     A bare ``try_cast`` would also accept forms such as ``20d``, ``0x1p3`` or ``NaN``;
     the regular-expression guard keeps only sign, digits, point and exponent.
     """
-    stripped = strip_outer(text)
-    return F.when(stripped.rlike(DECIMAL_LITERAL_PATTERN), stripped.try_cast("double"))
+    # One reference to the stripped text: a non-matching value extracts as "", which
+    # casts to null.
+    return F.regexp_extract(strip_outer(text), DECIMAL_LITERAL_PATTERN, 0).try_cast("double")
 
 
 def nan_to_null(col: Column) -> Column:

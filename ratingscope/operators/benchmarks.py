@@ -41,15 +41,20 @@ def _round2(c: Column) -> Column:
     return round_half_away(c, 2)
 
 
-def model_year_medians(clean: DataFrame) -> DataFrame:
-    """Per (manufacturer, model, year): configurations and medians of the four measures."""
-    keyed = clean.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
-    return keyed.groupBy(*MODEL_YEAR_KEYS).agg(
+def model_year_groups(clean: DataFrame) -> DataFrame:
+    """Model-year figures for every (manufacturer, model, year) group, null keys included."""
+    return clean.groupBy(*MODEL_YEAR_KEYS).agg(
         F.count(F.lit(1)).alias("configurations"),
         *[F.median(src).alias(name) for name, src in MODEL_YEAR_MEASURES.items()],
     )
 
 
+def model_year_medians(clean: DataFrame) -> DataFrame:
+    """Per (manufacturer, model, year): configurations and medians of the four measures."""
+    keyed = clean.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
+    return model_year_groups(keyed)
+
+
 def approx_model_year_medians(clean: DataFrame, accuracy: int = APPROX_QUANTILE_ACCURACY) -> DataFrame:
     """Model-year medians from bounded-memory quantile sketches (rank error <= 1/accuracy)."""
     keyed = clean.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())

@@ -152,6 +152,16 @@ def normalize(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     return df.select(*normalized_columns(df, tokens))
 
 
+def _parsed_once(df: DataFrame, tokens: bool | None) -> DataFrame:
+    """Normalised rows, computed once per row before any range check.
+
+    The one-element ``inline`` materialises the parsed values: a filter above it cannot
+    be pushed down into the parsing projection, where it would repeat every parse
+    expression inside one oversized generated method.
+    """
+    return df.select(F.inline(F.array(F.struct(*normalized_columns(df, tokens)))))
+
+
 def _typed_clean(normalized: DataFrame) -> DataFrame:
     """Cast the validated number columns to their clean types and add derived measures."""
     cty, hwy = F.col("cty"), F.col("hwy")
@@ -175,7 +185,7 @@ def _typed_clean(normalized: DataFrame) -> DataFrame:
 def range_filter(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     """Rows whose parsed numbers pass every range, year as int and other numbers as doubles."""
     require_columns(df)
-    normalized = normalize(df, tokens).filter(valid_row())
+    normalized = _parsed_once(df, tokens).filter(valid_row())
     return normalized.withColumns(
         {
             "year": F.col("year").cast("int"),
@@ -193,7 +203,7 @@ def clean_table(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     appended.  Repeated rows all stay.  The required-column check runs first.
     """
     require_columns(df)
-    return _typed_clean(normalize(df, tokens).filter(valid_row()))
+    return _typed_clean(_parsed_once(df, tokens).filter(valid_row()))
 
 
 def invalid_rows(df: DataFrame, tokens: bool | None = None) -> DataFrame:

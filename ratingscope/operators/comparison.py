@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.operators.benchmarks import model_year_medians
+from ratingscope.operators.benchmarks import model_year_groups
 from ratingscope.operators.frames import side_by_side
 from ratingscope.operators.inference import (
     BOOTSTRAP_RESAMPLES,
@@ -33,12 +33,18 @@ PAIRED_COMPARISON_COLUMNS = (
 def paired_changes(clean: DataFrame, model_years: DataFrame | None = None) -> tuple[int, int, DataFrame]:
     """Find the two periods, pair model-year medians and materialise the changes.
 
+    Without a given model-year table, one pass over the clean rows builds the
+    model-year groups with null keys kept; the period check reads those groups (every
+    clean row is in one) and the pairing reads the groups with both keys present.
     The change table (one row per paired model) feeds several statistics, so it is
     computed once and its lineage cut.
     """
-    older, newer = two_periods(clean)
     if model_years is None:
-        model_years = model_year_medians(clean)
+        groups = materialize(model_year_groups(clean))
+        older, newer = two_periods(groups)
+        model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
+    else:
+        older, newer = two_periods(clean)
     pairs = paired_change(pair_periods(model_years, older, newer, check_nonempty=False))
     pairs = materialize(pairs)
     if pairs.isEmpty():

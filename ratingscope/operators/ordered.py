@@ -32,21 +32,27 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _bucket_expr(value: Column, cuts: list[float]) -> Column:
-    """Number of cut points strictly below the value: a bucket id monotone in value."""
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c < value))
+def _with_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
+    """Add a bucket id that is monotone in ``order_col`` and balanced across buckets.
 
-
-def _cut_points(df: DataFrame, order_col: str, buckets: int) -> list[float]:
-    """Distinct approximate quantiles of the ordering column (a small driver-side action)."""
+    The cut points are approximate quantiles computed by a one-row aggregate inside the
+    same plan (no separate action); the bucket of a value is the number of cut points
+    strictly below it.
+    """
     if buckets <= 1:
-        return []
+        return df.withColumn(_BUCKET, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(order_col, probs, 0.001)
-    return sorted(set(c for c in cuts if c is not None))
+    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 1000).alias("_cuts"))
+    value = F.col(order_col).cast("double")
+    keyed = _attach_row(df, cuts)
+    return keyed.withColumn(
+        _BUCKET, F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < value)), F.lit(0))
+    ).drop("_cuts")
+
+
+def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame to every row (broadcast equi-join on a constant)."""
+    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -68,8 +74,7 @@ def running_totals(
     """
     group_cols = list(group_cols)
     n_buckets = buckets if buckets is not None else _default_buckets(df)
-    cuts = _cut_points(df, order_col, n_buckets)
-    keyed = df.withColumn(_BUCKET, _bucket_expr(F.col(order_col), cuts))
+    keyed = _with_buckets(df, order_col, n_buckets)
 
     local_w = (
         Window.partitionBy(*group_cols, _BUCKET)

@@ -11,6 +11,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    Large tables arrive in many files and row groups and are left as they are; a small
+    table stored as a single row group would otherwise be cleaned by one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet`` (projection and filters push down)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
