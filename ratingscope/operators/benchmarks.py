@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.numeric import round_half_away
 from ratingscope.functions.ratings import band_position, displacement_segment
+from ratingscope.operators.ranking import dense_rank_groups, rank_groups
 from ratingscope.schema import MIN_DISTINCT_MODELS, MODEL_YEAR_KEYS
 
 MODEL_YEAR_MEASURES = {
@@ -238,7 +239,7 @@ def class_ranking(vehicles: DataFrame) -> DataFrame:
         F.avg("combined_mpg").alias("_mean"),
         F.avg("fuel_intensity_gal_per_100mi").alias("_intensity"),
     )
-    ranked = per_class.withColumn("efficiency_rank", F.dense_rank().over(Window.orderBy(F.desc("_mean"))))
+    ranked = dense_rank_groups(per_class, "_mean")
     return ranked.select(
         "class",
         "observations",
@@ -272,7 +273,7 @@ def _maker_means(vehicles: DataFrame, min_models: int) -> DataFrame:
 def manufacturer_ranking(vehicles: DataFrame, min_models: int = MIN_DISTINCT_MODELS) -> DataFrame:
     """Makers by unweighted mean of model-year means, ranked with gaps (1, 1, 3)."""
     makers = _maker_means(vehicles, min_models)
-    ranked = makers.withColumn("efficiency_rank", F.rank().over(Window.orderBy(F.desc("_mean"))))
+    ranked = rank_groups(makers, "_mean")
     return ranked.select(
         "manufacturer",
         "distinct_models",
@@ -335,3 +336,15 @@ def manufacturer_benchmark_compare(
     )
 
 
+
+
+def class_mean_ranks(vehicles: DataFrame) -> DataFrame:
+    """Classes (null class as one group) with their unrounded mean combined MPG and dense rank."""
+    per_class = vehicles.groupBy("class").agg(F.avg("combined_mpg").alias("avg_combined_mpg"))
+    return dense_rank_groups(per_class, "avg_combined_mpg").orderBy("efficiency_rank", F.asc_nulls_first("class"))
+
+
+def manufacturer_mean_ranks(vehicles: DataFrame, min_models: int = MIN_DISTINCT_MODELS) -> DataFrame:
+    """Qualifying makers with their unrounded mean of model-year means and rank with gaps."""
+    makers = _maker_means(vehicles, min_models).select("manufacturer", F.col("_mean").alias("avg_combined_mpg"))
+    return rank_groups(makers, "avg_combined_mpg").orderBy("efficiency_rank", F.asc_nulls_first("manufacturer"))

@@ -396,3 +396,13 @@ SELECT year, CAST(count(*) AS BIGINT) AS source_observations,
        CAST(count(DISTINCT manufacturer || ':' || model) AS BIGINT) AS distinct_models,
        round(avg(cty), 2) AS avg_city_mpg, round(avg(hwy), 2) AS avg_highway_mpg, round(avg(combined_mpg), 2) AS avg_combined_mpg
 FROM vehicles GROUP BY year ORDER BY year"""
+
+DENSE_RANK_GROUPS_SQL = RATINGS_CTE + """
+SELECT "class", avg(combined_mpg) AS avg_combined_mpg,
+       CAST(dense_rank() OVER (ORDER BY avg(combined_mpg) DESC) AS INTEGER) AS efficiency_rank
+FROM vehicles GROUP BY "class" ORDER BY efficiency_rank, "class" NULLS FIRST"""
+RANK_GROUPS_SQL = RATINGS_CTE + "," + _MAKER_MEANS + """
+SELECT manufacturer, avg_combined_mpg, CAST(rank() OVER (ORDER BY avg_combined_mpg DESC) AS INTEGER) AS efficiency_rank
+FROM maker_means ORDER BY efficiency_rank, manufacturer NULLS FIRST"""
+ORDERED_GROUPS_SQL = RATINGS_CTE + "," + _MODEL_YEAR + """
+SELECT * FROM model_years ORDER BY median_combined_mpg DESC NULLS FIRST, manufacturer, model, year"""

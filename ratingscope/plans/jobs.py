@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.ratings import displacement_segment as segment_of
 from ratingscope.operators import benchmarks as bm
-from ratingscope.operators import charts, cleaning, inference, pairing, quality
+from ratingscope.operators import charts, cleaning, inference, pairing, quality, ranking
 from ratingscope.operators.comparison import paired_changes, paired_comparison as compare
 from ratingscope.operators.summary import summary_metrics as summarize
 from ratingscope.plans.full_run import full_run as run_everything
@@ -217,6 +217,24 @@ def manufacturer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return bm.manufacturer_ranking(_clean(spark, data_dir))
 
 
+def dense_rank_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes densely ranked by unrounded mean combined MPG."""
+    return bm.class_mean_ranks(_clean(spark, data_dir))
+
+
+def rank_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying makers ranked (with gaps) by unrounded mean of model-year means."""
+    return bm.manufacturer_mean_ranks(_clean(spark, data_dir))
+
+
+def ordered_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-year medians sorted by median combined MPG (best first), then by their keys."""
+    return ranking.ordered_groups(
+        bm.model_year_medians(_clean(spark, data_dir)),
+        [("median_combined_mpg", False), ("manufacturer", True), ("model", True), ("year", True)],
+    )
+
+
 def segment_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return bm.segment_intensity(_clean(spark, data_dir))
 

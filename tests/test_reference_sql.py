@@ -40,6 +40,9 @@ CASES = {
     "class_ranking": (jobs.class_ranking, sql.CLASS_RANKING_SQL),
     "manufacturer_ranking": (jobs.manufacturer_ranking, sql.MANUFACTURER_RANKING_SQL),
     "segment_intensity": (jobs.segment_intensity, sql.SEGMENT_INTENSITY_SQL),
+    "dense_rank_groups": (jobs.dense_rank_groups, sql.DENSE_RANK_GROUPS_SQL),
+    "rank_groups": (jobs.rank_groups, sql.RANK_GROUPS_SQL),
+    "ordered_groups": (jobs.ordered_groups, sql.ORDERED_GROUPS_SQL),
     "segment_intensity_by_year": (jobs.segment_intensity_by_year, sql.SEGMENT_INTENSITY_BY_YEAR_SQL),
     "class_benchmark_compare": (jobs.class_benchmark_compare, sql.CLASS_BENCHMARK_COMPARE_SQL),
     "manufacturer_benchmark_compare": (jobs.manufacturer_benchmark_compare, sql.MANUFACTURER_BENCHMARK_COMPARE_SQL),
