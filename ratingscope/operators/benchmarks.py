@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.numeric import round_half_away
 from ratingscope.functions.ratings import band_position, displacement_segment
+from ratingscope.operators.ordered import grouped_medians
 from ratingscope.operators.ranking import dense_rank_groups, rank_groups
 from ratingscope.schema import MIN_DISTINCT_MODELS, MODEL_YEAR_KEYS
 
@@ -69,13 +70,26 @@ def approx_model_year_medians(clean: DataFrame, accuracy: int = APPROX_QUANTILE_
 
 
 def year_medians(model_years: DataFrame) -> DataFrame:
-    """Per year: model-year rows and the median of each model-year median."""
-    return model_years.groupBy("year").agg(
-        F.count(F.lit(1)).alias("models"),
-        *[F.median(name).alias(name) for name in MODEL_YEAR_MEASURES],
+    """Per year: model-year rows and the median of each model-year median.
+
+    The medians run over one value per model, so their number grows with the data;
+    they are read off distributed sorted positions instead of one buffer per year.
+    """
+    counts = model_years.groupBy("year").agg(F.count(F.lit(1)).alias("models"))
+    medians = grouped_medians(model_years, ["year"], list(MODEL_YEAR_MEASURES))
+    return counts.join(medians, _null_safe_keys(counts, medians, ["year"]), "left").select(
+        counts["year"], "models", *[medians[m] for m in MODEL_YEAR_MEASURES]
     )
 
 
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(right[k])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def class_medians(clean: DataFrame) -> DataFrame:
     """Per non-null class: observations and median combined MPG, best first."""
     return (
@@ -127,16 +141,20 @@ def drivetrain_medians(clean: DataFrame) -> DataFrame:
 
 def manufacturer_medians(model_years: DataFrame, min_models: int = MIN_DISTINCT_MODELS) -> DataFrame:
     """Makers with at least ``min_models`` distinct models, by medians of model-year medians."""
-    return (
+    measures = ["median_city_mpg", "median_highway_mpg", "median_combined_mpg"]
+    counts = (
         model_years.groupBy("manufacturer")
         .agg(
             F.count_distinct("model").alias("distinct_models"),
             F.count(F.lit(1)).alias("model_year_observations"),
-            F.median("median_city_mpg").alias("median_city_mpg"),
-            F.median("median_highway_mpg").alias("median_highway_mpg"),
-            F.median("median_combined_mpg").alias("median_combined_mpg"),
         )
         .filter(F.col("distinct_models") >= min_models)
+    )
+    qualifying = model_years.join(counts.select("manufacturer"), "manufacturer", "left_semi")
+    medians = grouped_medians(qualifying, ["manufacturer"], measures)
+    return (
+        counts.join(medians, "manufacturer", "left")
+        .select("manufacturer", "distinct_models", "model_year_observations", *measures)
         .orderBy(F.desc("median_combined_mpg"), F.asc("manufacturer"))
     )
 

@@ -36,20 +36,26 @@ def paired_changes(clean: DataFrame, model_years: DataFrame | None = None) -> tu
     Without a given model-year table, one pass over the clean rows builds the
     model-year groups with null keys kept; the period check reads those groups (every
     clean row is in one) and the pairing reads the groups with both keys present.
-    The change table (one row per paired model) feeds several statistics, so it is
-    computed once and its lineage cut.
     """
     if model_years is None:
-        groups = materialize(model_year_groups(clean))
-        older, newer = two_periods(groups)
-        model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
-    else:
-        older, newer = two_periods(clean)
-    pairs = paired_change(pair_periods(model_years, older, newer, check_nonempty=False))
-    pairs = materialize(pairs)
+        return changes_from_groups(materialize(model_year_groups(clean)))
+    older, newer = two_periods(clean)
+    return older, newer, _changes(model_years, older, newer)
+
+
+def changes_from_groups(groups: DataFrame) -> tuple[int, int, DataFrame]:
+    """Periods and materialised paired changes from model-year groups (null keys included)."""
+    older, newer = two_periods(groups)
+    model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
+    return older, newer, _changes(model_years, older, newer)
+
+
+def _changes(model_years: DataFrame, older: int, newer: int) -> DataFrame:
+    """The change table (one row per paired model), computed once for several statistics."""
+    pairs = materialize(paired_change(pair_periods(model_years, older, newer, check_nonempty=False)))
     if pairs.isEmpty():
         raise ValueError("No models are represented in both comparison years")
-    return older, newer, pairs
+    return pairs
 
 
 def comparison_record(

@@ -17,8 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingscope.session import materialize
+
 _BUCKET = "_bucket"
 
+# Largest number of values that one task may hold for an ordering or a quantile.
+# Below it, Spark's own window and exact percentile run the small job directly (one
+# task per group, bounded by this count); above it, work is bucketed across tasks.
+SINGLE_TASK_VALUES = 2_000_000
+
+
+def fits_one_task(df: DataFrame, limit: int = SINGLE_TASK_VALUES) -> bool:
+    """True when ``df`` has at most ``limit`` rows (the count stops after limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other; keeps the left key columns."""
@@ -73,6 +85,13 @@ def running_totals(
     global ordering runs in a single task.
     """
     group_cols = list(group_cols)
+    if buckets is None and fits_one_task(df):
+        inclusive = (
+            Window.partitionBy(*group_cols)
+            .orderBy(order_col)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return df.withColumns({f"_cum_{w}": F.sum(w).over(inclusive) for w in weight_cols})
     n_buckets = buckets if buckets is not None else _default_buckets(df)
     keyed = _with_buckets(df, order_col, n_buckets)
 
@@ -159,7 +178,13 @@ def exact_quantiles(
     Groups with no non-null value get no row.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    counts = value_counts(df, value_col, group_cols)
+    if buckets is None and fits_one_task(df):
+        exact = F.percentile(F.col(value_col).cast("double"), [float(p) for p in probs])
+        picked = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols).agg(exact.alias("_q"))
+        return picked.select(*group_cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    # The distinct-value table feeds the cut points, the running totals and the group
+    # sizes; it is computed once.
+    counts = materialize(value_counts(df, value_col, group_cols))
     ranged = running_totals(counts, value_col, ["_count"], group_cols, buckets)
     sizes = counts.groupBy(*group_cols).agg(F.sum("_count").alias("_n"))
     with_size = _null_safe_join(ranged, sizes, list(group_cols))
@@ -181,3 +206,31 @@ def exact_quantiles(
         interp = F.when(lo_i == hi_i, lo_v).otherwise((hi_i - pos) * lo_v + (pos - lo_i) * hi_v)
         outs.append(interp.alias(name))
     return picked.select(*group_cols, *outs)
+
+
+def grouped_medians(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    measures: Sequence[str],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Exact medians of several columns per group, in one distributed pass.
+
+    The measures are stacked into (measure, value) rows so one run of
+    ``exact_quantiles`` serves all of them; the result has one row per group with one
+    column per measure (null where a group has no value of a measure).
+    """
+    group_cols = list(group_cols)
+    stacked = df.select(
+        *group_cols,
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(m).alias("_measure"), F.col(m).cast("double").alias("_value")) for m in measures]
+            )
+        ),
+    )
+    medians = exact_quantiles(stacked, "_value", [0.5], [*group_cols, "_measure"], names=["_median"], buckets=buckets)
+    wide = medians.groupBy(*group_cols).agg(
+        *[F.max(F.when(F.col("_measure") == m, F.col("_median"))).alias(m) for m in measures]
+    )
+    return wide

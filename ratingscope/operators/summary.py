@@ -11,12 +11,12 @@ from ratingscope.operators.benchmarks import (
     class_extremes,
     class_medians,
     manufacturer_medians,
-    model_year_medians,
+    model_year_groups,
     overall_stats,
     top_manufacturer,
     year_medians,
 )
-from ratingscope.operators.comparison import PAIRED_COMPARISON_COLUMNS, comparison_record, paired_changes
+from ratingscope.operators.comparison import PAIRED_COMPARISON_COLUMNS, changes_from_groups, comparison_record
 from ratingscope.operators.frames import side_by_side
 from ratingscope.operators.inference import BOOTSTRAP_RESAMPLES, BOOTSTRAP_SEED
 from ratingscope.operators.quality import QUALITY_COLUMNS
@@ -59,17 +59,24 @@ def summary_metrics(
 ) -> DataFrame:
     """The flat summary row.  Fails when the comparison or the maker benchmark fails.
 
-    The model-year table and the paired changes are materialised once and shared by
-    the year, maker and comparison figures.
+    One pass over the clean rows builds the model-year groups (null keys kept), which
+    are materialised and then serve the periods, the rows per year, the year and maker
+    medians and the paired comparison.  Overall figures and class medians read the
+    clean rows; callers pass them materialised when they are expensive to recompute.
     """
-    model_years = materialize(model_year_medians(clean))
-    older, newer, changes = paired_changes(clean, model_years)
+    groups = materialize(model_year_groups(clean))
+    older, newer, changes = changes_from_groups(groups)
+    model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
     year_meds = year_medians(model_years)
     makers = manufacturer_medians(model_years)
     overall = overall_stats(clean)
-    by_year = clean.filter(F.col("year").isin(older, newer)).agg(
-        F.count_if(F.col("year") == older).alias("first_year_observations"),
-        F.count_if(F.col("year") == newer).alias("last_year_observations"),
+    by_year = groups.filter(F.col("year").isin(older, newer)).agg(
+        F.sum(F.when(F.col("year") == older, F.col("configurations")).otherwise(0)).cast("long").alias(
+            "first_year_observations"
+        ),
+        F.sum(F.when(F.col("year") == newer, F.col("configurations")).otherwise(0)).cast("long").alias(
+            "last_year_observations"
+        ),
     )
     parts = [
         quality.select(*QUALITY_COLUMNS),

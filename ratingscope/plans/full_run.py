@@ -62,7 +62,9 @@ def full_run(
     require_columns(raw)
     paths = output_paths(out_dir)
 
-    clean = clean_table(raw)
+    # The clean rows feed every output; they are computed once and kept in the shared
+    # checkpoint folder (not an output).
+    clean = materialize(clean_table(raw))
     # Every check runs inside the summary (two periods, pairs, qualifying maker);
     # materialising it here raises before anything is written.
     summary = materialize(summary_metrics(quality_report(raw), clean, resamples, seed))

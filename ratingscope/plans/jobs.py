@@ -157,8 +157,13 @@ def approx_model_year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return bm.approx_model_year_medians(_clean(spark, data_dir))
 
 
+def _model_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-year table, computed once for the several passes that read it."""
+    return materialize(bm.model_year_medians(_clean(spark, data_dir)))
+
+
 def year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bm.year_medians(bm.model_year_medians(_clean(spark, data_dir))).orderBy("year")
+    return bm.year_medians(_model_years(spark, data_dir)).orderBy("year")
 
 
 def class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def drivetrain_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manufacturer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bm.manufacturer_medians(bm.model_year_medians(_clean(spark, data_dir)))
+    return bm.manufacturer_medians(_model_years(spark, data_dir))
 
 
 def class_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +191,7 @@ def class_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bm.top_manufacturer(bm.manufacturer_medians(bm.model_year_medians(_clean(spark, data_dir))))
+    return bm.top_manufacturer(bm.manufacturer_medians(_model_years(spark, data_dir)))
 
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +254,7 @@ def class_benchmark_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manufacturer_benchmark_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    return bm.manufacturer_benchmark_compare(clean, bm.model_year_medians(clean))
+    return bm.manufacturer_benchmark_compare(clean, materialize(bm.model_year_medians(clean)))
 
 
 # --- Pairing and inference ---------------------------------------------------------------
@@ -332,11 +337,11 @@ def submissions_paired_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return summarize(quality.quality_report(raw), cleaning.clean_table(raw))
+    return summarize(quality.quality_report(raw), materialize(cleaning.clean_table(raw)))
 
 
 def chart_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.chart_year_series(bm.year_medians(bm.model_year_medians(_clean(spark, data_dir))))
+    return charts.chart_year_series(bm.year_medians(_model_years(spark, data_dir)))
 
 
 def chart_displacement_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +351,7 @@ def chart_displacement_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_ranked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
     return charts.chart_ranked_bars(
-        bm.class_medians(clean), bm.drivetrain_medians(clean), bm.manufacturer_medians(bm.model_year_medians(clean))
+        bm.class_medians(clean), bm.drivetrain_medians(clean), bm.manufacturer_medians(materialize(bm.model_year_medians(clean)))
     )
 
 

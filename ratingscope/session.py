@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    With a shared checkpoint folder configured, the rows are written there (reliable
-    checkpoint: they survive the loss of the executors that computed them).  Without
-    one, they are persisted to memory and local disk instead.
+    With a shared checkpoint folder configured, the rows are written there as Parquet
+    (one computation; the files survive the loss of the executors that computed them)
+    and read back, so later scans are columnar and column-pruned.  Without one, they
+    are persisted to memory and local disk instead.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = os.path.join(folder, "ratingscope-materialized", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
     return persisted
