@@ -11,7 +11,7 @@ handled by the same code:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,7 +159,14 @@ def _parsed_once(df: DataFrame, tokens: bool | None) -> DataFrame:
     be pushed down into the parsing projection, where it would repeat every parse
     expression inside one oversized generated method.
     """
-    return df.select(F.inline(F.array(F.struct(*normalized_columns(df, tokens)))))
+    if tokens is None:
+        tokens = _is_text_table(df)
+    by_name = dict(zip(df.columns, normalized_columns(df, tokens)))
+    # Only the five numbers (always needed by the range check) pass through the
+    # barrier; every other column stays outside it, where unused ones are pruned.
+    numbers = F.inline(F.array(F.struct(*[by_name[c] for c in NUMBER_COLUMNS])))
+    others = [by_name[c] for c in df.columns if c not in NUMBER_COLUMNS]
+    return df.select(*others, numbers).select(*df.columns)
 
 
 def _typed_clean(normalized: DataFrame) -> DataFrame:
@@ -206,6 +213,42 @@ def clean_table(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     return _typed_clean(_parsed_once(df, tokens).filter(valid_row()))
 
 
+def clean_with_counts(df: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, Observation]:
+    """Clean rows plus an observation that counts raw rows, missing raw cells and clean rows.
+
+    The counts are collected while the clean rows are computed (no extra pass) and are
+    available from ``observation.get`` after the first action on the returned frame.
+    The full counters, duplicates included, are ``quality.quality_report``.
+    """
+    if tokens is None:
+        tokens = _is_text_table(df)
+    require_columns(df)
+    observation = Observation("clean_table_counts")
+    missing = F.lit(0)
+    for c in df.columns:
+        missing = missing + F.when(missing_cell(df, c, tokens), 1).otherwise(0)
+    observed = df.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows_raw"),
+        F.coalesce(F.sum(missing), F.lit(0)).alias("null_cells_raw"),
+        F.count_if(_valid_raw(df, tokens)).alias("rows_clean"),
+    )
+    return clean_table(observed, tokens), observation
+
+
+def _valid_raw(df: DataFrame, tokens: bool) -> Column:
+    parsed = {c: parsed_number(df, c, tokens) for c in NUMBER_COLUMNS}
+    out = None
+    for name, (low, high) in VALID_RANGES.items():
+        c = parsed[name]
+        ok = c.between(F.lit(float(low)), F.lit(float(high)))
+        if name == "year":
+            ok = ok & (c == F.floor(c))
+        ok = F.coalesce(ok, F.lit(False))
+        out = ok if out is None else out & ok
+    return out
+
+
 def invalid_rows(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     """Every row the range check removes, raw values unchanged, with its failed checks."""
     require_columns(df)

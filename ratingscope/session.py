@@ -26,6 +26,11 @@ def build_session(master: str | None = None, app_name: str = "ratingscope", **co
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (distinct rows seen so far) can outgrow executor memory;
+        # RocksDB keeps it on local disk with checkpointed snapshots.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -41,7 +41,9 @@ def results_as_rows(results: list[tuple[int, str, DataFrame]]) -> DataFrame:
             F.lit(pos).cast("int").alias("position"),
             F.lit(title).alias("title"),
             F.monotonically_increasing_id().alias("row_order"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias(
+                "row_json"
+            ),
         )
         for pos, title, df in results
     ]

@@ -133,3 +133,12 @@ def test_cleaning_plan_has_no_python_and_no_shuffle(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/fuel_ratings.parquet")
     plan = cleaning.clean_table(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_clean_with_counts_observes_quality_in_the_same_pass(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/odd/fuel_ratings.parquet")
+    clean, observation = cleaning.clean_with_counts(raw)
+    n = clean.count()
+    seen = observation.get
+    q = quality_row(raw)
+    assert (seen["rows_raw"], seen["rows_clean"], seen["null_cells_raw"]) == (q["rows_raw"], n, q["null_cells_raw"])
