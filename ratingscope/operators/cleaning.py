@@ -213,40 +213,29 @@ def clean_table(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     return _typed_clean(_parsed_once(df, tokens).filter(valid_row()))
 
 
-def clean_with_counts(df: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, Observation]:
-    """Clean rows plus an observation that counts raw rows, missing raw cells and clean rows.
+def clean_with_counts(df: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, Observation, Observation]:
+    """Clean rows plus two observations filled while the clean rows are computed.
 
-    The counts are collected while the clean rows are computed (no extra pass) and are
-    available from ``observation.get`` after the first action on the returned frame.
-    The full counters, duplicates included, are ``quality.quality_report``.
+    The first counts raw rows and missing raw cells (on the raw rows), the second the
+    clean rows (on the output); both are available from ``observation.get`` after the
+    first action on the returned frame, with no extra pass.  The full counters,
+    duplicates included, are ``quality.quality_report``.
     """
     if tokens is None:
         tokens = _is_text_table(df)
     require_columns(df)
-    observation = Observation("clean_table_counts")
+    raw_counts = Observation("raw_counts")
+    clean_counts = Observation("clean_counts")
     missing = F.lit(0)
     for c in df.columns:
         missing = missing + F.when(missing_cell(df, c, tokens), 1).otherwise(0)
     observed = df.observe(
-        observation,
+        raw_counts,
         F.count(F.lit(1)).alias("rows_raw"),
         F.coalesce(F.sum(missing), F.lit(0)).alias("null_cells_raw"),
-        F.count_if(_valid_raw(df, tokens)).alias("rows_clean"),
     )
-    return clean_table(observed, tokens), observation
-
-
-def _valid_raw(df: DataFrame, tokens: bool) -> Column:
-    parsed = {c: parsed_number(df, c, tokens) for c in NUMBER_COLUMNS}
-    out = None
-    for name, (low, high) in VALID_RANGES.items():
-        c = parsed[name]
-        ok = c.between(F.lit(float(low)), F.lit(float(high)))
-        if name == "year":
-            ok = ok & (c == F.floor(c))
-        ok = F.coalesce(ok, F.lit(False))
-        out = ok if out is None else out & ok
-    return out
+    clean = clean_table(observed, tokens).observe(clean_counts, F.count(F.lit(1)).alias("rows_clean"))
+    return clean, raw_counts, clean_counts
 
 
 def invalid_rows(df: DataFrame, tokens: bool | None = None) -> DataFrame:

@@ -51,24 +51,27 @@ def _year_row(year_meds: DataFrame, year: int, prefix: str) -> DataFrame:
     return row.select(*[F.col(f).alias(f"{prefix}_{f}") for f in YEAR_FIELDS])
 
 
-def summary_metrics(
+def summary_parts(
     quality: DataFrame,
     clean: DataFrame,
     resamples: int = BOOTSTRAP_RESAMPLES,
     seed: int = BOOTSTRAP_SEED,
-) -> DataFrame:
-    """The flat summary row.  Fails when the comparison or the maker benchmark fails.
+) -> dict[str, DataFrame]:
+    """The summary row and the benchmark frames it is built from.
 
     One pass over the clean rows builds the model-year groups (null keys kept), which
     are materialised and then serve the periods, the rows per year, the year and maker
     medians and the paired comparison.  Overall figures and class medians read the
     clean rows; callers pass them materialised when they are expensive to recompute.
+    Keys: ``summary`` (the flat row), ``model_years``, ``year_medians``,
+    ``class_medians``, ``manufacturer_medians``.
     """
     groups = materialize(model_year_groups(clean))
     older, newer, changes = changes_from_groups(groups)
     model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
     year_meds = year_medians(model_years)
     makers = manufacturer_medians(model_years)
+    classes = class_medians(clean)
     overall = overall_stats(clean)
     by_year = groups.filter(F.col("year").isin(older, newer)).agg(
         F.sum(F.when(F.col("year") == older, F.col("configurations")).otherwise(0)).cast("long").alias(
@@ -85,10 +88,26 @@ def summary_metrics(
         _year_row(year_meds, older, "first_year"),
         _year_row(year_meds, newer, "last_year"),
         comparison_record(older, newer, changes, resamples, seed),
-        class_extremes(class_medians(clean)),
+        class_extremes(classes),
         top_manufacturer(makers),
     ]
-    return side_by_side(*parts).select(*SUMMARY_COLUMNS)
+    return {
+        "summary": side_by_side(*parts).select(*SUMMARY_COLUMNS),
+        "model_years": model_years,
+        "year_medians": year_meds,
+        "class_medians": classes,
+        "manufacturer_medians": makers,
+    }
+
+
+def summary_metrics(
+    quality: DataFrame,
+    clean: DataFrame,
+    resamples: int = BOOTSTRAP_RESAMPLES,
+    seed: int = BOOTSTRAP_SEED,
+) -> DataFrame:
+    """The flat summary row.  Fails when the comparison or the maker benchmark fails."""
+    return summary_parts(quality, clean, resamples, seed)["summary"]
 
 
 # --- Nested document form --------------------------------------------------------------

@@ -28,7 +28,7 @@ from ratingscope.operators import charts
 from ratingscope.operators.cleaning import clean_table, require_columns
 from ratingscope.operators.inference import BOOTSTRAP_RESAMPLES, BOOTSTRAP_SEED
 from ratingscope.operators.quality import quality_report
-from ratingscope.operators.summary import summary_metrics
+from ratingscope.operators.summary import summary_parts
 from ratingscope.session import materialize
 from ratingscope.sources.delimited import write_delimited
 from ratingscope.sources.report_statements import results_as_rows, run_statements
@@ -67,8 +67,8 @@ def full_run(
     clean = materialize(clean_table(raw))
     # Every check runs inside the summary (two periods, pairs, qualifying maker);
     # materialising it here raises before anything is written.
-    summary = materialize(summary_metrics(quality_report(raw), clean, resamples, seed))
-    summary.first()
+    parts = summary_parts(quality_report(raw), clean, resamples, seed)
+    summary = materialize(parts["summary"])
 
     write_delimited(clean, paths["clean_csv"])
     write_vehicles(clean, paths["vehicles"])
@@ -77,13 +77,10 @@ def full_run(
     results = run_statements(spark, vehicles, statements)
     results_as_rows(results).write.mode("overwrite").partitionBy("position").parquet(paths["report"])
 
-    model_years = bm.model_year_medians(vehicles)
-    charts.chart_year_series(bm.year_medians(model_years)).write.mode("overwrite").parquet(
-        paths["chart_year_series"]
-    )
-    charts.chart_displacement_points(vehicles).write.mode("overwrite").parquet(paths["chart_displacement_points"])
+    charts.chart_year_series(parts["year_medians"]).write.mode("overwrite").parquet(paths["chart_year_series"])
+    charts.chart_displacement_points(clean).write.mode("overwrite").parquet(paths["chart_displacement_points"])
     charts.chart_ranked_bars(
-        bm.class_medians(vehicles), bm.drivetrain_medians(vehicles), bm.manufacturer_medians(model_years)
+        parts["class_medians"], bm.drivetrain_medians(clean), parts["manufacturer_medians"]
     ).write.mode("overwrite").parquet(paths["chart_ranked_bars"])
 
     write_summary_document(summary, paths["summary"])

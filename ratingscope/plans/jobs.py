@@ -70,7 +70,7 @@ def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows; raw rows, missing raw cells and clean rows are counted as they stream by."""
-    clean, _ = cleaning.clean_with_counts(_raw(spark, data_dir))
+    clean, _, _ = cleaning.clean_with_counts(_raw(spark, data_dir))
     return clean
 
 

@@ -137,8 +137,8 @@ def test_cleaning_plan_has_no_python_and_no_shuffle(spark, data_root):
 
 def test_clean_with_counts_observes_quality_in_the_same_pass(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/fuel_ratings.parquet")
-    clean, observation = cleaning.clean_with_counts(raw)
+    clean, raw_counts, clean_counts = cleaning.clean_with_counts(raw)
     n = clean.count()
-    seen = observation.get
     q = quality_row(raw)
-    assert (seen["rows_raw"], seen["rows_clean"], seen["null_cells_raw"]) == (q["rows_raw"], n, q["null_cells_raw"])
+    assert (raw_counts.get["rows_raw"], raw_counts.get["null_cells_raw"]) == (q["rows_raw"], q["null_cells_raw"])
+    assert clean_counts.get["rows_clean"] == n == q["rows_clean"]
