@@ -28,7 +28,7 @@ TEXT_DDL = ", ".join(f"`{c}` string" for c in REQUIRED_COLUMNS)
 
 
 def typed_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    """Rows over the default row, with the reference's typed columns."""
+    """Rows over the default row, with typed number columns."""
     full = [tuple({**DEFAULT_ROW, **r}[c] for c in REQUIRED_COLUMNS) for r in rows]
     return spark.createDataFrame(full, TYPED_DDL)
 
