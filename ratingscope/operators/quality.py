@@ -177,3 +177,26 @@ def replayed_submissions(feed: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
+
+
+def lab_drift(feed_clean: DataFrame) -> DataFrame:
+    """Per (lab, year): the lab's median combined MPG against the median of all labs.
+
+    Replayed copies of a submission count once.  ``drift_mpg`` is the lab median minus
+    the all-lab median of the same year; a lab that rates systematically high or low
+    shows a drift of the same sign across years.
+    """
+    once = feed_clean.dropDuplicates(["submission_id"])
+    per_lab = once.groupBy("lab", "year").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.median("combined_mpg").alias("median_combined_mpg"),
+    )
+    per_year = once.groupBy("year").agg(F.median("combined_mpg").alias("all_labs_median_combined_mpg"))
+    return (
+        per_lab.join(per_year, "year")
+        .withColumn("drift_mpg", F.col("median_combined_mpg") - F.col("all_labs_median_combined_mpg"))
+        .select(
+            "lab", "year", "submissions", "median_combined_mpg", "all_labs_median_combined_mpg", "drift_mpg"
+        )
+        .orderBy("lab", "year")
+    )

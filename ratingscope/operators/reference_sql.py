@@ -406,3 +406,12 @@ SELECT manufacturer, avg_combined_mpg, CAST(rank() OVER (ORDER BY avg_combined_m
 FROM maker_means ORDER BY efficiency_rank, manufacturer NULLS FIRST"""
 ORDERED_GROUPS_SQL = RATINGS_CTE + "," + _MODEL_YEAR + """
 SELECT * FROM model_years ORDER BY median_combined_mpg DESC NULLS FIRST, manufacturer, model, year"""
+
+LAB_DRIFT_SQL = FEED_CTE + """,
+once AS (SELECT * FROM vehicles QUALIFY row_number() OVER (PARTITION BY submission_id) = 1),
+per_lab AS (SELECT lab, year, CAST(count(*) AS BIGINT) AS submissions, median(combined_mpg) AS median_combined_mpg
+            FROM once GROUP BY lab, year),
+per_year AS (SELECT year, median(combined_mpg) AS all_labs_median_combined_mpg FROM once GROUP BY year)
+SELECT lab, year, submissions, median_combined_mpg, all_labs_median_combined_mpg,
+       median_combined_mpg - all_labs_median_combined_mpg AS drift_mpg
+FROM per_lab JOIN per_year USING (year) ORDER BY lab, year"""

@@ -144,6 +144,11 @@ def lab_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_feed(spark, data_dir), tokens=False, by=("lab",)).orderBy("lab")
 
 
+def lab_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab and model year: its median combined MPG against that of all labs."""
+    return quality.lab_drift(_feed_clean(spark, data_dir))
+
+
 def replayed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.replayed_submissions(_feed(spark, data_dir))
 
