@@ -116,3 +116,14 @@ def test_swapping_periods_negates_change(spark, panel_clean):
     fwd = {r.model: r.change for r in a.collect()}
     back = {r.model: r.change for r in b.collect()}
     assert all(fwd[m] == -back[m] for m in fwd)
+
+
+def test_swapping_periods_keeps_pvalue_and_negates_interval(spark, panel_clean):
+    swapped = panel_clean.withColumn("year", F.when(F.col("year") == 1999, 2020).otherwise(F.col("year")))
+    fwd = paired_comparison(panel_clean, resamples=2000).first()
+    back = paired_comparison(swapped, resamples=2000).first()
+    assert back.median_change_mpg == -fwd.median_change_mpg
+    assert back.wilcoxon_pvalue == pytest.approx(fwd.wilcoxon_pvalue, rel=1e-12)
+    assert (back.models_improved, back.models_declined) == (fwd.models_declined, fwd.models_improved)
+    low, high = back.bootstrap_95_ci_mpg
+    assert (low, high) == pytest.approx((-fwd.bootstrap_95_ci_mpg[1], -fwd.bootstrap_95_ci_mpg[0]), rel=1e-12)
