@@ -8,6 +8,10 @@ work; results are exact whatever they are.
 
 Inputs are first reduced to one row per (group, distinct value) with a multiplicity,
 so a value repeated by a third of all rows is still a single row.
+
+Inputs of at most ``SINGLE_TASK_VALUES`` rows take a direct path (Spark's window or
+exact percentile), since one task may then hold a whole group; the bucketed path
+costs several extra stages that only pay off on large inputs.
 """
 
 from __future__ import annotations
