@@ -40,14 +40,17 @@ def build_session(master: str | None = None, app_name: str = "ratingscope", **co
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    if conf and context is not None:
+        context.setCheckpointDir(conf)
+        return context.getCheckpointDir()
+    return conf or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

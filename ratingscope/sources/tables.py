@@ -17,8 +17,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large tables arrive in many files and row groups and are left as they are; a small
     table stored as a single row group would otherwise be cleaned by one task.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as remote clients) leave the scan as it is.
+        return df
+    if parts < slots:
         return df.repartition(slots)
     return df
 
