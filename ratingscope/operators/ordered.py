@@ -143,6 +143,7 @@ def sorted_positions(
     holds all of its copies.
     """
     counts = value_counts(df, value_col, group_cols)
+    small = buckets is None and fits_one_task(df)
     ranged = running_totals(counts, value_col, ["_count"], group_cols, buckets)
     chunk = 4096
     starts = ranged.withColumn("_start", F.col("_cum__count") - F.col("_count"))
@@ -153,6 +154,10 @@ def sorted_positions(
         "_count",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_count") - 1) / chunk).cast("long"))).alias("_chunk"),
     )
+    if not small:
+        # The chunks of a value repeated by many rows go to different tasks before
+        # they are expanded into positions.
+        chunks = chunks.repartition(*[F.col(c) for c in group_cols], F.col(value_col), F.col("_chunk"))
     expanded = chunks.select(
         *group_cols,
         value_col,
