@@ -7,9 +7,8 @@
   the raw rows, so each micro-batch carries both.
 * ``start_year_balance``: running per-year counts, distinct maker:model pairs and means.
 * ``start_model_year_upsert``: a stored model-year median table, where every key a
-  batch touches is replaced by its figures over all rows so far.  Medians come from a
-  stored histogram of (city, highway) ratings per key, so a batch reads the cells of
-  the keys it touched, never the rows of earlier batches.
+  batch touches is replaced by its figures over all rows so far.  The exact median
+  buffers live in Spark's state store, so a batch never re-reads earlier rows.
 
 Every job checkpoints to a caller-given folder and resumes from it after a stop.
 """
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingscope.functions.numeric import round_half_away
-from ratingscope.functions.ratings import combined_mpg, fuel_intensity
 from ratingscope.operators.cleaning import (
     clean_table,
     missing_cell,
@@ -36,7 +34,6 @@ from ratingscope.streaming.versions import BatchVersions
 
 COUNTERS = "counters"
 YEARS = "years"
-HISTOGRAM = "histogram"
 MODEL_YEARS = "model_years"
 
 
@@ -211,55 +208,43 @@ def published_year_balance(spark: SparkSession, state_dir: str, batch_id: int |
 
 # --- Model-year upsert ----------------------------------------------------------------------
 
-_CELL_KEYS = [*MODEL_YEAR_KEYS, "cty", "hwy"]
-
-
-def _medians_from_cells(cells: DataFrame) -> DataFrame:
-    """Exact model-year figures from (key, cty, hwy, n) cells: weighted medians."""
-    with_measures = cells.withColumns(
-        {
-            "_mpg": combined_mpg(F.col("cty"), F.col("hwy")),
-            "_gal": fuel_intensity(F.col("cty"), F.col("hwy")),
-        }
-    )
-    n = F.col("n")
-    return with_measures.groupBy(*MODEL_YEAR_KEYS).agg(
-        F.sum(n).cast("long").alias("configurations"),
-        F.percentile(F.col("cty"), 0.5, n).alias("median_city_mpg"),
-        F.percentile(F.col("hwy"), 0.5, n).alias("median_highway_mpg"),
-        F.percentile(F.col("_mpg"), 0.5, n).alias("median_combined_mpg"),
-        F.percentile(F.col("_gal"), 0.5, n).alias("median_fuel_intensity"),
-    )
-
 
 def start_model_year_upsert(
     feed: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep a stored model-year median table current: touched keys are replaced per batch."""
+    """Keep a stored model-year median table current: touched keys are replaced per batch.
+
+    A streaming aggregation in update mode holds, per model-year key, the exact median
+    buffers (one count per distinct value) in Spark's checkpointed state store and emits
+    each key a batch touched with its figures over all rows so far; the sink replaces
+    those keys in the stored table.
+    """
     spark = feed.sparkSession
     versions = BatchVersions(spark, state_dir)
     clean = clean_table(feed, tokens=False).filter(
         F.col("manufacturer").isNotNull() & F.col("model").isNotNull()
     )
-    rows = clean.select(*_CELL_KEYS)
+    figures = clean.groupBy(*MODEL_YEAR_KEYS).agg(
+        F.count(F.lit(1)).alias("configurations"),
+        F.median("cty").alias("median_city_mpg"),
+        F.median("hwy").alias("median_highway_mpg"),
+        F.median("combined_mpg").alias("median_combined_mpg"),
+        F.median("fuel_intensity_gal_per_100mi").alias("median_fuel_intensity"),
+    )
+    keys = list(MODEL_YEAR_KEYS)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*_CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
-        touched = delta.select(*MODEL_YEAR_KEYS).distinct()
-        prev_cells = versions.previous(HISTOGRAM, batch_id)
-        cells = delta if prev_cells is None else prev_cells.unionByName(delta)
-        cells = cells.groupBy(*_CELL_KEYS).agg(F.sum("n").cast("long").alias("n"))
-        versions.write(HISTOGRAM, batch_id, cells)
-        cells = versions.read(HISTOGRAM, batch_id)
-        fresh = _medians_from_cells(cells.join(touched, list(MODEL_YEAR_KEYS), "left_semi"))
-        prev_table = versions.previous(MODEL_YEARS, batch_id)
-        table = fresh if prev_table is None else prev_table.join(
-            touched, list(MODEL_YEAR_KEYS), "left_anti"
-        ).unionByName(fresh)
+    def fold(updated: DataFrame, batch_id: int) -> None:
+        prev = versions.previous(MODEL_YEARS, batch_id)
+        table = updated if prev is None else prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
         versions.write(MODEL_YEARS, batch_id, table)
         versions.commit(batch_id)
 
-    return _start(rows, checkpoint, available_now, "model_year_upsert").foreachBatch(fold).start()
+    return (
+        _start(figures, checkpoint, available_now, "model_year_upsert")
+        .outputMode("update")
+        .foreachBatch(fold)
+        .start()
+    )
 
 
 def stored_model_years(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> DataFrame:
