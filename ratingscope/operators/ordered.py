@@ -31,8 +31,17 @@ _BUCKET = "_bucket"
 SINGLE_TASK_VALUES = 2_000_000
 
 
-def fits_one_task(df: DataFrame, limit: int = SINGLE_TASK_VALUES) -> bool:
-    """True when ``df`` has at most ``limit`` rows (the count stops after limit + 1)."""
+SINGLE_TASK_VALUES_KEY = "ratingscope.singleTaskValues"
+
+
+def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows (the count stops after limit + 1).
+
+    The default bound is ``SINGLE_TASK_VALUES``, or the session setting
+    ``ratingscope.singleTaskValues`` when present.
+    """
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(SINGLE_TASK_VALUES_KEY, str(SINGLE_TASK_VALUES)))
     return df.limit(limit + 1).count() <= limit
 
 
