@@ -33,6 +33,7 @@ STATEMENTS = "report_queries"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rating rows, as delivered text."""
     return read_table(spark, data_dir, RATINGS)
 
 
@@ -52,19 +53,23 @@ def _feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check both rating inputs for the eleven required columns and list their pass-through extras."""
     tables = {RATINGS: _raw(spark, data_dir), FEED: _feed(spark, data_dir)}
     return cleaning.required_columns_report(spark, tables)
 
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six text columns of the raw ratings, missing tokens as null and outer white space stripped."""
     return cleaning.trim_strings(_raw(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five number columns of the raw ratings parsed leniently as doubles."""
     return cleaning.coerce_numeric(_raw(spark, data_dir))
 
 
 def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ratings whose parsed numbers pass every valid range, with typed columns."""
     return cleaning.range_filter(_raw(spark, data_dir))
 
 
@@ -75,18 +80,22 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City, highway and the 55/45 weighted harmonic combined MPG of every clean row."""
     return _clean(spark, data_dir).select("cty", "hwy", "combined_mpg")
 
 
 def fuel_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City, highway and gallons per 100 miles of every clean row."""
     return _clean(spark, data_dir).select("cty", "hwy", "fuel_intensity_gal_per_100mi")
 
 
 def efficiency_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combined MPG and its right-closed efficiency band for every clean row."""
     return _clean(spark, data_dir).select("combined_mpg", "efficiency_band")
 
 
 def displacement_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Displacement and its left-closed engine-size segment for every clean row."""
     return _clean(spark, data_dir).select("displ", segment_of(F.col("displ")).alias("displacement_segment"))
 
 
@@ -99,6 +108,7 @@ def invalid_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submissions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rating feed validated and cleaned with the text table's rules."""
     return _feed_clean(spark, data_dir)
 
 
@@ -106,26 +116,32 @@ def submissions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, clean, duplicate and invalid rows and missing raw cells of the raw ratings."""
     return quality.quality_report(_raw(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows that repeat an earlier row once normalised."""
     return quality.duplicate_count(_raw(spark, data_dir))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each normalised raw rating row that occurs more than once, with its count."""
     return quality.duplicate_groups(_raw(spark, data_dir))
 
 
 def null_cell_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing raw cells over the whole raw rating table."""
     return quality.null_cell_count(_raw(spark, data_dir))
 
 
 def null_cells_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing raw cells per column of the raw rating table."""
     return quality.null_cells_by_column(_raw(spark, data_dir))
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model year: clean configurations and distinct model names."""
     return quality.year_coverage(_clean(spark, data_dir))
 
 
@@ -137,10 +153,12 @@ def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submissions_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counters of the typed rating feed."""
     return quality.quality_report(_feed(spark, data_dir), tokens=False)
 
 
 def lab_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counters of the typed rating feed per sending lab."""
     return quality.quality_report(_feed(spark, data_dir), tokens=False, by=("lab",)).orderBy("lab")
 
 
@@ -150,6 +168,7 @@ def lab_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed submissions delivered more than once, with their number of copies."""
     return quality.replayed_submissions(_feed(spark, data_dir))
 
 
@@ -157,10 +176,12 @@ def replayed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One robust observation per maker, model and year: configurations and median ratings."""
     return bm.model_year_medians(_clean(spark, data_dir))
 
 
 def approx_model_year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-year medians from quantile sketches, for groups too large to hold exactly."""
     return bm.approx_model_year_medians(_clean(spark, data_dir))
 
 
@@ -170,62 +191,77 @@ def _model_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model year by the median of its model-year medians (every model weighs once)."""
     return bm.year_medians(_model_years(spark, data_dir)).orderBy("year")
 
 
 def class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes by median combined MPG of their clean rows, best first."""
     return bm.class_medians(_clean(spark, data_dir))
 
 
 def approx_class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class benchmark with sketch-based medians."""
     return bm.approx_class_medians(_clean(spark, data_dir))
 
 
 def class_year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median combined MPG per class and model year."""
     return bm.class_year_medians(_clean(spark, data_dir))
 
 
 def drivetrain_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median combined MPG per drivetrain code, ascending."""
     return bm.drivetrain_medians(_clean(spark, data_dir))
 
 
 def manufacturer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makers with at least three models by medians of their model-year medians."""
     return bm.manufacturer_medians(_model_years(spark, data_dir))
 
 
 def class_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and least efficient class by median combined MPG."""
     return bm.class_extremes(bm.class_medians(_clean(spark, data_dir)))
 
 
 def top_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best maker by median of model-year medians; fails when none qualifies."""
     return bm.top_manufacturer(bm.manufacturer_medians(_model_years(spark, data_dir)))
 
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year range, distinct makers and model names, and overall median ratings."""
     return bm.overall_stats(_clean(spark, data_dir))
 
 
 def rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows per model year."""
     return bm.rows_by_year(_clean(spark, data_dir))
 
 
 def band_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows per model year and efficiency band."""
     return bm.band_counts_by_year(_clean(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of distinct makers, model names and maker-model keys."""
     return bm.approx_distinct_counts(_clean(spark, data_dir))
 
 
 def year_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model year: rows, distinct maker:model pairs and rounded mean ratings."""
     return bm.year_balance(_clean(spark, data_dir))
 
 
 def class_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes ranked densely by mean combined MPG, with mean fuel intensity."""
     return bm.class_ranking(_clean(spark, data_dir))
 
 
 def manufacturer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying makers ranked by the unweighted mean of model-year means."""
     return bm.manufacturer_ranking(_clean(spark, data_dir))
 
 
@@ -248,18 +284,22 @@ def ordered_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine-size segment: rows, mean highway MPG and mean gallons per 100 miles."""
     return bm.segment_intensity(_clean(spark, data_dir))
 
 
 def segment_intensity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engine-size segment figures split by model year."""
     return bm.segment_intensity(_clean(spark, data_dir), by_year=True)
 
 
 def class_benchmark_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and mean class benchmarks side by side with both ranks."""
     return bm.class_benchmark_compare(_clean(spark, data_dir))
 
 
 def manufacturer_benchmark_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-of-medians and mean-of-means maker benchmarks side by side."""
     clean = _clean(spark, data_dir)
     return bm.manufacturer_benchmark_compare(clean, materialize(bm.model_year_medians(clean)))
 
@@ -268,46 +308,55 @@ def manufacturer_benchmark_compare(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def two_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two model years to compare; fails unless there are exactly two."""
     return pairing.two_periods_frame(_clean(spark, data_dir))
 
 
 def pair_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each maker-model's median combined MPG in the older and the newer year."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return changes.select("manufacturer", "model", "older_value", "newer_value")
 
 
 def paired_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each paired model's median combined MPG between the years."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return changes
 
 
 def unpaired_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maker-models rated in only one of the two years."""
     clean = _clean(spark, data_dir)
     older, newer = pairing.two_periods(clean)
     return pairing.unpaired_models(bm.model_year_medians(clean), older, newer)
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs, median change and counts of improved, unchanged and declined models."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return pairing.change_summary(changes)
 
 
 def manufacturer_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paired-change summary per maker."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return pairing.change_summary(changes, ("manufacturer",)).orderBy("manufacturer")
 
 
 def paired_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of older values, newer values and changes."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return pairing.paired_describe(changes)
 
 
 def signed_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-sided Wilcoxon signed-rank test of the paired changes."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return inference.signed_rank_test(changes)
 
 
 def manufacturer_signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed-rank test within each maker."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return (
         inference.signed_rank_test(changes, ("manufacturer",))
@@ -317,25 +366,30 @@ def manufacturer_signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_median_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 95% bootstrap interval of the median paired change."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return inference.bootstrap_median_ci(changes)
 
 
 def manufacturer_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 95% bootstrap interval of the median paired change per maker."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return inference.bootstrap_median_ci(changes, ("manufacturer",)).orderBy("manufacturer")
 
 
 def bootstrap_ci_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap interval whose draws are fixed by MD5, reproducible on any engine."""
     _, _, changes = paired_changes(_clean(spark, data_dir))
     return inference.bootstrap_ci_hashed(changes)
 
 
 def paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-year paired comparison as one record."""
     return compare(_clean(spark, data_dir))
 
 
 def submissions_paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-year paired comparison run on the typed rating feed."""
     return compare(_feed_clean(spark, data_dir))
 
 
@@ -343,19 +397,23 @@ def submissions_paired_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat summary record: quality, coverage, medians, comparison, extremes, top maker."""
     raw = _raw(spark, data_dir)
     return summarize(quality.quality_report(raw), materialize(cleaning.clean_table(raw)))
 
 
 def chart_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: city and highway median of medians per year."""
     return charts.chart_year_series(bm.year_medians(_model_years(spark, data_dir)))
 
 
 def chart_displacement_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: weighted points of displacement against highway MPG per year."""
     return charts.chart_displacement_points(_clean(spark, data_dir))
 
 
 def chart_ranked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: class, drivetrain and maker medians, numbered in ascending value."""
     clean = _clean(spark, data_dir)
     return charts.chart_ranked_bars(
         bm.class_medians(clean), bm.drivetrain_medians(clean), bm.manufacturer_medians(materialize(bm.model_year_medians(clean)))
@@ -363,14 +421,17 @@ def chart_ranked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean rows as delimited text into a fresh folder and read them back."""
     return delimited.csv_sink(_clean(spark, data_dir), fresh_output_dir(spark, "clean_csv"))
 
 
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean rows as the year-partitioned vehicles table and read it back."""
     return vehicles_table.table_sink(_clean(spark, data_dir), fresh_output_dir(spark, "vehicles"))
 
 
 def metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summary as a nested JSON document and read it back flattened."""
     flat = summary_metrics(spark, data_dir)
     return summary_document.metrics_json(materialize(flat), os.path.join(fresh_output_dir(spark, "summary"), "metrics"))
 
