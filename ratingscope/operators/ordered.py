@@ -60,24 +60,21 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _with_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     """Add a bucket id that is monotone in ``order_col`` and balanced across buckets.
 
-    The cut points are approximate quantiles computed by a one-row aggregate inside the
-    same plan (no separate action); the bucket of a value is the number of cut points
-    strictly below it.
+    The cut points are approximate quantiles fetched once (a small action returning
+    ``buckets - 1`` numbers) and embedded as a literal, so every branch of the plan and
+    every task retry assigns the same bucket to the same value.  The bucket of a value
+    is the number of cut points strictly below it.
     """
     if buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 1000).alias("_cuts"))
+    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 1000).alias("_cuts")).first()
+    cuts = sorted(set(c for c in (row["_cuts"] or []) if c is not None))
+    if not cuts:
+        return df.withColumn(_BUCKET, F.lit(0))
     value = F.col(order_col).cast("double")
-    keyed = _attach_row(df, cuts)
-    return keyed.withColumn(
-        _BUCKET, F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < value)), F.lit(0))
-    ).drop("_cuts")
-
-
-def _attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row (broadcast equi-join on a constant)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    literal = F.array(*[F.lit(float(c)) for c in cuts])
+    return df.withColumn(_BUCKET, F.coalesce(F.size(F.filter(literal, lambda c: c < value)), F.lit(0)))
 
 
 def _default_buckets(df: DataFrame) -> int:
