@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.operators.frames import side_by_side
+from ratingscope.operators.ordered import sorted_positions
 from ratingscope.operators.cleaning import (
     _is_text_table,
     missing_cell,
@@ -200,3 +201,33 @@ def lab_drift(feed_clean: DataFrame) -> DataFrame:
         )
         .orderBy("lab", "year")
     )
+
+
+def late_arrivals(feed: DataFrame) -> DataFrame:
+    """Submissions that arrived after the next submission id did, with the delay.
+
+    Replayed copies count once.  Ids are numbered in ascending order with distributed
+    sorted positions, and each submission meets its successor through an equi-join on
+    position + 1, so no global window orders the whole feed in one task.
+    """
+    once = feed.dropDuplicates(["submission_id"]).select("submission_id", "received_at", "lab")
+    numbered = sorted_positions(once, "submission_id").join(once, "submission_id")
+    successor = numbered.select(
+        (F.col("position") - 1).alias("position"),
+        F.col("submission_id").alias("next_submission_id"),
+        F.col("received_at").alias("next_received_at"),
+    )
+    paired = numbered.join(successor, "position")
+    delay = (F.unix_micros("received_at") - F.unix_micros("next_received_at")).cast("double") / 1e6
+    return (
+        paired.filter(F.col("received_at") > F.col("next_received_at"))
+        .select(
+            "submission_id",
+            "lab",
+            "received_at",
+            "next_submission_id",
+            "next_received_at",
+            delay.alias("delay_seconds"),
+        )
+        .orderBy("submission_id")
+    )

@@ -415,3 +415,15 @@ per_year AS (SELECT year, median(combined_mpg) AS all_labs_median_combined_mpg F
 SELECT lab, year, submissions, median_combined_mpg, all_labs_median_combined_mpg,
        median_combined_mpg - all_labs_median_combined_mpg AS drift_mpg
 FROM per_lab JOIN per_year USING (year) ORDER BY lab, year"""
+
+LATE_ARRIVALS_SQL = """
+WITH once AS (
+  SELECT submission_id, min(received_at) AS received_at, min(lab) AS lab FROM rating_submissions GROUP BY submission_id
+), paired AS (
+  SELECT *, lead(submission_id) OVER (ORDER BY submission_id) AS next_submission_id,
+         lead(received_at) OVER (ORDER BY submission_id) AS next_received_at
+  FROM once
+)
+SELECT submission_id, lab, received_at, next_submission_id, next_received_at,
+       CAST(epoch_us(received_at) - epoch_us(next_received_at) AS DOUBLE) / 1e6 AS delay_seconds
+FROM paired WHERE received_at > next_received_at ORDER BY submission_id"""

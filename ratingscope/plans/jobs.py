@@ -167,6 +167,11 @@ def lab_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lab_drift(_feed_clean(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed submissions that arrived after the next submission id, with the delay in seconds."""
+    return quality.late_arrivals(_feed(spark, data_dir))
+
+
 def replayed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed submissions delivered more than once, with their number of copies."""
     return quality.replayed_submissions(_feed(spark, data_dir))

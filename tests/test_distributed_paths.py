@@ -19,6 +19,7 @@ QUERIES = [
     jobs.bootstrap_median_ci,
     jobs.manufacturer_bootstrap_ci,
     jobs.bootstrap_ci_hashed,
+    jobs.late_arrivals,
 ]
 
 

@@ -63,6 +63,7 @@ CASES = {
     "submissions_quality": (jobs.submissions_quality, sql.SUBMISSIONS_QUALITY_SQL),
     "lab_quality": (jobs.lab_quality, sql.LAB_QUALITY_SQL),
     "lab_drift": (jobs.lab_drift, sql.LAB_DRIFT_SQL),
+    "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
     "replayed_submissions": (jobs.replayed_submissions, sql.REPLAYED_SUBMISSIONS_SQL),
     "stream_clean_ingest": (jobs.stream_clean_ingest, sql.SUBMISSIONS_CLEAN_SQL),
     "stream_quality_counters": (jobs.stream_quality_counters, sql.SUBMISSIONS_QUALITY_SQL),
