@@ -1,0 +1,119 @@
+"""Removal of passages that repeat across documents, line by line.
+
+Lines are normalised and hashed; the digests are grouped over the whole corpus and the
+earliest line of each group stays.  Later ones go where they add up to a passage: a run
+of repeated lines with at least ``min_words`` words.  Shorter repeats, such as greetings
+and licence lines, are ordinary text and stay.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratingscope.llm.text import text_key
+from ratingscope.session import materialize
+
+_NOT_WORD = re.compile(r"[\W_]+")
+
+
+def lines_of(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
+    """Start, end, number of words and digest of each line that has a word.
+
+    Case, punctuation and spacing do not count for the digest.  Offsets are code points.
+    """
+    start = 0
+    for line in (text or "").split("\n"):
+        plain = _NOT_WORD.sub(" ", line.lower()).strip()
+        if plain:
+            digest = hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            yield start, start + len(line), plain.count(" ") + 1, digest
+        start += len(line) + 1
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame(
+            [
+                (doc, key, number, *line)
+                for doc, key, text in zip(batch["id"], batch["key"], batch["text"])
+                for number, line in enumerate(lines_of(text))
+            ],
+            columns=["id", "key", "line", "start", "end", "words", "digest"],
+        )
+
+
+def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int = 50) -> DataFrame:
+    """``id, key, removed``: for each document that repeats others, the spans to remove.
+
+    ``removed`` holds ``start``, ``end`` (code points of the original text) and ``first``,
+    the id of the earliest document with that passage's first line.  Documents rank by
+    id, then by a hash of their text.
+    """
+    source = docs.select(F.col(doc_id).cast("long").alias("id"), text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
+    lines = materialize(
+        source.mapInPandas(_lines, "id long, key long, line int, start int, end int, words int, digest binary")
+    )
+    place = F.struct("id", "key", "line")
+    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    by_line = Window.partitionBy("id", "key").orderBy("line")
+    return (
+        lines.join(first.select("digest", "first"), "digest")
+        .filter(place != F.col("first"))
+        .dropDuplicates(["id", "key", "line"])
+        .withColumn("run", F.col("line") - F.row_number().over(by_line))
+        .groupBy("id", "key", "run")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("words").alias("words"),
+            F.min_by("first.id", "line").alias("first"),
+        )
+        .filter(F.col("words") >= min_words)
+        .groupBy("id", "key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first"))).alias("removed"))
+    )
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without the given spans and the line breaks that end them."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        def one(content: str | None, gone: object) -> str | None:
+            if content is None or gone is None or not len(gone):
+                return content
+            kept, at = [], 0
+            for span in gone:
+                kept.append(content[at : span["start"]])
+                at = span["end"] + 1
+            return "".join([*kept, content[at:]])
+
+        return pd.Series([one(t, r) for t, r in zip(texts, removed)], dtype=object)
+
+    return cut(text, spans)
+
+
+def remove_repeated_passages(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50
+) -> DataFrame:
+    """Every document with its text freed of repeated passages, and ``removed``.
+
+    ``removed`` lists the spans taken out, by their offsets in the original text; it is
+    empty for documents that keep their whole text.  Null texts stay null.  Rows equal in
+    id and text are one document and all keep its lines; rows without an id rank first.
+    Further columns stay, save one named ``removed``, which is replaced.
+    """
+    spans = repeated_passages(docs, doc_id, text, min_words)
+    left = docs.drop("removed").withColumns({"_id": F.col(doc_id).cast("long"), "_key": text_key(F.col(text))})
+    joined = left.join(spans, left["_id"].eqNullSafe(spans["id"]) & (left["_key"] == spans["key"]), "left")
+    names = [c for c in docs.columns if c != "removed"]
+    whole = F.coalesce(F.col("removed"), F.array().cast("array<struct<start:int,end:int,first:bigint>>"))
+    return joined.select(*[left[c] for c in names], whole.alias("removed")).withColumn(
+        text, F.coalesce(without_spans(F.when(F.size("removed") > 0, F.col(text)), F.col("removed")), F.col(text))
+    )
