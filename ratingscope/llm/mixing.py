@@ -18,6 +18,7 @@ from itertools import islice
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ratingscope.llm.text import word_count
 from ratingscope.session import materialize
@@ -134,7 +135,7 @@ def mix_plan(
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
     """The text up to the end of its n-th word; null for null."""
 

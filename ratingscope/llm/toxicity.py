@@ -2,7 +2,7 @@
 
 The kernel compares two words by the letter sequences that they share, gaps allowed at a
 price, so that it also recognises insults with letters put in between or new endings.
-A Nystroem map over a few dozen landmark words turns the kernel machine into a linear
+A Nystroem map over some hundred landmark words turns the kernel machine into a linear
 one.  Labels mark whole documents; a sentence, and so a document, is as toxic as its most
 toxic word, and training looks for the words that explain the labels.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import product
 
@@ -30,9 +30,9 @@ SLOT_BITS = 20
 
 #: Bounds of what the model is fitted on: labelled documents of each label, and words.
 TRAIN_DOCS = 1500
-LANDMARKS = 48
-CLEAN_WORDS = 20_000
-ROUNDS = 4
+LANDMARKS = 200
+CLEAN_WORDS = 12_000
+ROUNDS = 3
 
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 #: Words written letter by letter, as in "i d i o t".
@@ -105,7 +105,7 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     for column, mark in enumerate(landmarks):
         for slots, weight in sequences([mark]):
             for slot in slots[0]:
-                held[int(slot)][column] += weight / _length_norm(len(mark))
+                held[int(slot)][column] += weight / _LENGTH_NORMS[len(mark)]
     held.pop(0, None)
     place = np.zeros(1 << SLOT_BITS, np.int32)
     place[list(held)] = np.arange(1, len(held) + 1)
@@ -141,7 +141,7 @@ class ToxicityModel:
         self.table = np.zeros(1 << SLOT_BITS, np.float32)
         for mark, alpha in zip(self.landmarks, self.weights):
             for slots, weight in sequences([mark]):
-                np.add.at(self.table, slots[0], alpha * weight / _length_norm(len(mark)))
+                np.add.at(self.table, slots[0], alpha * weight / _LENGTH_NORMS[len(mark)])
         self.table[0] = 0
 
     def piece_margins(self, words: list[str]) -> np.ndarray:
@@ -164,67 +164,104 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
 
+def _minimised(loss: Callable, at: np.ndarray, steps: int = 50) -> np.ndarray:
+    """The minimum of a convex function by Newton steps, each shortened until it helps.
+
+    ``loss`` returns the value, the slope and the curvature at a point.
+    """
+    value, slope, curvature = loss(at)
+    for _ in range(steps):
+        step = np.linalg.solve(curvature, slope)
+        size = 1.0
+        while (new := loss(at - size * step))[0] > value - 1e-4 * size * (slope @ step):
+            size /= 2
+            if size < 1e-6:
+                return at
+        gain, at = value - new[0], at - size * step
+        value, slope, curvature = new
+        if gain < 1e-7 * abs(value):
+            break
+    return at
+
+
 def _linear_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights and bias of an L2 support vector machine, by Newton steps."""
+    """Weights and bias of a support vector machine with squared hinge loss."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(len(w)) * penalty
-    ridge[-1, -1] = 1e-6
-    for _ in range(30):
-        active = y * (x @ w) < 1
-        a = x[active] * weight[active, None]
-        new = np.linalg.solve(ridge + a.T @ x[active], a.T @ y[active])
-        if np.allclose(new, w, atol=1e-6):
-            break
-        w = new
-    return w
+    ridge = np.full(x.shape[1], penalty)
+    ridge[-1] = 1e-6
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        short = np.maximum(0, 1 - y * (x @ w))
+        active = short > 0
+        a, pull = x[active] * weight[active, None], (weight * short * y)[active]
+        value = 0.5 * (ridge * w) @ w + 0.5 * weight @ short**2
+        return value, ridge * w - x[active].T @ pull, np.diag(ridge) + a.T @ x[active]
+
+    return _minimised(loss, np.zeros(x.shape[1]))
+
+
+def _evidence(words: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+    """How many more toxic documents than expected hold a word or one that starts like it.
+
+    Beginnings of four letters and more count too, so that insults in many forms stand out.
+    """
+
+    def beginnings(word: str) -> list[str]:
+        return [word[:n] for n in range(min(5, len(word)), len(word) + 1)]
+
+    bad, clean = Counter(), Counter()
+    for found, label in zip(words, toxic):
+        (bad if label else clean).update(set().union(*map(beginnings, found)))
+    share = toxic.sum() / (~toxic).sum()
+    lead = {r: n - 3 * share * clean[r] - 3 * (clean[r] > 0) for r, n in bad.items()}
+    return {w: max(map(lead.__getitem__, beginnings(w))) for found, label in zip(words, toxic) if label for w in found}
 
 
 def fit(documents: list[set[str]], toxic: np.ndarray) -> ToxicityModel:
     """Fits the machine on the words of labelled documents.
 
-    Each toxic document is explained by one word: at first the one that sets toxic
-    documents apart best, then the one with the highest margin so far.  Words of clean
-    documents are clean.
+    Words with at least half the evidence of a toxic document's best one explain it and
+    are toxic; words of clean documents are clean.  Of those, the most common ones and a
+    uniform draw are used, and in later rounds the ones taken for toxic so far.
     """
     toxic = np.asarray(toxic, bool)
     words = [{p for token in found for p in pieces(token)} for found in documents]
-    bad, clean = Counter(), Counter()
-    for found, label in zip(words, toxic):
-        (bad if label else clean).update(sorted(found))
+    share = toxic.mean() if len(toxic) else 0.0
+    even = ToxicityModel([], np.zeros(0), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+    if share in (0.0, 1.0):
+        return even
+    clean = Counter(w for found, label in zip(words, toxic) if not label for w in sorted(found))
+    evidence = _evidence(words, toxic)
+    bad: Counter = Counter()
+    for found in (f for f, label in zip(words, toxic) if label and f):
+        best = max(map(evidence.__getitem__, found))
+        bad.update(w for w in sorted(found) if w not in clean and evidence[w] >= max(2.5, best / 2))
     if not bad or not clean:
-        return ToxicityModel([], np.zeros(0), 0.0, 0.0, 30.0 if bad else -30.0)
-    share = max(1, (~toxic).sum()) / max(1, toxic.sum())
-    lead = {w: c - 3 * clean[w] / share for w, c in bad.items()}
-    ranked = sorted(lead, key=lambda w: (-lead[w], w))
-    random = np.random.default_rng(0)
-    harmless = sorted(clean)
-    drawn = [harmless[i] for i in random.permutation(len(harmless))[:CLEAN_WORDS]]
-    leading = ranked[:400]
-    alike = similarities(leading, leading)
-    marks: list[int] = []
-    for i in range(len(leading)):
-        if len(marks) < LANDMARKS * 3 // 4 and all(alike[i, marks] < 0.8):
-            marks.append(i)
-    landmarks = [leading[i] for i in marks]
-    landmarks += [w for w in drawn[: LANDMARKS - len(landmarks)] if w not in landmarks]
+        return even
 
+    random = np.random.default_rng(0)
+    harmless = [w for w, _ in clean.most_common()]
+    drawn = harmless[: CLEAN_WORDS // 2]
+    rest = harmless[CLEAN_WORDS // 2 :]
+    drawn += [rest[i] for i in random.permutation(len(rest))[: CLEAN_WORDS // 2]]
+    landmarks = [w for w, _ in bad.most_common(LANDMARKS // 2)]
+    landmarks += drawn[: LANDMARKS - len(landmarks)]
     values, vectors = np.linalg.eigh(similarities(landmarks, landmarks))
-    usable = values > 1e-6
+    usable = values > 1e-4
     to_features = vectors[:, usable] / np.sqrt(values[usable])
-    harmless_features = similarities(drawn, landmarks) @ to_features
-    candidates = sorted(w for w in bad if w not in clean)
-    place = {w: i for i, w in enumerate(candidates)}
-    bags = [[place[w] for w in sorted(found) if w in place] for found, label in zip(words, toxic) if label]
-    bags = [bag for bag in bags if bag]
-    rank = np.array([lead[w] for w in candidates])
+
+    positive = similarities(list(bad), landmarks) @ to_features
+    negative = similarities(drawn, landmarks) @ to_features
+    count = np.array(list(bad.values()), float)
     for _ in range(ROUNDS):
-        chosen = [candidates[bag[int(np.argmax(rank[bag]))]] for bag in bags]
-        x = np.vstack([similarities(chosen, landmarks) @ to_features, harmless_features])
-        y = np.concatenate([np.ones(len(chosen)), -np.ones(len(drawn))])
-        w = _linear_svm(x, y, np.where(y > 0, 0.2 * len(drawn) / max(1, len(chosen)), 1.0))
+        x = np.vstack([positive, negative])
+        y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
+        weight = np.concatenate([count * 0.5 * len(negative) / count.sum(), np.ones(len(negative))])
+        w = _linear_svm(x, y, weight, 0.1)
         model = ToxicityModel(landmarks, to_features @ w[:-1], float(w[-1]))
-        rank = model.piece_margins(candidates)
+        margins = model.piece_margins(harmless)
+        wrong = [harmless[i] for i in np.argsort(-margins, kind="stable")[: CLEAN_WORDS // 10]]
+        negative = np.vstack([negative, similarities(wrong, landmarks) @ to_features])
     return _calibrated(model, documents, toxic)
 
 
@@ -234,12 +271,15 @@ def _calibrated(model: ToxicityModel, words: list[set[str]], toxic: np.ndarray)
     margin = dict(zip(distinct, model.margins(distinct)))
     top = np.array([max((margin[w] for w in found), default=model.bias) for found in words])
     target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    curve = np.array([2.0, 0.0])
     x = np.column_stack([top, np.ones(len(top))])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        curve -= np.linalg.solve(hessian, x.T @ (p - target) + 1e-3 * curve)
+
+    def loss(curve: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        z = x @ curve
+        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        value = (np.logaddexp(0, z) - target * z).sum() + 5e-4 * curve @ curve
+        return value, x.T @ (p - target) + 1e-3 * curve, (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+
+    curve = _minimised(loss, np.zeros(2))
     model.slope, model.shift = float(curve[0]), float(curve[1])
     return model
 
