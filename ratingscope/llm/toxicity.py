@@ -29,7 +29,7 @@ LONGEST = 20  # longer words are scored in overlapping pieces
 SLOT_BITS = 20
 
 #: Bounds of what the model is fitted on: labelled documents of each label, and words.
-TRAIN_DOCS = 1500
+TRAIN_DOCS = 700
 LANDMARKS = 200
 CLEAN_WORDS = 12_000
 ROUNDS = 3
@@ -210,10 +210,13 @@ def _evidence(words: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
         return [word[:n] for n in range(min(5, len(word)), len(word) + 1)]
 
     bad, clean = Counter(), Counter()
-    for found, label in zip(words, toxic):
-        (bad if label else clean).update(set().union(*map(beginnings, found)))
+    for found, label in sorted(zip(words, toxic), key=lambda row: not row[1]):
+        runs = set().union(*map(beginnings, found))
+        # Toxic documents come first, so other beginnings need no count.
+        (bad if label else clean).update(runs if label else runs & bad.keys())
     share = toxic.sum() / (~toxic).sum()
     lead = {r: n - 3 * share * clean[r] - 3 * (clean[r] > 0) for r, n in bad.items()}
+    clean.clear()
     return {w: max(map(lead.__getitem__, beginnings(w))) for found, label in zip(words, toxic) if label for w in found}
 
 
