@@ -182,7 +182,7 @@ def top_manufacturer(maker_meds: DataFrame, min_models: int = MIN_DISTINCT_MODEL
     return best.select(
         F.lit(min_models).cast("int").alias("manufacturer_minimum_distinct_models"),
         F.when(name.isNotNull(), name)
-        .otherwise(F.raise_error(F.lit(f"No manufacturer has at least {min_models} distinct models")))
+        .otherwise(F.raise_error(F.lit(f"No maker to rank: none reaches {min_models} models")))
         .cast("string")
         .alias("top_manufacturer"),
         (-F.col("_b.col1")).alias("top_manufacturer_median_mpg"),

@@ -54,7 +54,7 @@ def _changes(model_years: DataFrame, older: int, newer: int) -> DataFrame:
     """The change table (one row per paired model), computed once for several statistics."""
     pairs = materialize(paired_change(pair_periods(model_years, older, newer, check_nonempty=False)))
     if pairs.isEmpty():
-        raise ValueError("No models are represented in both comparison years")
+        raise ValueError(f"Nothing to compare: no model occurs in both {older} and {newer}")
     return pairs
 
 

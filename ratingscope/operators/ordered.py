@@ -8,10 +8,6 @@ work; results are exact whatever they are.
 
 Inputs are first reduced to one row per (group, distinct value) with a multiplicity,
 so a value repeated by a third of all rows is still a single row.
-
-Inputs of at most ``SINGLE_TASK_VALUES`` rows take a direct path (Spark's window or
-exact percentile), since one task may then hold a whole group; the bucketed path
-costs several extra stages that only pay off on large inputs.
 """
 
 from __future__ import annotations
@@ -25,25 +21,6 @@ from ratingscope.session import materialize
 
 _BUCKET = "_bucket"
 
-# Largest number of values that one task may hold for an ordering or a quantile.
-# Below it, Spark's own window and exact percentile run the small job directly (one
-# task per group, bounded by this count); above it, work is bucketed across tasks.
-SINGLE_TASK_VALUES = 2_000_000
-
-
-SINGLE_TASK_VALUES_KEY = "ratingscope.singleTaskValues"
-
-
-def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows (the count stops after limit + 1).
-
-    The default bound is ``SINGLE_TASK_VALUES``, or the session setting
-    ``ratingscope.singleTaskValues`` when present.
-    """
-    if limit is None:
-        limit = int(df.sparkSession.conf.get(SINGLE_TASK_VALUES_KEY, str(SINGLE_TASK_VALUES)))
-    return df.limit(limit + 1).count() <= limit
-
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other; keeps the left key columns."""
@@ -95,13 +72,6 @@ def running_totals(
     global ordering runs in a single task.
     """
     group_cols = list(group_cols)
-    if buckets is None and fits_one_task(df):
-        inclusive = (
-            Window.partitionBy(*group_cols)
-            .orderBy(order_col)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return df.withColumns({f"_cum_{w}": F.sum(w).over(inclusive) for w in weight_cols})
     n_buckets = buckets if buckets is not None else _default_buckets(df)
     keyed = _with_buckets(df, order_col, n_buckets)
 
@@ -149,7 +119,6 @@ def sorted_positions(
     holds all of its copies.
     """
     counts = value_counts(df, value_col, group_cols)
-    small = buckets is None and fits_one_task(df)
     ranged = running_totals(counts, value_col, ["_count"], group_cols, buckets)
     chunk = 4096
     starts = ranged.withColumn("_start", F.col("_cum__count") - F.col("_count"))
@@ -160,10 +129,9 @@ def sorted_positions(
         "_count",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_count") - 1) / chunk).cast("long"))).alias("_chunk"),
     )
-    if not small:
-        # The chunks of a value repeated by many rows go to different tasks before
-        # they are expanded into positions.
-        chunks = chunks.repartition(*[F.col(c) for c in group_cols], F.col(value_col), F.col("_chunk"))
+    # The chunks of a value repeated by many rows go to different tasks before they are
+    # expanded into positions.
+    chunks = chunks.repartition(*[F.col(c) for c in group_cols], F.col(value_col), F.col("_chunk"))
     expanded = chunks.select(
         *group_cols,
         value_col,
@@ -193,10 +161,6 @@ def exact_quantiles(
     Groups with no non-null value get no row.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    if buckets is None and fits_one_task(df):
-        exact = F.percentile(F.col(value_col).cast("double"), [float(p) for p in probs])
-        picked = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols).agg(exact.alias("_q"))
-        return picked.select(*group_cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     # The distinct-value table feeds the cut points, the running totals and the group
     # sizes; it is computed once.
     counts = materialize(value_counts(df, value_col, group_cols))

@@ -19,7 +19,7 @@ def two_periods(clean: DataFrame, period_col: str = "year") -> tuple[int, int]:
     """
     found = sorted(r[0] for r in clean.select(period_col).distinct().limit(3).collect())
     if len(found) != 2 or any(v is None for v in found):
-        raise ValueError("Paired comparison requires exactly two model years")
+        raise ValueError(f"Two periods are needed for a comparison; found {found} (at most three are listed)")
     return int(found[0]), int(found[1])
 
 
@@ -32,7 +32,8 @@ def two_periods_frame(clean: DataFrame, period_col: str = "year") -> DataFrame:
         F.max(F.col(period_col).isNull().cast("int")).alias("_nulls"),
     )
     ok = (F.col("_n") == 2) & (F.coalesce(F.col("_nulls"), F.lit(0)) == 0)
-    fail = F.raise_error(F.lit("Paired comparison requires exactly two model years"))
+    seen = F.concat_ws(" to ", F.col("_lo").cast("string"), F.col("_hi").cast("string"))
+    fail = F.raise_error(F.format_string("Two periods are needed for a comparison; found %d (%s)", F.col("_n"), seen))
     return stats.select(
         F.when(ok, F.col("_lo")).otherwise(fail).cast("int").alias("older_year"),
         F.when(ok, F.col("_hi")).otherwise(fail).cast("int").alias("newer_year"),
@@ -66,7 +67,7 @@ def pair_periods(
         .drop("_n_old", "_n_new")
     )
     if check_nonempty and paired.isEmpty():
-        raise ValueError("No models are represented in both comparison years")
+        raise ValueError(f"Nothing to compare: no model occurs in both {older} and {newer}")
     return paired
 
 

@@ -70,12 +70,15 @@ def full_run(
     parts = summary_parts(quality_report(raw), clean, resamples, seed)
     summary = materialize(parts["summary"])
 
+    # A statement that cannot be planned fails here, before anything is written.
+    run_statements(spark, clean, statements)
+
     write_delimited(clean, paths["clean_csv"])
     write_vehicles(clean, paths["vehicles"])
     vehicles = read_vehicles(spark, paths["vehicles"])
 
     results = run_statements(spark, vehicles, statements)
-    results_as_rows(results).write.mode("overwrite").partitionBy("position").parquet(paths["report"])
+    results_as_rows(spark, results).write.mode("overwrite").partitionBy("position").parquet(paths["report"])
 
     charts.chart_year_series(parts["year_medians"]).write.mode("overwrite").parquet(paths["chart_year_series"])
     charts.chart_displacement_points(clean).write.mode("overwrite").parquet(paths["chart_displacement_points"])

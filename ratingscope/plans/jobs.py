@@ -445,7 +445,7 @@ def sql_query_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored report statements over ``vehicles``; one block of rows per title."""
     vehicles = vehicles_table.table_sink(_clean(spark, data_dir), fresh_output_dir(spark, "vehicles"))
     results = run_statements(spark, vehicles, read_table(spark, data_dir, STATEMENTS))
-    return results_as_rows(results)
+    return results_as_rows(spark, results)
 
 
 # --- Streaming over the feed ---------------------------------------------------------------
@@ -459,7 +459,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed files of ``data_dir`` into a clean table; return the table."""
     output, checkpoint = _stream_dirs(spark, "stream_clean_ingest")
-    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    feed = streaming_feed.read_feed_stream(spark, data_dir)
     streaming_feed.run_available(streaming_jobs.start_clean_ingest(feed, output, checkpoint))
     return streaming_jobs.read_ingested(spark, output)
 
@@ -467,7 +467,7 @@ def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return the counters published after the last micro-batch."""
     state, checkpoint = _stream_dirs(spark, "stream_quality_counters")
-    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    feed = streaming_feed.read_feed_stream(spark, data_dir)
     streaming_feed.run_available(streaming_jobs.start_quality_counters(feed, state, checkpoint))
     return streaming_jobs.published_counters(spark, state)
 
@@ -475,7 +475,7 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_year_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return the per-year rows published after the last micro-batch."""
     state, checkpoint = _stream_dirs(spark, "stream_year_balance")
-    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    feed = streaming_feed.read_feed_stream(spark, data_dir)
     streaming_feed.run_available(streaming_jobs.start_year_balance(feed, state, checkpoint))
     return streaming_jobs.published_year_balance(spark, state)
 
@@ -483,7 +483,7 @@ def stream_year_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_year_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return the stored model-year table after the last micro-batch."""
     state, checkpoint = _stream_dirs(spark, "stream_model_year_upsert")
-    feed = streaming_feed.read_feed_stream(spark, data_dir, max_files_per_trigger=1)
+    feed = streaming_feed.read_feed_stream(spark, data_dir)
     streaming_feed.run_available(streaming_jobs.start_model_year_upsert(feed, state, checkpoint))
     return streaming_jobs.stored_model_years(spark, state)
 

@@ -62,10 +62,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     found = checkpoint_dir(spark)
     if found:
         return found
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratingscope-checkpoints-"))
     return spark.sparkContext.getCheckpointDir()
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove an intermediate of this run when the session's JVM ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    files.create(spark._jvm.org.apache.hadoop.fs.Path(target, ".keep"), True).close()
+    files.deleteOnExit(target)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
@@ -78,7 +89,8 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = checkpoint_dir(spark)
     if folder:
         path = os.path.join(folder, "ratingscope-materialized", uuid.uuid4().hex)
-        df.write.parquet(path)
+        _delete_at_exit(spark, path)
+        df.write.mode("append").parquet(path)
         return spark.read.parquet(path)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,14 @@ def run_statements(
     return [(pos, title, spark.sql(sql)) for pos, title, sql in load_statements(statements)]
 
 
-def results_as_rows(results: list[tuple[int, str, DataFrame]]) -> DataFrame:
+def results_as_rows(spark: SparkSession, results: list[tuple[int, str, DataFrame]]) -> DataFrame:
     """All statement results in one frame: position, title, row_order and the row as JSON.
 
     ``row_order`` increases along each statement's own output order (its ORDER BY);
-    columns of a result row are kept by name inside the JSON text.
+    columns of a result row are kept by name inside the JSON text.  A result without rows
+    keeps its title in one row whose ``row_order`` and ``row_json`` are null.
     """
+    schema = "position int, title string, row_order long, row_json string"
     frames = [
         df.select(
             F.lit(pos).cast("int").alias("position"),
@@ -47,7 +51,8 @@ def results_as_rows(results: list[tuple[int, str, DataFrame]]) -> DataFrame:
         )
         for pos, title, df in results
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if not frames:
+        return spark.createDataFrame([], schema)
+    titles = spark.createDataFrame([(pos, title) for pos, title, _ in results], "position int, title string")
+    rows = reduce(DataFrame.unionByName, frames)
+    return titles.join(rows.drop("title"), "position", "left").select("position", "title", "row_order", "row_json")

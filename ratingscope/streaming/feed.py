@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,13 +22,16 @@ def read_feed_stream(
 ) -> DataFrame:
     """The feed files under ``source_dir`` matching ``pattern``, read as they arrive.
 
+    What matches may be single files or folders of part files; new files are picked up in
+    either.
+
     Files are taken in arrival (modification-time) order; ``max_files_per_trigger``
     bounds the size of each micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, pattern))
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

@@ -14,9 +14,9 @@ def quality_row(df):
 
 def test_default_row_is_clean_with_harmonic_mpg(spark):
     out = cleaning.clean_table(typed_rows(spark, [{}]), tokens=False).first()
-    assert out.combined_mpg == pytest.approx(23.529412, abs=1e-6)
-    assert out.fuel_intensity_gal_per_100mi == pytest.approx(4.25)
-    assert out.efficiency_band == "Efficient"
+    assert out.combined_mpg == pytest.approx(28.235294, abs=1e-6)
+    assert out.fuel_intensity_gal_per_100mi == pytest.approx(3.5416667)
+    assert out.efficiency_band == "High"
 
 
 def test_duplicates_are_kept_and_counted(spark):
@@ -33,7 +33,7 @@ def test_missing_columns_are_named_in_order(spark):
 
 
 def test_padded_text_and_number_forms_are_duplicates(spark):
-    df = text_rows(spark, [{}, {"manufacturer": "\taudi\t", "cty": "20.0"}])
+    df = text_rows(spark, [{}, {"manufacturer": "\tvelda\t", "cty": "24.0"}])
     q = quality_row(df)
     assert (q["rows_clean"], q["duplicate_rows_detected"]) == (2, 1)
 

@@ -1,35 +1,21 @@
-"""The bucketed (large-input) paths give the same results as the direct ones."""
-
-import os
+"""Order statistics agree with a direct calculation, however the rows are spread."""
 
+import numpy as np
 import pytest
 
-from frames import normalized_rows
-from ratingscope.operators.ordered import SINGLE_TASK_VALUES_KEY
-from ratingscope.plans import jobs
-
-QUERIES = [
-    jobs.year_medians,
-    jobs.manufacturer_medians,
-    jobs.change_summary,
-    jobs.manufacturer_change_summary,
-    jobs.paired_describe,
-    jobs.signed_rank_test,
-    jobs.manufacturer_signed_rank,
-    jobs.bootstrap_median_ci,
-    jobs.manufacturer_bootstrap_ci,
-    jobs.bootstrap_ci_hashed,
-    jobs.late_arrivals,
-]
+from ratingscope.operators.ordered import exact_quantiles, sorted_positions
 
 
-@pytest.mark.parametrize("job", QUERIES, ids=lambda j: j.__name__)
-def test_forced_distributed_path_matches(spark, data_root, job):
-    folder = os.path.join(data_root, "sf0.001")
-    direct = job(spark, folder).collect()
-    spark.conf.set(SINGLE_TASK_VALUES_KEY, "10")
-    try:
-        bucketed = job(spark, folder).collect()
-    finally:
-        spark.conf.unset(SINGLE_TASK_VALUES_KEY)
-    assert normalized_rows(bucketed, 13) == normalized_rows(direct, 13)
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_quantiles_and_positions(spark, partitions):
+    random = np.random.default_rng(partitions)
+    # One group holds most rows, and values repeat.
+    rows = [("ab"[int(g)], float(v)) for g, v in zip(random.random(900) < 0.1, random.integers(0, 60, 900))]
+    df = spark.createDataFrame([*rows, ("a", None), ("c", None)], "g string, v double").repartition(partitions)
+    found = {r["g"]: list(r)[1:] for r in exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0], ["g"]).collect()}
+    places = sorted_positions(df, "v", ["g"]).collect()
+    for group in "ab":
+        values = sorted(v for g, v in rows if g == group)
+        assert found[group] == pytest.approx(list(np.quantile(values, [0, 0.25, 0.5, 1])))
+        assert sorted((r["position"], r["v"]) for r in places if r["g"] == group) == list(enumerate(values))
+    assert set(found) == {"a", "b"}

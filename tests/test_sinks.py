@@ -47,12 +47,12 @@ def test_vehicles_table_split_by_year(spark, scratch):
     clean = cleaning.clean_table(panel(spark), tokens=False)
     path = os.path.join(scratch, "vehicles")
     back = vehicles_table.table_sink(clean, path)
-    assert sorted(f for f in os.listdir(path) if f.startswith("year=")) == ["year=1999", "year=2008"]
-    only = spark.read.parquet(path).filter(F.col("year") == 2008)
+    assert sorted(f for f in os.listdir(path) if f.startswith("year=")) == ["year=2001", "year=2011"]
+    only = spark.read.parquet(path).filter(F.col("year") == 2011)
     plan = only._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
-    assert only.count() == clean.filter(F.col("year") == 2008).count()
-    assert spark.sql("SELECT count(*) AS n FROM vehicles").first().n == back.count() == 36
+    assert only.count() == clean.filter(F.col("year") == 2011).count()
+    assert spark.sql("SELECT count(*) AS n FROM vehicles").first().n == back.count() == 14
 
 
 def test_summary_document_round_trip(spark, scratch):
@@ -70,25 +70,26 @@ def test_full_run_writes_everything_and_reruns_identically(spark, scratch):
     raw = panel(spark)
     statements = spark.createDataFrame(
         [(1, 1, "Rows per year", "SELECT year, COUNT(*) AS n FROM vehicles GROUP BY year ORDER BY year"),
-         (2, 2, None, "-- comment line\nSELECT class, COUNT(*) AS n FROM vehicles GROUP BY class ORDER BY class")],
+         (2, 2, None, "-- comment line\nSELECT class, COUNT(*) AS n FROM vehicles GROUP BY class ORDER BY class"),
+         (3, 3, "Nothing", "SELECT year FROM vehicles WHERE year = 1900")],
         "query_id long, position int, title string, statement string",
     )
     row = full_run(spark, raw, statements, scratch, resamples=300).first()
-    assert row.paired_models == 9 and row.rows_raw == 36
+    assert row.paired_models == 7 and row.rows_raw == 14
     paths = output_paths(scratch)
     for p in paths.values():
         assert os.path.exists(os.path.join(p, "_SUCCESS")), p
     titles = {r.position: r.title for r in spark.read.parquet(paths["report"]).select("position", "title").distinct().collect()}
-    assert titles == {1: "Rows per year", 2: "Query 2"}
+    assert titles == {1: "Rows per year", 2: "Query 2", 3: "Nothing"}
     again = full_run(spark, raw, statements, scratch, resamples=300).first()
     assert again == row
 
 
 def test_full_run_fails_before_writing(spark, scratch):
     raw = panel(spark).withColumn("manufacturer", F.lit("solo"))
-    raw = raw.withColumn("model", F.when(F.col("model") > "model-1", "model-1").otherwise(F.col("model")))
+    raw = raw.withColumn("model", F.when(F.col("model") > "brio", "brio").otherwise(F.col("model")))
     statements = spark.createDataFrame([], "query_id long, position int, title string, statement string")
     out = os.path.join(scratch, "run")
-    with pytest.raises(Exception, match="No manufacturer"):
+    with pytest.raises(Exception, match="No maker"):
         full_run(spark, raw, statements, out, resamples=100)
     assert not os.path.exists(out)
