@@ -366,3 +366,41 @@ def manufacturer_mean_ranks(vehicles: DataFrame, min_models: int = MIN_DISTINCT_
     """Qualifying makers with their unrounded mean of model-year means and rank with gaps."""
     makers = _maker_means(vehicles, min_models).select("manufacturer", F.col("_mean").alias("avg_combined_mpg"))
     return rank_groups(makers, "avg_combined_mpg").orderBy("efficiency_rank", F.asc_nulls_first("manufacturer"))
+
+
+def best_models_by_class(clean: DataFrame, places: int = 5) -> DataFrame:
+    """The most efficient models of the newest model year in each class.
+
+    Models rank by the median combined MPG of their rows in the class; tied models share
+    a place and leave a gap, so a class can have more than ``places`` rows.  Spark prunes
+    each task's rows to the best ``places`` before the ranks are shuffled.
+    """
+    newest = clean.agg(F.max("year").alias("year"))
+    models = (
+        clean.filter(F.col("class").isNotNull() & F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
+        .join(newest, "year", "left_semi")
+        .groupBy("class", *MODEL_YEAR_KEYS)
+        .agg(F.count("*").alias("configurations"), F.median("combined_mpg").alias("median_combined_mpg"))
+    )
+    by_class = Window.partitionBy("class").orderBy(F.desc("median_combined_mpg"))
+    return (
+        models.withColumn("place", F.rank().over(by_class))
+        .filter(F.col("place") <= places)
+        .select("class", "place", *MODEL_YEAR_KEYS, "configurations", "median_combined_mpg")
+    )
+
+
+def displacement_highway_fit(clean: DataFrame) -> DataFrame:
+    """Least-squares line of highway MPG over displacement, per year and (null year) overall.
+
+    Where displacement does not vary there is no line; where only highway MPG does not
+    vary the line is flat and the correlation undefined.
+    """
+    one_displacement = F.min("displ") == F.max("displ")
+    flat = F.min("hwy") == F.max("hwy")
+    return clean.rollup("year").agg(
+        F.count("*").alias("observations"),
+        F.when(one_displacement, None).when(flat, 0.0).otherwise(F.regr_slope("hwy", "displ")).alias("slope"),
+        F.when(one_displacement, None).when(flat, F.min("hwy")).otherwise(F.regr_intercept("hwy", "displ")).alias("intercept"),
+        F.when(~one_displacement & ~flat, F.corr("displ", "hwy")).alias("correlation"),
+    )

@@ -11,19 +11,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.operators.frames import side_by_side
 from ratingscope.operators.ordered import sorted_positions
 from ratingscope.operators.cleaning import (
     _is_text_table,
+    clean_table,
     missing_cell,
     normalize,
     normalized_columns,
     require_columns,
     valid_row,
 )
+from ratingscope.schema import MODEL_YEAR_KEYS, TEXT_COLUMNS
 
 QUALITY_COLUMNS = (
     "rows_raw",
@@ -203,6 +205,57 @@ def lab_drift(feed_clean: DataFrame) -> DataFrame:
     )
 
 
+def clean_with_quality(raw: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """The clean rows (lazy) and the five counters of ``quality_report`` for the same input."""
+    clean = clean_table(raw, tokens)
+    return clean, quality_report(raw, tokens).first().asDict()
+
+
+def spelling_variants(clean: DataFrame) -> DataFrame:
+    """Values of a text column that also occur in another letter case.
+
+    One row per column and spelling, with the clean rows that use it and the most common
+    of the alike spellings (on a tie the first by code point).
+    """
+    columns = [c for c in TEXT_COLUMNS if c != "class"]
+    values = clean.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns])))
+    counts = values.filter("spelling is not null").groupBy("column_name", "spelling").agg(F.count("*").alias("observations"))
+    alike = Window.partitionBy("column_name", F.lower("spelling"))
+    return (
+        counts.withColumns(
+            {
+                "_spellings": F.count("*").over(alike),
+                "main_spelling": F.min(F.struct(-F.col("observations"), "spelling")).over(alike)["spelling"],
+            }
+        )
+        .filter("_spellings > 1")
+        .drop("_spellings")
+    )
+
+
+def source_reconciliation(text_clean: DataFrame, feed_clean: DataFrame) -> DataFrame:
+    """Model-year medians of the text files beside those of the lab feed.
+
+    One row per model-year of either source; a source without it has 0 configurations and
+    a null median.  Replayed copies of a submission count once.
+    """
+    columns = [*MODEL_YEAR_KEYS, "combined_mpg"]
+    once = feed_clean.select("submission_id", *columns).dropDuplicates(["submission_id"])
+    both = text_clean.select(*columns, F.lit(True).alias("_text")).union(once.select(*columns, F.lit(False)))
+    text, mpg = F.col("_text"), F.col("combined_mpg")
+    return (
+        both.filter("manufacturer is not null and model is not null")
+        .groupBy(*MODEL_YEAR_KEYS)
+        .agg(
+            F.count_if(text).alias("text_configurations"),
+            F.count_if(~text).alias("feed_configurations"),
+            F.median(F.when(text, mpg)).alias("text_median_combined_mpg"),
+            F.median(F.when(~text, mpg)).alias("feed_median_combined_mpg"),
+        )
+        .withColumn("difference_mpg", F.col("feed_median_combined_mpg") - F.col("text_median_combined_mpg"))
+    )
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Submissions that arrived after the next submission id did, with the delay.
 

@@ -427,3 +427,64 @@ WITH once AS (
 SELECT submission_id, lab, received_at, next_submission_id, next_received_at,
        CAST(epoch_us(received_at) - epoch_us(next_received_at) AS DOUBLE) / 1e6 AS delay_seconds
 FROM paired WHERE received_at > next_received_at ORDER BY submission_id"""
+
+
+# --- Classes, models and sources in detail --------------------------------------------
+
+BEST_MODELS_BY_CLASS_SQL = RATINGS_CTE + """
+, models AS (
+  SELECT "class", manufacturer, model, year, CAST(count(*) AS BIGINT) AS configurations,
+         median(combined_mpg) AS median_combined_mpg
+  FROM vehicles
+  WHERE year = (SELECT max(year) FROM vehicles)
+    AND "class" IS NOT NULL AND manufacturer IS NOT NULL AND model IS NOT NULL
+  GROUP BY "class", manufacturer, model, year
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY "class" ORDER BY median_combined_mpg DESC) AS INTEGER) AS place FROM models
+)
+SELECT "class", place, manufacturer, model, year, configurations, median_combined_mpg FROM ranked WHERE place <= 5"""
+
+DISPLACEMENT_HIGHWAY_FIT_SQL = RATINGS_CTE + """
+SELECT year, CAST(count(*) AS BIGINT) AS observations, regr_slope(hwy, displ) AS slope,
+       regr_intercept(hwy, displ) AS intercept, corr(displ, hwy) AS correlation
+FROM vehicles GROUP BY ROLLUP (year)"""
+
+INTENSITY_CHANGE_BY_CLASS_SQL = RATINGS_CTE + """
+, sides AS (SELECT min(year) AS older, max(year) AS newer FROM vehicles),
+overall AS (
+  SELECT count(*) FILTER (year = older) AS n0, count(*) FILTER (year = newer) AS n1,
+         (avg(fuel_intensity_gal_per_100mi) FILTER (year = older)
+          + avg(fuel_intensity_gal_per_100mi) FILTER (year = newer)) / 2 AS middle
+  FROM vehicles, sides
+), per_class AS (
+  SELECT "class", count(*) FILTER (year = older) AS c0, count(*) FILTER (year = newer) AS c1,
+         avg(fuel_intensity_gal_per_100mi) FILTER (year = older) AS m0,
+         avg(fuel_intensity_gal_per_100mi) FILTER (year = newer) AS m1
+  FROM vehicles, sides GROUP BY "class"
+)
+SELECT "class", c0 / n0 AS older_share, c1 / n1 AS newer_share, m0 AS older_mean, m1 AS newer_mean,
+       (c0 / n0 + c1 / n1) / 2 * (coalesce(m1, m0) - coalesce(m0, m1)) AS within_effect,
+       (c1 / n1 - c0 / n0) * ((coalesce(m0, m1) + coalesce(m1, m0)) / 2 - middle) AS mix_effect
+FROM per_class, overall"""
+
+SPELLING_VARIANTS_SQL = RATINGS_CTE + ", spelt AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS spelling, CAST(count(*) AS BIGINT) AS observations FROM vehicles WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in ("manufacturer", "model", "trans", "drv", "fl")
+) + """)
+SELECT column_name, spelling, observations,
+       first_value(spelling) OVER (PARTITION BY column_name, lower(spelling) ORDER BY observations DESC, spelling) AS main_spelling
+FROM spelt QUALIFY count(*) OVER (PARTITION BY column_name, lower(spelling)) > 1"""
+
+_MEDIANS = """SELECT manufacturer, model, year, count(*) AS n, median(combined_mpg) AS mpg FROM {rows}
+WHERE manufacturer IS NOT NULL AND model IS NOT NULL GROUP BY ALL"""
+_ONCE = "(SELECT DISTINCT ON (submission_id) * FROM vehicles)"
+SOURCE_RECONCILIATION_SQL = f"""
+SELECT manufacturer, model, year, CAST(coalesce(t.n, 0) AS BIGINT) AS text_configurations,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS feed_configurations, t.mpg AS text_median_combined_mpg,
+       f.mpg AS feed_median_combined_mpg, f.mpg - t.mpg AS difference_mpg
+FROM ({RATINGS_CTE} {_MEDIANS.format(rows="vehicles")}) t
+FULL JOIN ({FEED_CTE} {_MEDIANS.format(rows=_ONCE)}) f USING (manufacturer, model, year)"""
+
+REPLACE_MODEL_YEAR_SQL = f"""
+SELECT * FROM ({RATINGS_CTE} SELECT {_CLEAN_COLS} FROM vehicles WHERE year <> 2024)
+UNION ALL SELECT * FROM ({FEED_CTE} SELECT {_CLEAN_COLS} FROM {_ONCE} WHERE year = 2024)"""

@@ -30,7 +30,7 @@ from ratingscope.operators.inference import BOOTSTRAP_RESAMPLES, BOOTSTRAP_SEED
 from ratingscope.operators.quality import quality_report
 from ratingscope.operators.summary import summary_parts
 from ratingscope.session import materialize
-from ratingscope.sources.delimited import write_delimited
+from ratingscope.sources.delimited import csv_scan, write_delimited
 from ratingscope.sources.report_statements import results_as_rows, run_statements
 from ratingscope.sources.summary_document import read_summary_document, write_summary_document
 from ratingscope.sources.vehicles_table import read_vehicles, write_vehicles
@@ -88,3 +88,15 @@ def full_run(
 
     write_summary_document(summary, paths["summary"])
     return read_summary_document(spark, paths["summary"])
+
+
+def full_run_from_files(
+    spark: SparkSession,
+    ratings_path: str,
+    statements: DataFrame,
+    out_dir: str,
+    resamples: int = BOOTSTRAP_RESAMPLES,
+    seed: int = BOOTSTRAP_SEED,
+) -> DataFrame:
+    """``full_run`` on ratings delivered as delimited text files with a header."""
+    return full_run(spark, csv_scan(spark, ratings_path), statements, out_dir, resamples, seed)

@@ -8,6 +8,7 @@ under the output folder of ``outputs.output_root``.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.ratings import displacement_segment as segment_of
 from ratingscope.operators import benchmarks as bm
-from ratingscope.operators import charts, cleaning, inference, pairing, quality, ranking
+from ratingscope.operators import charts, cleaning, comparison, inference, pairing, quality, ranking
 from ratingscope.operators.comparison import paired_changes, paired_comparison as compare
 from ratingscope.operators.summary import summary_metrics as summarize
 from ratingscope.plans.full_run import full_run as run_everything
@@ -74,8 +75,9 @@ def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows; raw rows, missing raw cells and clean rows are counted as they stream by."""
-    clean, _, _ = cleaning.clean_with_counts(_raw(spark, data_dir))
+    """Clean rows; the five quality counters of the raw table go to the log."""
+    clean, figures = quality.clean_with_quality(_raw(spark, data_dir))
+    logging.getLogger(__name__).info("cleaned ratings: %s", figures)
     return clean
 
 
@@ -177,6 +179,16 @@ def replayed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.replayed_submissions(_feed(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makers, models and codes written in several letter cases, with the main spelling."""
+    return quality.spelling_variants(_clean(spark, data_dir))
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-year medians of the text files beside those of the lab feed."""
+    return quality.source_reconciliation(_clean(spark, data_dir), _feed_clean(spark, data_dir))
+
+
 # --- Benchmarks -----------------------------------------------------------------------
 
 
@@ -309,6 +321,16 @@ def manufacturer_benchmark_compare(spark: SparkSession, data_dir: str) -> DataFr
     return bm.manufacturer_benchmark_compare(clean, materialize(bm.model_year_medians(clean)))
 
 
+def best_models_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most efficient models of the newest year in each class, ties included."""
+    return bm.best_models_by_class(_clean(spark, data_dir))
+
+
+def displacement_highway_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and least-squares line of highway MPG over displacement, per year and overall."""
+    return bm.displacement_highway_fit(_clean(spark, data_dir))
+
+
 # --- Pairing and inference ---------------------------------------------------------------
 
 
@@ -393,6 +415,16 @@ def paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(_clean(spark, data_dir))
 
 
+def class_signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed-rank test within each vehicle class."""
+    return comparison.class_signed_rank(_clean(spark, data_dir))
+
+
+def intensity_change_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in mean fuel intensity, split into class mix and changes within classes."""
+    return comparison.intensity_change_by_class(_clean(spark, data_dir))
+
+
 def submissions_paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-year paired comparison run on the typed rating feed."""
     return compare(_feed_clean(spark, data_dir))
@@ -444,8 +476,21 @@ def metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_query_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored report statements over ``vehicles``; one block of rows per title."""
     vehicles = vehicles_table.table_sink(_clean(spark, data_dir), fresh_output_dir(spark, "vehicles"))
-    results = run_statements(spark, vehicles, read_table(spark, data_dir, STATEMENTS))
-    return results_as_rows(spark, results)
+    return results_as_rows(spark, run_statements(spark, vehicles, read_table(spark, data_dir, STATEMENTS)))
+
+
+def sql_query_pack_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every report statement's result, numbered and as JSON."""
+    clean = materialize(_clean(spark, data_dir))
+    results = run_statements(spark, clean, read_table(spark, data_dir, STATEMENTS))
+    return results_as_rows(spark, results).drop("columns")
+
+
+def replace_model_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Store ``vehicles``, then replace one model year by the lab feed's rows of that year."""
+    path = fresh_output_dir(spark, "vehicles")
+    vehicles_table.write_vehicles(_clean(spark, data_dir), path)
+    return vehicles_table.replace_model_year(_feed_clean(spark, data_dir).dropDuplicates(["submission_id"]), path, year)
 
 
 # --- Streaming over the feed ---------------------------------------------------------------

@@ -3,56 +3,70 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingscope.session import materialize
 from ratingscope.sources.vehicles_table import VEHICLES
 
+#: ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+PARTITION_BITS = 33
 
-def load_statements(statements: DataFrame) -> list[tuple[int, str, str]]:
-    """(position, title, statement) in run order; a missing title is ``Query <position>``.
 
-    The statement table is a small fixed list (one row per report statement), so it is
-    read on the driver.
-    """
-    rows = statements.select("position", "title", "statement").orderBy("position").collect()
-    out = []
-    for r in rows:
-        title = r["title"] if r["title"] is not None else f"Query {r['position']}"
-        out.append((int(r["position"]), title, r["statement"]))
-    return out
+class Result(NamedTuple):
+    """One statement's result; ``rows`` is lazy."""
+
+    query_id: int
+    position: int
+    title: str
+    rows: DataFrame
 
 
 def run_statements(
     spark: SparkSession, vehicles: DataFrame, statements: DataFrame, view: str = VEHICLES
-) -> list[tuple[int, str, DataFrame]]:
-    """Register ``vehicles`` under ``view`` and plan each statement; results stay lazy."""
+) -> list[Result]:
+    """Register ``vehicles`` under ``view`` and plan each statement, in run order.
+
+    A missing title is ``Query <position>``.  The statement table is a small fixed list
+    (one row per report statement), so it is read on the driver.
+    """
     vehicles.createOrReplaceTempView(view)
-    return [(pos, title, spark.sql(sql)) for pos, title, sql in load_statements(statements)]
+    rows = statements.select("query_id", "position", "title", "statement").orderBy("position", "query_id").collect()
+    return [
+        Result(r.query_id, r.position, f"Query {r.position}" if r.title is None else r.title, spark.sql(r.statement))
+        for r in rows
+    ]
+
+
+def _json(rows: DataFrame) -> Column:
+    names = [c.replace("`", "``") for c in rows.columns]
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in names]), {"ignoreNullFields": "false"})
 
 
-def results_as_rows(spark: SparkSession, results: list[tuple[int, str, DataFrame]]) -> DataFrame:
-    """All statement results in one frame: position, title, row_order and the row as JSON.
+def results_as_rows(spark: SparkSession, results: list[Result]) -> DataFrame:
+    """All results in one table: each result row as JSON, numbered in its result's order.
 
-    ``row_order`` increases along each statement's own output order (its ORDER BY);
-    columns of a result row are kept by name inside the JSON text.  A result without rows
-    keeps its title in one row whose ``row_order`` and ``row_json`` are null.
+    ``row_order`` starts at 1 and follows the statement's own ORDER BY.  A result without
+    rows has one row with ``row_order`` 0 and no JSON; ``columns`` names its columns all
+    the same.  Rows are numbered by partition, so a long result is never in one task.
     """
-    schema = "position int, title string, row_order long, row_json string"
+    titles = spark.createDataFrame(
+        [(r.query_id, r.position, r.title, r.rows.columns) for r in results],
+        "query_id long, position int, title string, columns array<string>",
+    )
+    if not results:
+        return titles.withColumns({"row_order": F.lit(0).cast("long"), "row_json": F.lit(None).cast("string")})
     frames = [
-        df.select(
-            F.lit(pos).cast("int").alias("position"),
-            F.lit(title).alias("title"),
-            F.monotonically_increasing_id().alias("row_order"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias(
-                "row_json"
-            ),
-        )
-        for pos, title, df in results
+        r.rows.select(F.lit(r.query_id).cast("long").alias("query_id"), F.monotonically_increasing_id().alias("id"), _json(r.rows).alias("row_json"))
+        for r in results
     ]
-    if not frames:
-        return spark.createDataFrame([], schema)
-    titles = spark.createDataFrame([(pos, title) for pos, title, _ in results], "position int, title string")
-    rows = reduce(DataFrame.unionByName, frames)
-    return titles.join(rows.drop("title"), "position", "left").select("position", "title", "row_order", "row_json")
+    rows = materialize(reduce(DataFrame.union, frames)).withColumn("part", F.shiftright("id", PARTITION_BITS))
+    earlier = Window.partitionBy("query_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("query_id", "part").count().select(
+        "query_id", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    )
+    place = F.col("before") + F.col("id").bitwiseAND((1 << PARTITION_BITS) - 1) + 1
+    numbered = rows.join(offsets, ["query_id", "part"]).select("query_id", place.alias("row_order"), "row_json")
+    return titles.join(numbered, "query_id", "left").withColumn("row_order", F.coalesce("row_order", F.lit(0)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingscope.schema import CLEAN_SCHEMA
 
@@ -37,3 +40,14 @@ def table_sink(clean: DataFrame, path: str, view: str = VEHICLES) -> DataFrame:
     """Write ``vehicles`` split by year, then return it as read back (and as a view)."""
     write_vehicles(clean, path)
     return read_vehicles(clean.sparkSession, path, view)
+
+
+def replace_model_year(delivery: DataFrame, path: str, year: int, view: str = VEHICLES) -> DataFrame:
+    """Put the delivery's rows of one model year in the place of those stored under ``path``.
+
+    Only that year's folder is written, so the other years' files stay as they are.  An
+    empty delivery empties the year.  A stopped run is mended by running it again.
+    """
+    rows = delivery.select(*CLEAN_SCHEMA.fieldNames()).filter(F.col("year") == year).drop("year")
+    rows.sortWithinPartitions("class", "manufacturer").write.mode("overwrite").parquet(os.path.join(path, f"year={year}"))
+    return read_vehicles(delivery.sparkSession, path, view)

@@ -135,10 +135,8 @@ def test_cleaning_plan_has_no_python_and_no_shuffle(spark, data_root):
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_clean_with_counts_observes_quality_in_the_same_pass(spark, data_root):
+def test_clean_rows_come_with_all_quality_counters(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/fuel_ratings.parquet")
-    clean, raw_counts, clean_counts = cleaning.clean_with_counts(raw)
-    n = clean.count()
-    q = quality_row(raw)
-    assert (raw_counts.get["rows_raw"], raw_counts.get["null_cells_raw"]) == (q["rows_raw"], q["null_cells_raw"])
-    assert clean_counts.get["rows_clean"] == n == q["rows_clean"]
+    clean, figures = quality.clean_with_quality(raw)
+    assert figures == quality_row(raw)
+    assert figures["rows_clean"] == clean.count() and len(figures) == 5

@@ -69,6 +69,12 @@ CASES = {
     "stream_quality_counters": (jobs.stream_quality_counters, sql.SUBMISSIONS_QUALITY_SQL),
     "stream_model_year_upsert": (jobs.stream_model_year_upsert, sql.SUBMISSIONS_MODEL_YEAR_MEDIANS_SQL),
     "stream_year_balance": (jobs.stream_year_balance, sql.SUBMISSIONS_YEAR_BALANCE_SQL),
+    "best_models_by_class": (jobs.best_models_by_class, sql.BEST_MODELS_BY_CLASS_SQL),
+    "displacement_highway_fit": (jobs.displacement_highway_fit, sql.DISPLACEMENT_HIGHWAY_FIT_SQL),
+    "intensity_change_by_class": (jobs.intensity_change_by_class, sql.INTENSITY_CHANGE_BY_CLASS_SQL),
+    "spelling_variants": (jobs.spelling_variants, sql.SPELLING_VARIANTS_SQL),
+    "source_reconciliation": (jobs.source_reconciliation, sql.SOURCE_RECONCILIATION_SQL),
+    "replace_model_year": (jobs.replace_model_year, sql.REPLACE_MODEL_YEAR_SQL),
 }
 
 
