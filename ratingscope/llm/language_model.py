@@ -128,13 +128,23 @@ class Network:
 
 def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Rows added up by index."""
-    order = np.argsort(at, kind="stable")
-    found, starts = np.unique(at[order], return_index=True)
+    counts = np.bincount(at, minlength=size)
+    found = np.flatnonzero(counts)
+    starts = (np.cumsum(counts) - counts)[found]
     out = np.zeros((size, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], starts, axis=0)
+    # Short integers are sorted by radix.
+    out[found] = np.add.reduceat(rows[np.argsort(at.astype(np.int16), kind="stable")], starts, axis=0)
     return out
 
 
+def _blocks(n: int) -> list[slice]:
+    """Blocks of rows whose matrix products are too small for further threads.
+
+    Threads beyond the task's own would wait for each other most of the time.
+    """
+    return [slice(i, i + 128) for i in range(0, n, 128)]
+
+
 class Trainer:
     """Noise-contrastive estimation with adaptive steps.
 
@@ -151,20 +161,28 @@ class Trainer:
     def step(self, last2: np.ndarray, last1: np.ndarray, word: np.ndarray) -> None:
         net, n = self.net, len(word)
         noise = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE)), CLASSES - 1)
-        a, b = net.vectors[last2], net.vectors[last1]
-        context = a @ net.before[0] + b @ net.before[1]
+        # What a class before the word adds to the context is the same wherever it stands.
+        first, second = (np.concatenate([net.vectors[rows] @ m for rows in _blocks(CLASSES + 1)]) for m in net.before)
+        context = first[last2] + second[last1]
         true = (context * net.outputs[word]).sum(axis=1) + net.bias[word] - np.log(NOISE * self.shares[word])
-        false = context @ net.outputs[noise].T + net.bias[noise] - np.log(NOISE * self.shares[noise])
         up = 1 / (1 + np.exp(np.clip(true, -30, 30)))  # 1 - probability of being real
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        to_context = up[:, None] * net.outputs[word] + down @ net.outputs[noise]
+        to_context = up[:, None] * net.outputs[word]
         outputs = _summed(up[:, None] * context, word, CLASSES)
         bias = np.bincount(word, up, CLASSES)
-        np.add.at(outputs, noise, down.T @ context)
-        np.add.at(bias, noise, down.sum(axis=0))
-        vectors = _summed(to_context @ net.before[0].T, last2, CLASSES + 1)
-        vectors += _summed(to_context @ net.before[1].T, last1, CLASSES + 1)
-        before = np.stack([a.T @ to_context, b.T @ to_context])
+        drawn, offset = net.outputs[noise], net.bias[noise] - np.log(NOISE * self.shares[noise])
+        for rows in _blocks(n):
+            false = context[rows] @ drawn.T + offset
+            down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
+            to_context[rows] += down @ drawn
+            np.add.at(outputs, noise, down.T @ context[rows])
+            np.add.at(bias, noise, down.sum(axis=0))
+        by_class = [_summed(to_context, last, CLASSES + 1) for last in (last2, last1)]
+        vectors = np.zeros_like(net.vectors)
+        before = np.zeros_like(net.before)
+        for rows in _blocks(CLASSES + 1):
+            for place, total in enumerate(by_class):
+                vectors[rows] += total[rows] @ net.before[place].T
+                before[place] += net.vectors[rows].T @ total[rows]
         for part, square, slope in zip(net.parts(), self.squares, (vectors, before, outputs, bias)):
             slope = (slope / n).astype(np.float32)
             square += slope * slope
