@@ -39,10 +39,13 @@ SYLLABLES = {
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
+#: What a secret is named by, in any letter case.
+_SECRET = "(?i:password|passwd|secret|token|api_key)"
+
 #: One pattern for each kind of mention, tried in this order.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"\b(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?[^\s\"']{6,}",
+    "secret": rf"\b{_SECRET}\s{{0,2}}[=:]\s{{0,2}}[\"']?[^\s\"']{{6,}}",
     "access key": r"\bAKIA[0-9A-Z]{16}\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?!-?\d)",
@@ -52,8 +55,8 @@ PATTERNS = {
 }
 ANY_MENTION = "|".join(PATTERNS.values())
 
-#: Every mention has a digit, an at sign or one of these words.
-KEYWORDS = ("password", "passwd", "secret", "token", "api_key", *_TITLE.split("|"))
+#: Every mention has a digit, an at sign, the name of a secret or one of these words.
+KEYWORDS = _TITLE.split("|")
 
 _PIECES = "array<struct<kind:string,identity:string>>"
 
@@ -63,6 +66,7 @@ def has_mention(text: Column) -> Column:
     hint = text.rlike("[0-9@]")
     for word in KEYWORDS:
         hint = hint | F.contains(text, F.lit(word))
+    hint = hint | text.rlike(_SECRET)
     return F.coalesce(F.when(hint, text.rlike(ANY_MENTION)), F.lit(False))
 
 

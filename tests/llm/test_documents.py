@@ -208,6 +208,16 @@ def test_surrogates_are_consistent_and_distinct(spark, odd):
     assert table.join(many.select(F.col("identity").alias("surrogate")), "surrogate").count() == 0
 
 
+def test_secrets_are_found_in_any_letter_case(spark):
+    # The secrets are invented for this test; the last two texts have no digit or at sign.
+    secrets = ['TOKEN = "9233A8C4D1"', "API_KEY=abc123def", "Password: hunterhunter", "SECRET=correcthorse"]
+    docs = spark.createDataFrame([(i, f"see {s} there") for i, s in enumerate(secrets)], "doc_id long, text string")
+    new = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(docs, "k").collect()}
+    for i, secret in enumerate(secrets):
+        name, value = re.match(r"(\w+\W+)(\w+)", secret).groups()
+        assert new[i].startswith(f"see {name}") and new[i].endswith(" there") and value not in new[i]
+
+
 def test_section_tokens_add_up(spark, odd):
     docs = [(r[0], r[1]) for r in ODD] + [(20, "Äpfel und Öl\n\n\nfür 3 €.\n"), (21, "a\nb"), (22, "<|endoftext|>\n漢字")]
     got = token_counts.section_tokens(spark.createDataFrame(docs, "doc_id long, text string")).collect()
