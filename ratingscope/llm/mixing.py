@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ratingscope.llm.text import word_count
+from ratingscope.llm.text import text_key, word_count
 from ratingscope.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -88,22 +88,26 @@ def mix_plan(
     weights: tuple[float, ...] = WEIGHTS,
     most_passes: int = MOST_PASSES,
     seed: int = 17,
+    row_key: str | None = None,
 ) -> DataFrame:
     """How many words the mix takes from each document.
 
     One row a document: id, ``size`` in words (0 for a null text), ``source_size``,
     ``target`` of its source and ``taken``.  The words taken from a source add up to its
     target, rounded; the document at the cut is taken in part.  Documents without a source
-    form one source.  Repeated rows are documents of their own.  Other columns are not
-    read.
+    form one source.  Repeated rows are documents of their own.  Documents without an id
+    are ordered by their text.  Other columns are not read, but ``row_key``, if given, is
+    handed on: ``take_mix`` needs it where ids are missing or repeated.
     """
+    carried = [row_key] if row_key else []
     rows = materialize(
         docs.select(
             F.col(doc_id).alias("id"),
             F.col(source).alias("source"),
             word_count(F.col(text)).alias("size"),
-            random_place(F.col(doc_id), seed).alias("place"),
-        )
+            text_key(F.col(text)).alias("key"),
+            *carried,
+        ).withColumn("place", F.when(F.col("id").isNull(), random_place(F.col("key"), seed)).otherwise(random_place(F.col("id"), seed)))
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     targets = materialize(source_targets(sizes, weights, most_passes).withColumnRenamed("source", "of"))
@@ -117,7 +121,7 @@ def mix_plan(
         .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
         .drop("words")
     )
-    within = Window.partitionBy("of", "range").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("of", "range").orderBy("place", "id", "size", "key").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     budget = F.round("target").cast("long")
     passes = F.coalesce(F.try_divide(budget, F.col("source_size")).cast("long"), F.lit(0))
@@ -131,6 +135,7 @@ def mix_plan(
             "source_size",
             "target",
             (passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))).alias("taken"),
+            *carried,
         )
     )
 
@@ -152,6 +157,8 @@ def take_mix(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: str
     """The mixed corpus: a row for each pass over a document, numbered by ``pass``.
 
     The text of a document that the budget takes in part ends after its share of words.
+    ``doc_id`` names a column of both that is never null and differs in every row: the id,
+    or the ``row_key`` of the plan.
     """
     shares = plan.filter("taken > 0").select(F.col(doc_id).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
