@@ -1,9 +1,10 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
 The model predicts the class of each word from the two before it.  Frequent words are
-classes of their own; all others share classes by their last two bytes, within which a
-word counts by its frequency in the corpus.  So every word has a probability, and the
-probabilities of all words add up to one.
+classes of their own; all others share classes by their last two bytes.  Within a shared
+class, every word of the training texts has a vector of its own, which tells after which
+classes it is used.  So every word has a probability, and the probabilities of all words
+add up to one.  As context, words of a shared class count alike.
 
 The network is trained with noise-contrastive estimation, which needs no normaliser, over
 all training texts: it starts from a small sample, every task goes on with its share of
@@ -12,7 +13,8 @@ classes is worked out once with matrix products.
 
 Word counts cover the whole corpus.  A word that makes up at least one in 65,536 words
 is kept in a dictionary for the tasks, which can hold no more than 65,536 words; counts
-of the other words reach the documents by a join.
+and vectors of the other words reach the documents by a join, so their number is free to
+grow with the corpus.
 """
 
 from __future__ import annotations
@@ -44,7 +46,12 @@ START_PASSES = 4
 BATCH = 2048
 NOISE = 64
 
-_PARTIAL = ["id", "key", "held_out", "word", "copies", "n", "known", "base", "model"]
+#: Word vectors: steps of their fit, and uses that hold a vector back towards zero.
+FIT_STEPS = 8
+PRIOR_USES = 1.0
+
+_SUMS = [f"s{i}" for i in range(DIMENSIONS)]
+_PARTIAL = ["id", "key", "held_out", "word", "before", "copies", "n", "known", "base", "model"]
 
 #: The end of a text counts as a word; no other word is empty.
 END = b""
@@ -250,6 +257,131 @@ def train(docs: DataFrame, top: dict[bytes, int], shares: np.ndarray) -> Network
     return network.filled(mean["value"].to_numpy())
 
 
+def context_features(network: Network, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A unit vector for each class before a word, and how often the class is there.
+
+    What the network adds to the context for a class is spread evenly over all directions.
+    """
+    often = np.append(shares, shares[0])  # as many texts start as end
+    often = often / often.sum()
+    added = (network.vectors @ network.before[1]).astype(float)
+    added -= often @ added
+    values, directions = np.linalg.eigh((added * often[:, None]).T @ added)
+    spread = added @ directions / np.sqrt(np.maximum(values, 0) + 1e-3 * values.max() + 1e-12)
+    length = np.linalg.norm(spread, axis=1, keepdims=True)
+    return (spread / np.maximum(length, 1e-9)).astype(np.float32), often.astype(np.float32)
+
+
+def context_sums(docs: DataFrame, top: dict[bytes, int], features: np.ndarray) -> DataFrame:
+    """``word, s0, s1, ...``: features before all training uses of each word in a shared class."""
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place: dict[bytes, int] = {}
+        total = np.zeros((1 << 16, DIMENSIONS), np.float32)
+
+        def rows() -> Iterator[pd.DataFrame]:
+            words = list(place)
+            for at in range(0, len(words), 20_000):
+                part = words[at : at + 20_000]
+                frame = pd.DataFrame(total[at : at + len(part)], columns=_SUMS)
+                frame.insert(0, "word", part)
+                yield frame
+
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                words: list[bytes] = []
+                sequence: list[int] = []
+                for text in batch["text"][start : start + 500]:
+                    found = lower_words(text)
+                    words += found
+                    words.append(END)
+                    sequence.append(START)
+                    sequence += classes_of(found, top)
+                    sequence.append(top[END])
+                _, last1, word = contexts(np.array(sequence, np.int64))
+                shared = np.flatnonzero(word >= TOP_WORDS)
+                if not len(shared):
+                    continue
+                at = np.array([place.setdefault(words[i], len(place)) for i in shared.tolist()])
+                if len(place) > len(total):
+                    total = np.concatenate([total, np.zeros((len(place), DIMENSIONS), np.float32)])
+                order = np.argsort(at, kind="stable")
+                found_at, first = np.unique(at[order], return_index=True)
+                total[found_at] += np.add.reduceat(features[last1[shared[order]]], first, axis=0)
+                if len(place) > 400_000:
+                    yield from rows()
+                    place.clear()
+                    total[:] = 0
+        yield from rows()
+
+    return (
+        docs.filter("not held_out").select("text")
+        .mapInPandas(sums, "word binary, " + ", ".join(f"{c} float" for c in _SUMS))
+        .groupBy("word").agg(*[F.sum(c).cast("float").alias(c) for c in _SUMS])
+    )
+
+
+def fitted_vectors(sums: np.ndarray, uses: np.ndarray, features: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Vectors of words, and an offset each, from the features before their uses.
+
+    A word is used after class a in proportion to ``often[a] * exp(vector . features[a] +
+    offset)``, and the offset makes these shares add up to one.  Features have length one
+    at most, so every step raises the likelihood.
+    """
+    uses = uses.astype(np.float32)[:, None]
+    vectors = np.zeros_like(sums)
+    for _ in range(FIT_STEPS):
+        share = np.exp(vectors @ features.T) * often
+        mean = share @ features / share.sum(axis=1, keepdims=True)
+        vectors += (sums - uses * mean - PRIOR_USES * vectors) / (uses + PRIOR_USES)
+    offset = -np.log(np.exp(vectors @ features.T) @ often)
+    return np.column_stack([vectors, offset]).astype(np.float32)
+
+
+def word_vectors(sums: DataFrame, counts: DataFrame, features: np.ndarray, often: np.ndarray) -> DataFrame:
+    """The counts of each word with sums, and its ``vector`` (32-bit floats, the offset last)."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 2048):
+                part = batch.iloc[start : start + 2048]
+                found = fitted_vectors(part[_SUMS].to_numpy(np.float32), part["learnt"].to_numpy(), features, often)
+                yield part[["word", "learnt", "frequent"]].assign(vector=[v.tobytes() for v in found])
+
+    return sums.join(counts.select("word", "learnt", "frequent"), "word").mapInPandas(
+        fit, "word binary, learnt long, frequent boolean, vector binary"
+    )
+
+
+def unpacked(vectors: pd.Series) -> np.ndarray:
+    """Stored vectors as rows."""
+    return np.frombuffer(b"".join(vectors), np.float32).reshape(len(vectors), DIMENSIONS + 1)
+
+
+def class_sums(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
+    """What the words of each shared class weigh together after each class.
+
+    Every class has room for one unseen word, which weighs 0.5 everywhere.
+    """
+    wide = np.column_stack([features, np.ones(len(features), np.float32)])
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((ENDINGS, len(wide)))
+        for batch in batches:
+            for start in range(0, len(batch), 2048):
+                part = batch.iloc[start : start + 2048]
+                weight = (part["learnt"].to_numpy(np.float32)[:, None] + 0.5) * np.exp(unpacked(part["vector"]) @ wide.T)
+                member = np.zeros((ENDINGS, len(part)), np.float32)
+                member[np.array(classes_of(list(part["word"]), {})) - TOP_WORDS, np.arange(len(part))] = 1
+                total += member @ weight
+        yield pd.DataFrame({"at": np.arange(total.size), "value": total.ravel()})
+
+    out = np.full(ENDINGS * len(wide), 0.5)
+    rows = vectors.mapInPandas(add, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    out[rows["at"]] += rows["value"]
+    return out.reshape(ENDINGS, len(wide))
+
+
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of every document; the model learns from those not ``held_out`` (a column).
 
@@ -288,12 +420,19 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     # What the tasks need of each dictionary word, and -1 for any other.
     place = {w: i for i, w in enumerate([END, *others])}
     uses_of = np.array([dictionary.get(w, 0) for w in place], float)
+    features, often = context_features(network, shares)
+    vectors = materialize(word_vectors(context_sums(source, top, features), counts.withColumn("frequent", frequent), features, often))
+    within_class = np.zeros((CLASSES, CLASSES + 1))
+    within_class[TOP_WORDS:] = np.log10(class_sums(vectors, features))
+    wide = np.column_stack([features, np.ones(len(features), np.float32)])
+    own_vectors = np.zeros((len(place), DIMENSIONS + 1), np.float32)
+    frequent_vectors = vectors.filter("frequent").select("word", "vector").toPandas()
+    own_vectors[[place[bytes(w)] for w in frequent_vectors["word"]]] = unpacked(frequent_vectors["vector"])
     own_class = np.array(classes_of(list(place), top), np.int64)
-    shared = source.sparkSession.sparkContext.broadcast((network, network.normalisers(), place, uses_of, own_class))
-    within_class = np.where(np.arange(CLASSES) >= TOP_WORDS, np.log10(uses), 0.0)
+    shared = source.sparkSession.sparkContext.broadcast((network, network.normalisers(), place, uses_of, own_class, own_vectors, within_class))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net, normaliser, place, uses_of, own_class = shared.value
+        net, normaliser, place, uses_of, own_class, own_vectors, within_class = shared.value
         first, second = net.vectors @ net.before[0], net.vectors @ net.before[1]
         logs = np.log10(uses_of + 0.5)
         for batch in batches:
@@ -317,9 +456,12 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                 last2, last1, _ = contexts(sequence)
                 logit = np.einsum("ij,ij->i", first[last2] + second[last1], net.outputs[word]) + net.bias[word]
                 base = np.where(at < 0, 0.0, logs[at])
-                inside = np.where(word >= TOP_WORDS, base, 0.0) - within_class[word]
+                inside = np.where(word >= TOP_WORDS, base, 0.0) - within_class[word, last1]
+                fitted = np.flatnonzero((at >= 0) & (word >= TOP_WORDS))
+                inside[fitted] += np.einsum("ij,ij->i", own_vectors[at[fitted]], wide[last1[fitted]]) / np.log(10)
                 model = (logit - normaliser[last2, last1]) / np.log(10) + inside
                 per_doc = {
+                    "before": 0,
                     "copies": 1,
                     "n": sizes,
                     "known": np.add.reduceat((at >= 0) & (uses_of[at] > 0), begin, dtype=np.int64),
@@ -331,22 +473,31 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                 ids = block[["id", "key", "held_out"]].reset_index(drop=True)
                 yield ids.assign(**per_doc)[_PARTIAL]
                 zeros = dict.fromkeys(["copies", "known", "base", "model"], 0)
-                yield ids.take(doc[rare]).assign(**zeros, n=1, word=rare_words)[_PARTIAL]
+                yield ids.take(doc[rare]).assign(**zeros, n=1, word=rare_words, before=last1[rare])[_PARTIAL]
 
     id_type = source.schema["id"].dataType.simpleString()
     partial = source.mapInPandas(
         score,
-        f"id {id_type}, key long, held_out boolean, word binary, copies int, n long, known long, base double, model double",
+        f"id {id_type}, key long, held_out boolean, word binary, before int, copies int, n long, known long, base double, model double",
     )
-    seen = counts.filter("learnt > 0").filter(~frequent).select("word", "learnt")
+    seen = vectors.filter("not frequent").select("word", "learnt", "vector")
+
+    @F.pandas_udf("double")
+    def fit_to_context(vector: pd.Series, before: pd.Series) -> pd.Series:
+        """What a word's vector adds to its log10 probability; nothing without a vector."""
+        out, known = np.zeros(len(vector)), vector.notna().to_numpy()
+        if known.any():
+            out[known] = np.einsum("ij,ij->i", unpacked(vector[known]), wide[before[known]]) / np.log(10)
+        return pd.Series(out)
+
     own = F.col("copies") == 1
     rare_log = F.when(~own, F.col("n") * F.log10(F.coalesce("learnt", F.lit(0)) + 0.5)).otherwise(0.0)
-    per_doc = partial.join(seen, "word", "left").groupBy("id", "key", "held_out").agg(
+    per_doc = partial.join(seen, "word", "left").withColumn("fit", fit_to_context("vector", "before")).groupBy("id", "key", "held_out").agg(
         F.sum("copies").alias("copies"),
         F.sum(F.when(own, F.col("n"))).alias("n_tokens"),
         F.sum(F.when(own, F.col("known")).when(F.col("learnt").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + rare_log).alias("base"),
-        F.sum(F.col("model") + rare_log).alias("model"),
+        F.sum(F.col("model") + rare_log + F.col("fit")).alias("model"),
     )
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
     each = {c: F.col(c) / F.col("copies") for c in ("n_tokens", "n_known", "base", "model")}

@@ -268,6 +268,34 @@ def test_language_model_scores(spark, empty):
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_words_of_one_class_are_told_apart(spark):
+    # Two invented words with equal endings, so in one shared class, each after its own word.
+    random = np.random.default_rng(1)
+    common = [f"w{i}" for i in range(language_model.TOP_WORDS)]
+    texts = [" ".join([*random.permutation(common)[:60], *(["w1 zagom"] if i % 2 else ["w2 zugom"])]) for i in range(400)]
+    texts += [" ".join(common)] * 200
+    trials = ["w1 zagom", "w1 zugom", "w2 zugom", "w2 zagom"]
+    docs = spark.createDataFrame(list(enumerate(trials + texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") < 4).filter("doc_id < 4").collect()}
+    assert got[0] > got[1] + 0.3 and got[2] > got[3] + 0.3
+
+
+def test_word_shares_of_a_class_add_up_to_one(spark):
+    random = np.random.default_rng(2)
+    features = random.standard_normal((language_model.CLASSES + 1, language_model.DIMENSIONS)).astype(np.float32)
+    features /= np.linalg.norm(features, axis=1, keepdims=True)
+    often = np.full(len(features), 1 / len(features), np.float32)
+    uses = np.array([1, 5, 200])
+    vectors = language_model.fitted_vectors(uses[:, None] * features[:3], uses, features, often)
+    after = np.exp(np.column_stack([features, np.ones(len(features))]) @ vectors.T)
+    assert often @ after == pytest.approx(1, abs=1e-3) and (after[[0, 1, 2], [0, 1, 2]] > 1).all()
+    rows = [(bytearray(f"{i}om", "ascii"), int(n), bytearray(v.tobytes())) for i, (n, v) in enumerate(zip(uses, vectors))]
+    total = language_model.class_sums(spark.createDataFrame(rows, "word binary, learnt long, vector binary"), features)
+    at = language_model.classes_of([b"0om"], {})[0] - language_model.TOP_WORDS
+    assert total[at] == pytest.approx(0.5 + after @ (uses + 0.5), rel=1e-4)
+    assert total[at - 1] == pytest.approx(0.5)
+
+
 def test_network_learns_an_order_and_is_normalised():
     random = np.random.default_rng(0)
     words = np.concatenate([[language_model.START, *(np.arange(40) + random.integers(3)) % 3] for _ in range(300)])
