@@ -5,7 +5,8 @@ secrets are found by pattern.  What a mention stands for is reduced to identitie
 phone number's digits, a person's given and family name), and each identity gets one
 surrogate for the whole corpus: drawn from a keyed hash, of the same type, gender,
 script and format.  Two identities never share a surrogate and no surrogate equals an
-identity that occurs; where a draw clashes, it is repeated.
+identity that occurs; where a draw clashes, it is repeated.  A name found after a form of
+address is also replaced where it stands alone in the same document.
 
 Everything is built from SQL functions.  Only short strings are shuffled for the
 surrogates; the texts are shuffled once, to meet their replacements.
@@ -19,18 +20,21 @@ from pyspark.sql import functions as F
 from ratingscope.llm.text import text_key
 from ratingscope.session import materialize
 
-#: Forms of address, with the gender they tell.
+#: Forms of address, with the gender they tell; "n" tells none.
 TITLES = {
-    "m": ["Mr", "Herr", "Monsieur", "Señor", "Господин"],
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"],
+    "m": ["Mr", "Herr", "Monsieur", "Señor", "Sir", "Господин"],
+    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Madam", "Señora", "Госпожа"],
+    "n": ["Dr", "Doctor", "Prof", "Professor", "Доктор", "Профессор"],
 }
 
 #: Given names by script and gender, and syllables of invented family names by script.
 GIVEN = {
     "latin m": "Adam Bruno David Emil Felix Hugo Jonas Karl Leo Martin Oscar Paul Simon Tomas Victor".split(),
     "latin f": "Ada Bella Clara Diana Emma Flora Helena Irma Julia Laura Maria Nora Olivia Rosa Vera".split(),
+    "latin n": "Alex Andrea Chris Dominique Jamie Kim Lou Nicola Noa Robin Sam Sascha Toni".split(),
     "cyrillic m": "Антон Борис Виктор Григорий Денис Иван Максим Николай Павел Сергей".split(),
     "cyrillic f": "Алина Вера Дарья Елена Ирина Ксения Марина Нина Ольга Светлана".split(),
+    "cyrillic n": "Валя Женя Паша Саша Слава Шура".split(),
 }
 SYLLABLES = {
     "latin": "ba del fen gor hal kin lam mer nor pol ras sel tam ver wen zor".split(),
@@ -89,7 +93,9 @@ def _identities(kind: Column, mention: Column) -> Column:
 
     names = F.slice(F.split(mention, " "), 2, 3)
     script = F.when(mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(mention.rlike(f"^(?:{'|'.join(TITLES['f'])})\\b"), "f").otherwise("m")
+    gender = F.lit("m")
+    for told in "fn":
+        gender = F.when(mention.rlike(rf"^(?:{'|'.join(TITLES[told])})\.? "), told).otherwise(gender)
     family = piece(F.concat(F.lit("family "), script), F.element_at(names, -1))
     given = piece(F.concat_ws(" ", F.lit("given"), script, gender), names[0])
     value = (
@@ -231,9 +237,9 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
         .select("mention", "form", "at", "piece.kind", "piece.identity")
     )
     table = surrogates(pieces.select("kind", "identity"), key)
+    drawn = materialize(pieces.join(table, ["kind", "identity"]))
     replaced = (
-        pieces.join(table, ["kind", "identity"])
-        .groupBy("mention", "form")
+        drawn.groupBy("mention", "form")
         .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("drawn"))
         .select("mention", _rewritten(F.col("form"), F.col("mention"), F.col("drawn")).alias("replacement"))
     )
@@ -243,8 +249,22 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
         .agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_by_mention"))
         .withColumnsRenamed({"_id": "_doc", "_key": "_doc_key"})
     )
+    # One surrogate a name and document: the family's, if it is also a given name.
+    names = (
+        mentions.join(drawn.filter("form = 'person'").select("mention", "kind", "identity", "surrogate"), "mention")
+        .groupBy("_id", "_key", "identity").agg(F.min(F.struct("kind", "surrogate"))["surrogate"].alias("surrogate"))
+        .groupBy("_id", "_key").agg(F.map_from_entries(F.collect_list(F.struct("identity", "surrogate"))).alias("_names"))
+        .withColumnsRenamed({"_id": "_named", "_key": "_named_key"})
+    )
+    by_doc = by_doc.join(names, F.col("_doc").eqNullSafe(F.col("_named")) & (F.col("_doc_key") == F.col("_named_key")), "left")
     found = F.regexp_extract_all(F.col(text), F.lit(ANY_MENTION), F.lit(0))
+
+    def renamed(part: Column) -> Column:
+        runs = F.regexp_extract_all(part, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+        return F.array_join(F.transform(runs, lambda run: F.coalesce(F.col("_names")[run], run)), "")
+
     between = F.split(F.col(text), ANY_MENTION, -1)
+    between = F.when(F.col("_names").isNotNull(), F.transform(between, renamed)).otherwise(between)
     rebuilt = F.array_join(
         F.zip_with(between, F.transform("_found", lambda m: F.col("_by_mention")[m]), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )

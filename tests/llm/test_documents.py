@@ -218,6 +218,21 @@ def test_secrets_are_found_in_any_letter_case(spark):
         assert new[i].startswith(f"see {name}") and new[i].endswith(" there") and value not in new[i]
 
 
+def test_names_are_replaced_where_they_stand_alone(spark):
+    # People are invented for this test.
+    docs = [
+        (None, "Mr John Smith called. Smith said: John's Smithy, 3 Smiths."),
+        (1, "Smith is a trade."),
+        (2, "Dr Smith and Prof. Robin Jones met Mrs Robin Hill; Jones left, Robin stayed."),
+    ]
+    new = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "k").collect()}
+    given, family = re.match(r"Mr (\w+) (\w+) called", new[None]).groups()
+    assert new[None] == f"Mr {given} {family} called. {family} said: {given}'s Smithy, 3 Smiths." and family != "Smith"
+    assert new[1] == docs[1][1]
+    jones = re.match(rf"Dr {family} and Prof\. \w+ (\w+) met", new[2])[1]
+    assert f"; {jones} left, " in new[2] and not re.search("Smith|Robin H|Jones|Hill|Robin stayed", new[2])
+
+
 def test_section_tokens_add_up(spark, odd):
     docs = [(r[0], r[1]) for r in ODD] + [(20, "Äpfel und Öl\n\n\nfür 3 €.\n"), (21, "a\nb"), (22, "<|endoftext|>\n漢字")]
     got = token_counts.section_tokens(spark.createDataFrame(docs, "doc_id long, text string")).collect()
