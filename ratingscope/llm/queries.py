@@ -6,6 +6,8 @@ Each function takes the session and the folder, which holds ``documents.parquet`
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from ratingscope.llm import (
     repeated_lines,
     simhash,
     token_counts,
+    token_files,
     toxicity,
+    whitening,
 )
+from ratingscope.plans.outputs import fresh_output_dir
 from ratingscope.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -107,3 +112,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of the other four fifths."""
     held_out = F.coalesce(id_share(F.col("doc_id"), 5) == 1, F.lit(False))
     return language_model.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from files.
+
+    The tokenizer is the byte-level one in the folder that TOKENIZER_DIR names; id 2 ends
+    each document.
+    """
+    path = fresh_output_dir(spark, "token_files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer, end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, in steps of 1/256."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", components=4, scale=256).withColumn(
+        "deviation", F.col("deviation").cast("long")
+    )
