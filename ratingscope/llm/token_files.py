@@ -26,6 +26,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,17 +57,21 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     place = np.arange(total)
     end = np.repeat(np.cumsum(sizes), sizes)
     # The narrowest packing whose ids all fit is taken; a word may end with its document.
+    # What does not fit a packing fits no narrower one.
     selector = np.zeros(total, np.uint64)
     taken = np.ones(total, np.int64)
-    for number, (count, bits) in reversed(list(enumerate(PACKINGS, 1))):
-        wide = ids >> np.uint64(bits) != 0
-        next_wide = np.minimum.accumulate(np.where(wide, place, total)[::-1])[::-1]
-        last = np.minimum(place + count, end)
-        fits = next_wide >= last
-        if not fits.any():
-            break
-        selector[fits] = number
-        taken[fits] = (last - place)[fits]
+    left = place
+    widest = int(ids.max(initial=0)).bit_length()
+    narrow = ids.astype(np.uint32) if widest <= 32 else ids
+    enough = next((number for number, (_, bits) in enumerate(PACKINGS, 1) if bits >= widest), len(PACKINGS))
+    for number in range(enough, 0, -1):
+        count, bits = PACKINGS[number - 1]
+        wide_before = np.concatenate([[0], np.cumsum(narrow >= 1 << bits, dtype=np.int32)])
+        last = np.minimum(left + count, end[left])
+        fits = wide_before[last] == wide_before[left]
+        left, last = left[fits], last[fits]
+        selector[left] = number
+        taken[left] = last - left
     follow, at, starts = (place + taken).tolist(), 0, []
     while at < total:
         starts.append(at)
@@ -108,10 +113,13 @@ class Encoder:
     """Encodes texts with a tokenizer file of the tokenizers library.
 
     A byte-level tokenizer with the usual pattern never merges across the space before a
-    word.  Its texts are cut there, and each distinct piece is encoded once while it is
-    remembered.  Other tokenizers encode whole texts.
+    word, nor from a letter to what is no letter.  Its texts are cut there, and each
+    distinct piece is encoded once while it is remembered.  Words of Latin letters go
+    straight to the tokenizer's merges.  Other tokenizers encode whole texts.
     """
 
+    #: A Latin word up to its end or to an ASCII character that is no letter.
+    _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-@\[-`{-\x7F]|\Z)")
     _WORD_AHEAD = re.compile(r"(?= \w)")
 
     def __init__(self, definition: str) -> None:
@@ -122,6 +130,31 @@ class Encoder:
         usual = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.cuts = usual and not whole and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
         self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        # Byte-level tokenizers write each byte as a character: itself if it can be seen,
+        # else one from 256 on.
+        seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        hidden = [b for b in range(256) if b not in seen]
+        self.as_character = {b: 256 + place for place, b in enumerate(hidden)}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Adds the ids of pieces that are not known."""
+        words, hard = [], set()
+        for piece in pieces:
+            word = self._WORD.match(piece)
+            words.append(word[0] if word else "")
+            hard.add(piece[len(words[-1]) :])
+        hard.discard("")
+        other = dict(zip(hard, self._ids(list(hard))))
+        other[""] = b""
+        letters = "\n".join(words).encode().decode("latin-1").translate(self.as_character).split(chr(self.as_character[10]))
+        merged = [[t.id for t in self.merges.tokenize(w)] if w else [] for w in letters]
+        ids = np.fromiter(chain.from_iterable(merged), "<u4").tobytes()
+        at = 0
+        for piece, word, found in zip(pieces, words, merged):
+            end = at + 4 * len(found)
+            self.known[piece] = ids[at:end] + other[piece[len(word) :]]
+            at = end
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -135,7 +168,7 @@ class Encoder:
         new = list(needed - self.known.keys())
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {p: self.known[p] for p in needed & self.known.keys()}
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
