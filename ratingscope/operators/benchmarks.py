@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.numeric import round_half_away
-from ratingscope.functions.ratings import band_position, displacement_segment
+from ratingscope.functions.ratings import band_position, combined_mpg, displacement_segment, fuel_intensity
+from ratingscope.operators.frames import side_by_side
 from ratingscope.operators.ordered import grouped_medians
 from ratingscope.operators.ranking import dense_rank_groups, rank_groups
 from ratingscope.schema import MIN_DISTINCT_MODELS, MODEL_YEAR_KEYS
@@ -31,6 +32,9 @@ MODEL_YEAR_MEASURES = {
     "median_fuel_intensity": "fuel_intensity_gal_per_100mi",
 }
 
+#: Column of a histogram with the number of clean rows that a row stands for.
+ALIKE = "alike"
+
 # Relative accuracy parameter of approximate quantiles: rank error at most 1/10,000.
 APPROX_QUANTILE_ACCURACY = 10_000
 
@@ -43,11 +47,38 @@ def _round2(c: Column) -> Column:
     return round_half_away(c, 2)
 
 
+def ratings_histogram(clean: DataFrame) -> DataFrame:
+    """The clean rows counted by what the benchmarks need, with ``alike`` for the count.
+
+    Benchmarks that share one stored histogram scan the clean rows once between them.
+    """
+    keys = ["manufacturer", "model", "year", "class", "drv", "cty", "hwy"]
+    return clean.groupBy(*keys).agg(F.count(F.lit(1)).alias(ALIKE)).withColumns(
+        {
+            "combined_mpg": combined_mpg(F.col("cty"), F.col("hwy")),
+            "fuel_intensity_gal_per_100mi": fuel_intensity(F.col("cty"), F.col("hwy")),
+        }
+    )
+
+
+def _count(rows: DataFrame) -> Column:
+    """Number of clean rows; ``rows`` may be their histogram."""
+    return F.sum(ALIKE) if ALIKE in rows.columns else F.count(F.lit(1))
+
+
+def _median(rows: DataFrame, column: str) -> Column:
+    """Exact median over the clean rows; ``rows`` may be their histogram."""
+    return F.percentile(column, 0.5, F.col(ALIKE)) if ALIKE in rows.columns else F.median(column)
+
+
 def model_year_groups(clean: DataFrame) -> DataFrame:
-    """Model-year figures for every (manufacturer, model, year) group, null keys included."""
+    """Model-year figures for every (manufacturer, model, year) group, null keys included.
+
+    Takes the clean rows or their histogram.
+    """
     return clean.groupBy(*MODEL_YEAR_KEYS).agg(
-        F.count(F.lit(1)).alias("configurations"),
-        *[F.median(src).alias(name) for name, src in MODEL_YEAR_MEASURES.items()],
+        _count(clean).alias("configurations"),
+        *[_median(clean, src).alias(name) for name, src in MODEL_YEAR_MEASURES.items()],
     )
 
 
@@ -91,13 +122,16 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
 
 
 def class_medians(clean: DataFrame) -> DataFrame:
-    """Per non-null class: observations and median combined MPG, best first."""
+    """Per non-null class: observations and median combined MPG, best first.
+
+    Takes the clean rows or their histogram.
+    """
     return (
         clean.filter(F.col("class").isNotNull())
         .groupBy("class")
         .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.median("combined_mpg").alias("median_combined_mpg"),
+            _count(clean).alias("observations"),
+            _median(clean, "combined_mpg").alias("median_combined_mpg"),
         )
         .orderBy(F.desc("median_combined_mpg"), F.asc("class"))
     )
@@ -130,11 +164,14 @@ def class_year_medians(clean: DataFrame) -> DataFrame:
 
 
 def drivetrain_medians(clean: DataFrame) -> DataFrame:
-    """Per non-null drivetrain code: median combined MPG, ascending."""
+    """Per non-null drivetrain code: median combined MPG, ascending.
+
+    Takes the clean rows or their histogram.
+    """
     return (
         clean.filter(F.col("drv").isNotNull())
         .groupBy("drv")
-        .agg(F.median("combined_mpg").alias("median_combined_mpg"))
+        .agg(_median(clean, "combined_mpg").alias("median_combined_mpg"))
         .orderBy(F.asc("median_combined_mpg"), F.asc("drv"))
     )
 
@@ -189,16 +226,24 @@ def top_manufacturer(maker_meds: DataFrame, min_models: int = MIN_DISTINCT_MODEL
     )
 
 
-def overall_stats(clean: DataFrame) -> DataFrame:
-    """Year range, distinct makers and model names, and overall medians of the ratings."""
-    return clean.agg(
+def overall_stats(histogram: DataFrame) -> DataFrame:
+    """Year range, distinct makers and model names, and overall medians of the ratings.
+
+    ``histogram`` is read twice: names are counted over maker-model pairs, because each
+    distinct count multiplies the rows it runs over.
+    """
+    figures = histogram.agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count_distinct("manufacturer").alias("manufacturer_count"),
-        F.count_distinct("model").alias("model_count"),
-        F.median("hwy").alias("median_highway_mpg"),
-        F.median("cty").alias("median_city_mpg"),
-        F.median("combined_mpg").alias("median_combined_mpg"),
+        _median(histogram, "hwy").alias("median_highway_mpg"),
+        _median(histogram, "cty").alias("median_city_mpg"),
+        _median(histogram, "combined_mpg").alias("median_combined_mpg"),
+    )
+    names = histogram.select("manufacturer", "model").distinct().agg(
+        F.count_distinct("manufacturer").alias("manufacturer_count"), F.count_distinct("model").alias("model_count")
+    )
+    return side_by_side(figures, names).select(
+        "first_year", "last_year", "manufacturer_count", "model_count", "median_highway_mpg", "median_city_mpg", "median_combined_mpg"
     )
 
 

@@ -169,7 +169,7 @@ def _parsed_once(df: DataFrame, tokens: bool | None) -> DataFrame:
     return df.select(*others, numbers).select(*df.columns)
 
 
-def _typed_clean(normalized: DataFrame) -> DataFrame:
+def typed_clean(normalized: DataFrame) -> DataFrame:
     """Cast the validated number columns to their clean types and add derived measures."""
     cty, hwy = F.col("cty"), F.col("hwy")
     typed = normalized.withColumns(
@@ -210,7 +210,7 @@ def clean_table(df: DataFrame, tokens: bool | None = None) -> DataFrame:
     appended.  Repeated rows all stay.  The required-column check runs first.
     """
     require_columns(df)
-    return _typed_clean(_parsed_once(df, tokens).filter(valid_row()))
+    return typed_clean(_parsed_once(df, tokens).filter(valid_row()))
 
 
 def invalid_rows(df: DataFrame, tokens: bool | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Distributed order statistics: running totals, sorted positions and exact quantiles.
 
 An unpartitioned window (``Window.orderBy(...)`` with no partition) moves every row
-into one task.  These helpers instead cut the ordering column at approximate quantile
-points into buckets, take running sums inside each (group, bucket) in parallel, and add
-the totals of the earlier buckets of the same group.  The cut points only balance the
-work; results are exact whatever they are.
+into one task.  These helpers instead sort the rows into ranges of similar size, take
+running sums inside each range in parallel, and add the totals of the earlier ranges of
+the same group.  Spark draws the range bounds from a sample; they only balance the work,
+so results are exact whatever they are.  The ranged rows are stored once, so every later
+step and every retried task sees the same ranges.
 
 Inputs are first reduced to one row per (group, distinct value) with a multiplicity,
 so a value repeated by a third of all rows is still a single row.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.session import materialize
 
-_BUCKET = "_bucket"
+_PART = "_part"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,28 +35,26 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _with_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
-    """Add a bucket id that is monotone in ``order_col`` and balanced across buckets.
-
-    The cut points are approximate quantiles fetched once (a small action returning
-    ``buckets - 1`` numbers) and embedded as a literal, so every branch of the plan and
-    every task retry assigns the same bucket to the same value.  The bucket of a value
-    is the number of cut points strictly below it.
-    """
-    if buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 1000).alias("_cuts")).first()
-    cuts = sorted(set(c for c in (row["_cuts"] or []) if c is not None))
-    if not cuts:
-        return df.withColumn(_BUCKET, F.lit(0))
-    value = F.col(order_col).cast("double")
-    literal = F.array(*[F.lit(float(c)) for c in cuts])
-    return df.withColumn(_BUCKET, F.coalesce(F.size(F.filter(literal, lambda c: c < value)), F.lit(0)))
+def range_parts(df: DataFrame, order: Sequence[str | Column], parts: int | None = None) -> DataFrame:
+    """The stored rows with ``_part``: every row of a part comes before all of the next."""
+    ranged = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    return materialize(ranged.withColumn(_PART, F.spark_partition_id()))
 
 
-def _default_buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """Adds ``ordinal``, the place (from 0) of each row in ascending order, nulls last."""
+    order = F.col(column).asc_nulls_last()
+    parts = range_parts(df, [order])
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row a part.
+    offsets = parts.groupBy(_PART).count().select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(_PART).orderBy(order)) - 1
+    return (
+        parts.withColumn("_within", within)
+        .join(offsets, _PART)
+        .withColumn("ordinal", F.col("_within") + F.col("_before"))
+        .drop(_PART, "_within", "_before")
+    )
 
 
 def running_totals(
@@ -63,40 +62,34 @@ def running_totals(
     order_col: str,
     weight_cols: Sequence[str],
     group_cols: Sequence[str] = (),
-    buckets: int | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
-    """Add ``_cum_<w>``: the inclusive running sum of each weight in ascending order.
+    """Add ``_cum_<w>``, the inclusive running sum of each weight in ascending order, and
+    ``_all_<w>``, its sum over the whole group.
 
     ``df`` must hold at most one row per (group, order value).  Sums restart for every
-    group.  Work is spread over (group, bucket) tasks, so neither a large group nor a
-    global ordering runs in a single task.
+    group.  Neither a large group nor a global ordering runs in a single task.
     """
     group_cols = list(group_cols)
-    n_buckets = buckets if buckets is not None else _default_buckets(df)
-    keyed = _with_buckets(df, order_col, n_buckets)
-
-    local_w = (
-        Window.partitionBy(*group_cols, _BUCKET)
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = keyed.withColumns({f"_loc_{w}": F.sum(w).over(local_w) for w in weight_cols})
-
-    totals = keyed.groupBy(*group_cols, _BUCKET).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weight_cols])
-    before_w = (
-        Window.partitionBy(*group_cols)
-        .orderBy(_BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    ranged = range_parts(df, [*group_cols, order_col], parts)
+    so_far = Window.partitionBy(*group_cols, _PART).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns({f"_loc_{w}": F.sum(w).over(so_far) for w in weight_cols})
+
+    # One row per group and part.
+    totals = ranged.groupBy(*group_cols, _PART).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weight_cols])
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols,
-        _BUCKET,
-        *[F.coalesce(F.sum(f"_tot_{w}").over(before_w), F.lit(0)).alias(f"_off_{w}") for w in weight_cols],
+        _PART,
+        *[F.coalesce(F.sum(f"_tot_{w}").over(before), F.lit(0)).alias(f"_off_{w}") for w in weight_cols],
+        *[F.sum(f"_tot_{w}").over(group).alias(f"_all_{w}") for w in weight_cols],
     )
-    joined = _null_safe_join(local, offsets, [*group_cols, _BUCKET])
+    joined = _null_safe_join(local, offsets, [*group_cols, _PART])
     return joined.select(
         *df.columns,
         *[(F.col(f"_loc_{w}") + F.col(f"_off_{w}")).alias(f"_cum_{w}") for w in weight_cols],
+        *[f"_all_{w}" for w in weight_cols],
     )
 
 
@@ -110,7 +103,7 @@ def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ())
 
 
 def sorted_positions(
-    df: DataFrame, value_col: str, group_cols: Sequence[str] = (), buckets: int | None = None
+    df: DataFrame, value_col: str, group_cols: Sequence[str] = (), parts: int | None = None
 ) -> DataFrame:
     """Number the non-null values of each group 0..n-1 in ascending order.
 
@@ -119,7 +112,7 @@ def sorted_positions(
     holds all of its copies.
     """
     counts = value_counts(df, value_col, group_cols)
-    ranged = running_totals(counts, value_col, ["_count"], group_cols, buckets)
+    ranged = running_totals(counts, value_col, ["_count"], group_cols, parts)
     chunk = 4096
     starts = ranged.withColumn("_start", F.col("_cum__count") - F.col("_count"))
     chunks = starts.select(
@@ -151,7 +144,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    buckets: int | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group, without collecting a group.
 
@@ -161,18 +154,13 @@ def exact_quantiles(
     Groups with no non-null value get no row.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    # The distinct-value table feeds the cut points, the running totals and the group
-    # sizes; it is computed once.
-    counts = materialize(value_counts(df, value_col, group_cols))
-    ranged = running_totals(counts, value_col, ["_count"], group_cols, buckets)
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_count").alias("_n"))
-    with_size = _null_safe_join(ranged, sizes, list(group_cols))
+    with_size = running_totals(value_counts(df, value_col, group_cols), value_col, ["_count"], group_cols, parts)
 
     end = F.col("_cum__count")
     start = end - F.col("_count")
     aggs = []
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        pos = F.lit(float(p)) * (F.col("_all__count") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs.append(F.max(F.when((start <= lo) & (lo < end), F.col(value_col))).alias(f"_lo{i}"))
         aggs.append(F.max(F.when((start <= hi) & (hi < end), F.col(value_col))).alias(f"_hi{i}"))
@@ -191,7 +179,7 @@ def grouped_medians(
     df: DataFrame,
     group_cols: Sequence[str],
     measures: Sequence[str],
-    buckets: int | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Exact medians of several columns per group, in one distributed pass.
 
@@ -208,7 +196,7 @@ def grouped_medians(
             )
         ),
     )
-    medians = exact_quantiles(stacked, "_value", [0.5], [*group_cols, "_measure"], names=["_median"], buckets=buckets)
+    medians = exact_quantiles(stacked, "_value", [0.5], [*group_cols, "_measure"], names=["_median"], parts=parts)
     wide = medians.groupBy(*group_cols).agg(
         *[F.max(F.when(F.col("_measure") == m, F.col("_median"))).alias(m) for m in measures]
     )

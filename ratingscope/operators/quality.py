@@ -11,21 +11,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ratingscope.operators.frames import side_by_side
-from ratingscope.operators.ordered import sorted_positions
+from ratingscope.operators.ordered import numbered
 from ratingscope.operators.cleaning import (
     _is_text_table,
-    clean_table,
+    _parsed_once,
     missing_cell,
     normalize,
     normalized_columns,
     require_columns,
+    typed_clean,
     valid_row,
 )
 from ratingscope.schema import MODEL_YEAR_KEYS, TEXT_COLUMNS
+from ratingscope.session import materialize
 
 QUALITY_COLUMNS = (
     "rows_raw",
@@ -206,9 +208,37 @@ def lab_drift(feed_clean: DataFrame) -> DataFrame:
 
 
 def clean_with_quality(raw: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, dict[str, int]]:
-    """The clean rows (lazy) and the five counters of ``quality_report`` for the same input."""
-    clean = clean_table(raw, tokens)
-    return clean, quality_report(raw, tokens).first().asDict()
+    """The clean rows and the five counters of ``quality_report``, from one pass over ``raw``.
+
+    The parsed rows are stored on the way, and Spark counts them as they are written; only
+    the search for repeated rows reads anything again, and that is a digest a row.
+    """
+    if tokens is None:
+        tokens = _is_text_table(raw)
+    require_columns(raw)
+    counted = raw.withColumn("_missing_cells", _row_missing_cells(raw, tokens))
+    rows = _parsed_once(counted, tokens).withColumn("_valid", valid_row())
+    # Rows are alike if all values and all nulls are; the hash skips nulls.
+    nulls = F.array(*[F.col(c).isNull() for c in raw.columns])
+    digest = F.struct(*[F.xxhash64(F.lit(seed), *raw.columns, nulls).alias(f"d{seed}") for seed in (1, 2)])
+    seen = Observation("ratings")
+    stored = materialize(
+        rows.withColumn("_digest", digest).observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("_valid").alias("clean"),
+            F.coalesce(F.sum("_missing_cells"), F.lit(0)).alias("missing"),
+        )
+    )
+    counts = seen.get
+    figures = (
+        counts["rows"],
+        counts["clean"],
+        counts["rows"] - stored.select("_digest").distinct().count(),
+        counts["rows"] - counts["clean"],
+        counts["missing"],
+    )
+    return typed_clean(stored.filter("_valid").select(*raw.columns)), dict(zip(QUALITY_COLUMNS, figures))
 
 
 def spelling_variants(clean: DataFrame) -> DataFrame:
@@ -217,8 +247,7 @@ def spelling_variants(clean: DataFrame) -> DataFrame:
     One row per column and spelling, with the clean rows that use it and the most common
     of the alike spellings (on a tie the first by code point).
     """
-    columns = [c for c in TEXT_COLUMNS if c != "class"]
-    values = clean.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns])))
+    values = clean.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in TEXT_COLUMNS])))
     counts = values.filter("spelling is not null").groupBy("column_name", "spelling").agg(F.count("*").alias("observations"))
     alike = Window.partitionBy("column_name", F.lower("spelling"))
     return (
@@ -259,18 +288,18 @@ def source_reconciliation(text_clean: DataFrame, feed_clean: DataFrame) -> DataF
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Submissions that arrived after the next submission id did, with the delay.
 
-    Replayed copies count once.  Ids are numbered in ascending order with distributed
-    sorted positions, and each submission meets its successor through an equi-join on
-    position + 1, so no global window orders the whole feed in one task.
+    Replayed copies count once.  Ids are numbered range by range, and each submission
+    meets its successor through an equi-join on the number after its own, so no global
+    window orders the whole feed in one task.
     """
     once = feed.dropDuplicates(["submission_id"]).select("submission_id", "received_at", "lab")
-    numbered = sorted_positions(once, "submission_id").join(once, "submission_id")
-    successor = numbered.select(
-        (F.col("position") - 1).alias("position"),
+    placed = materialize(numbered(once, "submission_id"))
+    successor = placed.select(
+        (F.col("ordinal") - 1).alias("ordinal"),
         F.col("submission_id").alias("next_submission_id"),
         F.col("received_at").alias("next_received_at"),
     )
-    paired = numbered.join(successor, "position")
+    paired = placed.join(successor, "ordinal")
     delay = (F.unix_micros("received_at") - F.unix_micros("next_received_at")).cast("double") / 1e6
     return (
         paired.filter(F.col("received_at") > F.col("next_received_at"))

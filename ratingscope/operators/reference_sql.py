@@ -469,7 +469,7 @@ FROM per_class, overall"""
 
 SPELLING_VARIANTS_SQL = RATINGS_CTE + ", spelt AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c} AS spelling, CAST(count(*) AS BIGINT) AS observations FROM vehicles WHERE {c} IS NOT NULL GROUP BY {c}"
-    for c in ("manufacturer", "model", "trans", "drv", "fl")
+    for c in ("manufacturer", "model", "trans", "drv", "fl", "class")
 ) + """)
 SELECT column_name, spelling, observations,
        first_value(spelling) OVER (PARTITION BY column_name, lower(spelling) ORDER BY observations DESC, spelling) AS main_spelling

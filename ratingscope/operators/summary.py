@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 from ratingscope.operators.benchmarks import (
     class_extremes,
     class_medians,
+    drivetrain_medians,
     manufacturer_medians,
     model_year_groups,
     overall_stats,
+    ratings_histogram,
     top_manufacturer,
     year_medians,
 )
@@ -59,20 +61,20 @@ def summary_parts(
 ) -> dict[str, DataFrame]:
     """The summary row and the benchmark frames it is built from.
 
-    One pass over the clean rows builds the model-year groups (null keys kept), which
-    are materialised and then serve the periods, the rows per year, the year and maker
-    medians and the paired comparison.  Overall figures and class medians read the
-    clean rows; callers pass them materialised when they are expensive to recompute.
+    One pass over the clean rows builds a stored histogram of the ratings, from which all
+    benchmarks are taken.  Its model-year groups (null keys kept) serve the periods, the
+    rows per year, the year and maker medians and the paired comparison.
     Keys: ``summary`` (the flat row), ``model_years``, ``year_medians``,
-    ``class_medians``, ``manufacturer_medians``.
+    ``class_medians``, ``drivetrain_medians``, ``manufacturer_medians``.
     """
-    groups = materialize(model_year_groups(clean))
+    histogram = materialize(ratings_histogram(clean))
+    groups = materialize(model_year_groups(histogram))
     older, newer, changes = changes_from_groups(groups)
     model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
     year_meds = year_medians(model_years)
     makers = manufacturer_medians(model_years)
-    classes = class_medians(clean)
-    overall = overall_stats(clean)
+    classes = class_medians(histogram)
+    overall = overall_stats(histogram)
     by_year = groups.filter(F.col("year").isin(older, newer)).agg(
         F.sum(F.when(F.col("year") == older, F.col("configurations")).otherwise(0)).cast("long").alias(
             "first_year_observations"
@@ -96,6 +98,7 @@ def summary_parts(
         "model_years": model_years,
         "year_medians": year_meds,
         "class_medians": classes,
+        "drivetrain_medians": drivetrain_medians(histogram),
         "manufacturer_medians": makers,
     }
 

@@ -23,7 +23,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingscope.operators import benchmarks as bm
 from ratingscope.operators import charts
 from ratingscope.operators.cleaning import clean_table, require_columns
 from ratingscope.operators.inference import BOOTSTRAP_RESAMPLES, BOOTSTRAP_SEED
@@ -83,7 +82,7 @@ def full_run(
     charts.chart_year_series(parts["year_medians"]).write.mode("overwrite").parquet(paths["chart_year_series"])
     charts.chart_displacement_points(clean).write.mode("overwrite").parquet(paths["chart_displacement_points"])
     charts.chart_ranked_bars(
-        parts["class_medians"], bm.drivetrain_medians(clean), parts["manufacturer_medians"]
+        parts["class_medians"], parts["drivetrain_medians"], parts["manufacturer_medians"]
     ).write.mode("overwrite").parquet(paths["chart_ranked_bars"])
 
     write_summary_document(summary, paths["summary"])

@@ -42,6 +42,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_table(_raw(spark, data_dir))
 
 
+def _histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows counted for the benchmarks, stored for several of them."""
+    return materialize(bm.ratings_histogram(_clean(spark, data_dir)))
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED)
 
@@ -150,8 +155,9 @@ def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the clean rows as stored in delimited text and read back."""
     path = fresh_output_dir(spark, "clean_csv")
-    delimited.write_delimited(_clean(spark, data_dir), path)
-    return quality.clean_profile(delimited.csv_scan(spark, path))
+    clean = _clean(spark, data_dir)
+    delimited.write_delimited(clean, path)
+    return quality.clean_profile(delimited.csv_scan(spark, path, columns=clean.columns))
 
 
 def submissions_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +255,7 @@ def top_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year range, distinct makers and model names, and overall median ratings."""
-    return bm.overall_stats(_clean(spark, data_dir))
+    return bm.overall_stats(_histogram(spark, data_dir))
 
 
 def rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +442,7 @@ def submissions_paired_comparison(spark: SparkSession, data_dir: str) -> DataFra
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat summary record: quality, coverage, medians, comparison, extremes, top maker."""
     raw = _raw(spark, data_dir)
-    return summarize(quality.quality_report(raw), materialize(cleaning.clean_table(raw)))
+    return summarize(quality.quality_report(raw), cleaning.clean_table(raw))
 
 
 def chart_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,9 +457,9 @@ def chart_displacement_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_ranked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: class, drivetrain and maker medians, numbered in ascending value."""
-    clean = _clean(spark, data_dir)
+    rows = _histogram(spark, data_dir)
     return charts.chart_ranked_bars(
-        bm.class_medians(clean), bm.drivetrain_medians(clean), bm.manufacturer_medians(materialize(bm.model_year_medians(clean)))
+        bm.class_medians(rows), bm.drivetrain_medians(rows), bm.manufacturer_medians(materialize(bm.model_year_medians(rows)))
     )
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import text_rows, typed_rows
+from frames import normalized_rows
 from ratingscope.operators import cleaning, quality
 from ratingscope.schema import WHITESPACE_CHARS
 
@@ -140,3 +141,21 @@ def test_clean_rows_come_with_all_quality_counters(spark, data_root):
     clean, figures = quality.clean_with_quality(raw)
     assert figures == quality_row(raw)
     assert figures["rows_clean"] == clean.count() and len(figures) == 5
+
+
+def test_counters_while_writing_on_made_up_rows(spark):
+    """Nulls in different columns, repeats that differ in white space, and one bad number."""
+    rows = [
+        {"trans": None, "drv": "x"}, {"trans": "x", "drv": None}, {"model": " mira "}, {"model": "mira"}, {"model": "mira\t"}, {"cty": "3"},
+    ]
+    clean, figures = quality.clean_with_quality(text_rows(spark, rows))
+    assert figures == {
+        "rows_raw": 6, "rows_clean": 5, "duplicate_rows_detected": 2, "invalid_rows_removed": 1, "null_cells_raw": 2,
+    }
+    assert normalized_rows(clean.collect()) == normalized_rows(cleaning.clean_table(text_rows(spark, rows)).collect())
+
+
+def test_spellings_of_every_text_column(spark):
+    rows = [{"class": "SUV"}, {"class": "suv"}, {"class": "suv"}]
+    found = quality.spelling_variants(cleaning.clean_table(text_rows(spark, rows))).orderBy("spelling").collect()
+    assert [tuple(r) for r in found] == [("class", "SUV", 1, "suv"), ("class", "suv", 2, "suv")]

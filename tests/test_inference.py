@@ -96,10 +96,10 @@ def test_sorted_positions_and_quantiles_match_numpy(spark):
     rng = np.random.default_rng(11)
     values = list(rng.normal(0, 1, 500)) + [0.25] * 5000
     df = changes_frame(spark, values)
-    pos = sorted(sorted_positions(df, "change", buckets=7).collect(), key=lambda r: r.position)
+    pos = sorted(sorted_positions(df, "change", parts=7).collect(), key=lambda r: r.position)
     assert [r.position for r in pos] == list(range(len(values)))
     assert [r.change for r in pos] == sorted(values)
-    q = exact_quantiles(df, "change", [0.025, 0.25, 0.5, 0.75], buckets=5).first()
+    q = exact_quantiles(df, "change", [0.025, 0.25, 0.5, 0.75], parts=5).first()
     expected = np.quantile(np.array(values), [0.025, 0.25, 0.5, 0.75])
     assert list(q) == pytest.approx(list(expected), rel=1e-12)
 

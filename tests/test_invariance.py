@@ -32,7 +32,7 @@ def test_grouped_distributed_quantiles_with_a_hot_group(spark):
     groups = ["hot"] * 3000 + list(rng.choice(["a", "b", "c"], 600))
     values = list(np.round(rng.normal(0, 2, 3600), 2))
     df = spark.createDataFrame(list(zip(groups, [float(v) for v in values])), "g string, v double")
-    got = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, "v", [0.5, 0.9], ["g"], buckets=6).collect()}
+    got = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, "v", [0.5, 0.9], ["g"], parts=6).collect()}
     for g in set(groups):
         vals = np.array([v for gg, v in zip(groups, values) if gg == g])
         assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.5, 0.9])), rel=1e-12)
@@ -41,7 +41,7 @@ def test_grouped_distributed_quantiles_with_a_hot_group(spark):
 def test_grouped_running_totals_restart_per_group(spark):
     rows = [("x", float(i), 1) for i in range(50)] + [("y", float(i), 2) for i in range(30)]
     df = spark.createDataFrame(rows, "g string, v double, w int")
-    out = {(r.g, r.v): r._cum_w for r in running_totals(df, "v", ["w"], ["g"], buckets=4).collect()}
+    out = {(r.g, r.v): r._cum_w for r in running_totals(df, "v", ["w"], ["g"], parts=4).collect()}
     assert out[("x", 49.0)] == 50 and out[("y", 29.0)] == 60 and out[("y", 0.0)] == 2
 
 

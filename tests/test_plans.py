@@ -34,13 +34,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "class" not in read_schema and "trans" not in read_schema
 
 
-def test_distributed_running_totals_window_by_bucket(spark):
+def test_distributed_running_totals_window_by_part(spark):
     rng = np.random.default_rng(1)
     df = spark.createDataFrame([(float(v), 1) for v in rng.normal(0, 1, 500)], "v double, w int")
-    out = running_totals(df, "v", ["w"], buckets=6)
+    out = running_totals(df, "v", ["w"], parts=6)
     plan = plan_of(out)
     window_lines = [line for line in plan.split("\n") if "Window [" in line and "_loc_w" in line]
-    assert window_lines and "_bucket" in window_lines[0]
+    assert window_lines and "_part" in window_lines[0]
     got = sorted((r.v, r._cum_w) for r in out.collect())
     assert [c for _, c in got] == list(range(1, 501))
 

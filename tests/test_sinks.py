@@ -93,3 +93,27 @@ def test_full_run_fails_before_writing(spark, scratch):
     with pytest.raises(Exception, match="No maker"):
         full_run(spark, raw, statements, out, resamples=100)
     assert not os.path.exists(out)
+
+
+def _deliver(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+        file.write(text)
+
+
+def test_files_keep_their_own_column_order(spark, scratch):
+    folder = os.path.join(scratch, "a delivery")
+    _deliver(folder, "one.csv", "model,cty,hwy\nalto,20,30\n")
+    _deliver(folder, "two.csv", 'hwy,note,model,cty\n31,"x\ny",brio,21\n')
+    _deliver(folder, "three.csv", "model,cty,hwy\ncorso,22,32\n")
+    rows = delimited.csv_scan(spark, folder, required=("cty", "hwy", "model"))
+    assert sorted(rows.select("model", "cty", "hwy", "note").collect()) == [
+        ("alto", "20", "30", None), ("brio", "21", "31", "x\ny"), ("corso", "22", "32", None),
+    ]
+
+
+def test_a_file_without_a_required_column_is_named(spark, scratch):
+    _deliver(scratch, "whole.csv", "model,cty,hwy\nalto,20,30\n")
+    _deliver(scratch, "partial.csv", "model,hwy\nbrio,31\n")
+    with pytest.raises(ValueError, match=r"partial\.csv: cty"):
+        delimited.csv_scan(spark, scratch, required=("cty", "hwy"))
