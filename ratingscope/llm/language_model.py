@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.text import lower_words, text_key
+from ratingscope.llm.text import lower_words
 from ratingscope.session import materialize
 
 TOP_WORDS = 448
@@ -50,8 +50,11 @@ NOISE = 64
 FIT_STEPS = 8
 PRIOR_USES = 1.0
 
-_SUMS = [f"s{i}" for i in range(DIMENSIONS)]
-_PARTIAL = ["id", "key", "held_out", "word", "before", "copies", "n", "known", "base", "model"]
+#: Bytes of a sum of features; so many classes, of two bytes each, take no less.
+SUM_BYTES = 4 * DIMENSIONS
+
+#: A use of a word outside the dictionary: the row of its document and the class before it.
+_USE = np.dtype([("row", "<i8"), ("before", "<u2")])
 
 #: The end of a text counts as a word; no other word is empty.
 END = b""
@@ -272,20 +275,33 @@ def context_features(network: Network, shares: np.ndarray) -> tuple[np.ndarray,
     return (spread / np.maximum(length, 1e-9)).astype(np.float32), often.astype(np.float32)
 
 
-def context_sums(docs: DataFrame, top: dict[bytes, int], features: np.ndarray) -> DataFrame:
-    """``word, s0, s1, ...``: features before all training uses of each word in a shared class."""
+def context_uses(docs: DataFrame, top: dict[bytes, int], features: np.ndarray) -> DataFrame:
+    """``word, uses``: what is before the training uses of each word in a shared class.
+
+    ``uses`` has an entry from each task: the classes before the word, or the sum of their
+    features once that is shorter.
+    """
 
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place: dict[bytes, int] = {}
-        total = np.zeros((1 << 16, DIMENSIONS), np.float32)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def rows() -> Iterator[pd.DataFrame]:
+            at, before = (np.concatenate(column) for column in zip(*held))
+            order = np.argsort(at, kind="stable")
+            before, ends = before[order], np.cumsum(np.bincount(at, minlength=len(place)))
+            packed, start, uses = before.tobytes(), 0, []
+            for end in ends.tolist():
+                if 2 * (end - start) < SUM_BYTES:
+                    uses.append(packed[2 * start : 2 * end])
+                else:
+                    uses.append((np.bincount(before[start:end], minlength=len(features)).astype(np.float32) @ features).tobytes())
+                start = end
             words = list(place)
-            for at in range(0, len(words), 20_000):
-                part = words[at : at + 20_000]
-                frame = pd.DataFrame(total[at : at + len(part)], columns=_SUMS)
-                frame.insert(0, "word", part)
-                yield frame
+            for start in range(0, len(words), 50_000):
+                yield pd.DataFrame({"word": words[start : start + 50_000], "uses": uses[start : start + 50_000]})
+            place.clear()
+            held.clear()
 
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -300,27 +316,39 @@ def context_sums(docs: DataFrame, top: dict[bytes, int], features: np.ndarray) -
                     sequence.append(top[END])
                 _, last1, word = contexts(np.array(sequence, np.int64))
                 shared = np.flatnonzero(word >= TOP_WORDS)
-                if not len(shared):
-                    continue
-                at = np.array([place.setdefault(words[i], len(place)) for i in shared.tolist()])
-                if len(place) > len(total):
-                    total = np.concatenate([total, np.zeros((len(place), DIMENSIONS), np.float32)])
-                order = np.argsort(at, kind="stable")
-                found_at, first = np.unique(at[order], return_index=True)
-                total[found_at] += np.add.reduceat(features[last1[shared[order]]], first, axis=0)
-                if len(place) > 400_000:
+                if len(shared):
+                    at = [place.setdefault(words[i], len(place)) for i in shared.tolist()]
+                    held.append((np.array(at, np.int32), last1[shared].astype(np.uint16)))
+                if len(place) > 400_000 or len(held) > 200:
                     yield from rows()
-                    place.clear()
-                    total[:] = 0
-        yield from rows()
+        if held:
+            yield from rows()
 
     return (
-        docs.filter("not held_out").select("text")
-        .mapInPandas(sums, "word binary, " + ", ".join(f"{c} float" for c in _SUMS))
-        .groupBy("word").agg(*[F.sum(c).cast("float").alias(c) for c in _SUMS])
+        docs.filter("not held_out").select("text").mapInPandas(collected, "word binary, uses binary")
+        .groupBy("word").agg(F.collect_list("uses").alias("uses"))
     )
 
 
+def summed_features(uses: pd.Series, features: np.ndarray) -> np.ndarray:
+    """The features before all uses of each word, added up."""
+    sums = np.zeros((len(uses), DIMENSIONS), np.float32)
+    classes, sizes = [], []
+    for row, parts in enumerate(uses):
+        listed = b"".join(p for p in parts if len(p) != SUM_BYTES)
+        classes.append(listed)
+        sizes.append(len(listed) // 2)
+        for part in parts:
+            if len(part) == SUM_BYTES:
+                sums[row] += np.frombuffer(part, np.float32)
+    counts = np.array(sizes)
+    found = np.flatnonzero(counts)
+    if len(found):
+        starts = (np.cumsum(counts) - counts)[found]
+        sums[found] += np.add.reduceat(features[np.frombuffer(b"".join(classes), np.uint16)], starts, axis=0)
+    return sums
+
+
 def fitted_vectors(sums: np.ndarray, uses: np.ndarray, features: np.ndarray, often: np.ndarray) -> np.ndarray:
     """Vectors of words, and an offset each, from the features before their uses.
 
@@ -338,17 +366,17 @@ def fitted_vectors(sums: np.ndarray, uses: np.ndarray, features: np.ndarray, oft
     return np.column_stack([vectors, offset]).astype(np.float32)
 
 
-def word_vectors(sums: DataFrame, counts: DataFrame, features: np.ndarray, often: np.ndarray) -> DataFrame:
-    """The counts of each word with sums, and its ``vector`` (32-bit floats, the offset last)."""
+def word_vectors(uses: DataFrame, counts: DataFrame, features: np.ndarray, often: np.ndarray) -> DataFrame:
+    """The counts of each word with uses, and its ``vector`` (32-bit floats, the offset last)."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 2048):
                 part = batch.iloc[start : start + 2048]
-                found = fitted_vectors(part[_SUMS].to_numpy(np.float32), part["learnt"].to_numpy(), features, often)
+                found = fitted_vectors(summed_features(part["uses"], features), part["learnt"].to_numpy(), features, often)
                 yield part[["word", "learnt", "frequent"]].assign(vector=[v.tobytes() for v in found])
 
-    return sums.join(counts.select("word", "learnt", "frequent"), "word").mapInPandas(
+    return uses.join(counts.select("word", "learnt", "frequent"), "word").mapInPandas(
         fit, "word binary, learnt long, frequent boolean, vector binary"
     )
 
@@ -391,9 +419,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     under the model).  Null texts are empty.  Repeated rows come out repeated.  Further
     columns are not read.
     """
-    source = docs.select(
-        F.col(doc_id).alias("id"), F.col(text).alias("text"), text_key(F.col(text)).alias("key"), held_out.alias("held_out")
-    )
+    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), held_out.alias("held_out"))
     counts = materialize(word_counts(source))
     totals = counts.agg(F.sum("learnt"), F.count_if(F.col("learnt") > 0), F.sum(F.col("learnt") + F.col("held"))).first()
     total, distinct, everything = (int(v or 0) for v in totals)
@@ -421,7 +447,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     place = {w: i for i, w in enumerate([END, *others])}
     uses_of = np.array([dictionary.get(w, 0) for w in place], float)
     features, often = context_features(network, shares)
-    vectors = materialize(word_vectors(context_sums(source, top, features), counts.withColumn("frequent", frequent), features, often))
+    vectors = materialize(word_vectors(context_uses(source, top, features), counts.withColumn("frequent", frequent), features, often))
     within_class = np.zeros((CLASSES, CLASSES + 1))
     within_class[TOP_WORDS:] = np.log10(class_sums(vectors, features))
     wide = np.column_stack([features, np.ones(len(features), np.float32)])
@@ -435,6 +461,23 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         net, normaliser, place, uses_of, own_class, own_vectors, within_class = shared.value
         first, second = net.vectors @ net.before[0], net.vectors @ net.before[1]
         logs = np.log10(uses_of + 0.5)
+        rare_uses: dict[bytes, int] = {}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        empty = dict.fromkeys(["n", "known", "base", "model"], 0)
+
+        def postings() -> Iterator[pd.DataFrame]:
+            """The uses of each word outside the dictionary, in one row a word."""
+            at, uses = (np.concatenate(column) for column in zip(*held))
+            packed = uses[np.argsort(at, kind="stable")].tobytes()
+            ends = np.cumsum(np.bincount(at, minlength=len(rare_uses))) * _USE.itemsize
+            spans = [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            words = list(rare_uses)
+            for start in range(0, len(words), 50_000):
+                part = slice(start, start + 50_000)
+                yield pd.DataFrame({"row": -1, "id": None, "held_out": None, **empty, "word": words[part], "uses": spans[part]})
+            rare_uses.clear()
+            held.clear()
+
         for batch in batches:
             for start in range(0, len(batch), 256):
                 block = batch.iloc[start : start + 256]
@@ -448,7 +491,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                 doc = np.repeat(np.arange(len(block)), sizes)
                 at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
                 rare = np.flatnonzero(at < 0)
-                rare_words = [words[i] for i in rare]
+                rare_words = [words[i] for i in rare.tolist()]
                 word = own_class[at]
                 word[rare] = classes_of(rare_words, top)
                 sequence = np.full(len(words) + len(block), START)
@@ -460,53 +503,70 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                 fitted = np.flatnonzero((at >= 0) & (word >= TOP_WORDS))
                 inside[fitted] += np.einsum("ij,ij->i", own_vectors[at[fitted]], wide[last1[fitted]]) / np.log(10)
                 model = (logit - normaliser[last2, last1]) / np.log(10) + inside
-                per_doc = {
-                    "before": 0,
-                    "copies": 1,
-                    "n": sizes,
-                    "known": np.add.reduceat((at >= 0) & (uses_of[at] > 0), begin, dtype=np.int64),
-                    "base": np.add.reduceat(base, begin),
-                    "model": np.add.reduceat(model, begin),
-                    # A word cannot hold a space: this one meets no count.
-                    "word": [b" %d" % k for k in block["key"]],
-                }
-                ids = block[["id", "key", "held_out"]].reset_index(drop=True)
-                yield ids.assign(**per_doc)[_PARTIAL]
-                zeros = dict.fromkeys(["copies", "known", "base", "model"], 0)
-                yield ids.take(doc[rare]).assign(**zeros, n=1, word=rare_words, before=last1[rare])[_PARTIAL]
+                rows = block["row"].to_numpy()
+                yield pd.DataFrame(
+                    {
+                        "row": rows,
+                        "id": block["id"].to_numpy(),
+                        "held_out": block["held_out"].to_numpy(),
+                        "n": sizes,
+                        "known": np.add.reduceat((at >= 0) & (uses_of[at] > 0), begin, dtype=np.int64),
+                        "base": np.add.reduceat(base, begin),
+                        "model": np.add.reduceat(model, begin),
+                        "word": None,
+                        "uses": None,
+                    }
+                )
+                if len(rare):
+                    uses = np.empty(len(rare), _USE)
+                    uses["row"], uses["before"] = rows[doc[rare]], last1[rare]
+                    held.append((np.array([rare_uses.setdefault(w, len(rare_uses)) for w in rare_words], np.int32), uses))
+                if len(rare_uses) > 400_000 or len(held) > 400:
+                    yield from postings()
+        if held:
+            yield from postings()
 
     id_type = source.schema["id"].dataType.simpleString()
-    partial = source.mapInPandas(
-        score,
-        f"id {id_type}, key long, held_out boolean, word binary, before int, copies int, n long, known long, base double, model double",
+    # Stored, so that documents and uses have the same row numbers.
+    partial = materialize(
+        source.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+            score,
+            f"row long, id {id_type}, held_out boolean, n long, known long, base double, model double, word binary, uses binary",
+        )
     )
-    seen = vectors.filter("not frequent").select("word", "learnt", "vector")
 
-    @F.pandas_udf("double")
-    def fit_to_context(vector: pd.Series, before: pd.Series) -> pd.Series:
-        """What a word's vector adds to its log10 probability; nothing without a vector."""
-        out, known = np.zeros(len(vector)), vector.notna().to_numpy()
-        if known.any():
-            out[known] = np.einsum("ij,ij->i", unpacked(vector[known]), wide[before[known]]) / np.log(10)
-        return pd.Series(out)
-
-    own = F.col("copies") == 1
-    rare_log = F.when(~own, F.col("n") * F.log10(F.coalesce("learnt", F.lit(0)) + 0.5)).otherwise(0.0)
-    per_doc = partial.join(seen, "word", "left").withColumn("fit", fit_to_context("vector", "before")).groupBy("id", "key", "held_out").agg(
-        F.sum("copies").alias("copies"),
-        F.sum(F.when(own, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(own, F.col("known")).when(F.col("learnt").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + rare_log).alias("base"),
-        F.sum(F.col("model") + rare_log + F.col("fit")).alias("model"),
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """What the words outside the dictionary add to each document."""
+        for batch in batches:
+            for start in range(0, len(batch), 20_000):
+                part = batch.iloc[start : start + 20_000]
+                uses = np.frombuffer(b"".join(part["uses"]), _USE)
+                word = np.repeat(np.arange(len(part)), part["uses"].str.len() // _USE.itemsize)
+                learnt = part["learnt"].notna().to_numpy()
+                base = np.log10(part["learnt"].fillna(0).to_numpy(float) + 0.5)[word]
+                vectors = np.zeros((len(part), DIMENSIONS + 1), np.float32)
+                if learnt.any():
+                    vectors[learnt] = unpacked(part["vector"][learnt])
+                model = base + np.einsum("ij,ij->i", vectors[word], wide[uses["before"]]) / np.log(10)
+                row, at = np.unique(uses["row"], return_inverse=True)
+                sums = {name: np.bincount(at, values, len(row)) for name, values in (("known", learnt[word]), ("base", base), ("model", model))}
+                yield pd.DataFrame({"row": row, "n": 0, **sums}).astype({"known": "int64"})
+
+    seen = vectors.filter("not frequent").select("word", "learnt", "vector")
+    rest = partial.filter("word is not null").select("word", "uses").join(seen, "word", "left").mapInPandas(
+        finish, "row long, n long, known long, base double, model double"
+    )
+    own = partial.filter("word is null").drop("word", "uses")
+    per_doc = own.unionByName(rest, allowMissingColumns=True).groupBy("row").agg(
+        F.max("id").alias("id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n", "known", "base", "model")]
     )
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
-    each = {c: F.col(c) / F.col("copies") for c in ("n_tokens", "n_known", "base", "model")}
-    return per_doc.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+    return per_doc.select(
         F.col("id").alias(doc_id),
         "held_out",
-        each["n_tokens"].cast("long").alias("n_tokens"),
-        each["n_known"].cast("long").alias("n_known"),
+        F.col("n").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (each["base"] - each["n_tokens"] * scale).alias("base_score"),
-        each["model"].alias("score"),
+        (F.col("base") - F.col("n") * scale).alias("base_score"),
+        F.col("model").alias("score"),
     )

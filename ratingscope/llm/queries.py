@@ -17,7 +17,7 @@ from ratingscope.llm import (
     mixing,
     personal_data,
     quality_rules,
-    repeated_lines,
+    repeated_passages,
     simhash,
     token_counts,
     token_files,
@@ -44,7 +44,7 @@ def id_share(doc_id: Column, parts: int) -> Column:
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents freed of passages of 50 words and more that an earlier document has."""
-    return repeated_lines.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

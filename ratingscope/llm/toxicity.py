@@ -29,7 +29,7 @@ LONGEST = 20  # longer words are scored in overlapping pieces
 SLOT_BITS = 20
 
 #: Bounds of what the model is fitted on: labelled documents of each label, and words.
-TRAIN_DOCS = 700
+TRAIN_DOCS = 1500
 LANDMARKS = 200
 CLEAN_WORDS = 12_000
 ROUNDS = 3
@@ -307,10 +307,19 @@ def train(
     )
     split = F.pandas_udf(_token_column, "array<string>")
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text is not null")
-    # The sample has a fixed bound, so it can go to every task.
-    rows = source.join(F.broadcast(drawn), "id").select("id", "toxic", split("text").alias("tokens")).toPandas()
-    rows = rows.sort_values("id", kind="stable")
-    return fit([set(u) for u in rows["tokens"]], rows["toxic"].to_numpy(bool))
+    # The sample has a fixed bound, so it can go to every task, and its words into one.
+    rows = source.join(F.broadcast(drawn), "id").select("id", "toxic", split("text").alias("tokens")).repartition(1)
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [(doc, set(words), marked) for batch in batches for doc, words, marked in zip(batch["id"], batch["tokens"], batch["toxic"])]
+        found.sort(key=lambda row: row[0])
+        model = fit([words for _, words, _ in found], np.array([marked for _, _, marked in found], bool))
+        parts = (model.landmarks, model.weights, model.bias, model.slope, model.shift)
+        yield pd.DataFrame([parts], columns=["landmarks", "weights", "bias", "slope", "shift"])
+
+    # Only the landmarks and their weights come back.
+    model = rows.mapInPandas(fitted, "landmarks array<string>, weights array<double>, bias double, slope double, shift double").first()
+    return ToxicityModel(*model) if model else fit([], np.zeros(0, bool))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

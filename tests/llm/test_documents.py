@@ -19,7 +19,7 @@ from ratingscope.llm import (
     mixing,
     personal_data,
     quality_rules,
-    repeated_lines,
+    repeated_passages,
     simhash,
     token_counts,
     toxicity,
@@ -106,7 +106,7 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 def test_repeated_passages_keep_the_first_and_round_trip(odd):
-    rows = {r["doc_id"]: r for r in repeated_lines.remove_repeated_passages(odd).collect()}
+    rows = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(odd).collect()}
     originals = {r[0]: r[1] for r in ODD}
     assert rows[6]["text"] == originals[6]
     assert rows[7]["text"] == "own words of seven\n"
