@@ -10,7 +10,6 @@ ordinary text and stay.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from itertools import takewhile
@@ -18,15 +17,16 @@ from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from xxhash import xxh64_intdigest
 
 from ratingscope.llm.text import text_key
 from ratingscope.session import materialize
 
 _WORD = re.compile(r"[^\W_]+")
-_MARK = re.compile(r"[.!?\n。！？]")
+_SENTENCE = re.compile(r"[^.!?\n。！？]+")
+CLOSING = ".!?。！？"
 
 #: A sentence with more words is also cut after each word whose checksum is a multiple of 8.
 LONG_SENTENCE = 64
@@ -34,144 +34,157 @@ LONG_SENTENCE = 64
 #: A digest of at least one in so many sentences is joined on its own; there are at most so many.
 COMMON = 1000
 
+#: Documents are told apart by a mark of so many values before their texts are moved.
+MARKS = 1 << 20
 
-def sentences(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and words of each sentence that has a word.
 
-    Case, punctuation and spacing do not count.  Offsets are code points, from the first
-    word to the end of the last one.
-    """
-    start, end, words = 0, 0, []
-    for word in _WORD.finditer(text or ""):
-        if words and (_MARK.search(text, end, word.start()) or len(words) >= LONG_SENTENCE and crc32(words[-1].encode()) % 8 == 0):
-            yield start, end, words
-            words = []
-        if not words:
-            start = word.start()
-        end = word.end()
-        words.append(word[0].lower())
-    if words:
-        yield start, end, words
+def sentences(text: str | None) -> Iterator[list[str]]:
+    """The words of each sentence that has one, as they are written."""
+    for sentence in _SENTENCE.findall(text or ""):
+        words = _WORD.findall(sentence)
+        start = 0
+        for at in range(LONG_SENTENCE, len(words)):
+            if crc32(words[at - 1].lower().encode()) % 8 == 0:
+                yield words[start:at]
+                start = at
+        if words[start:]:
+            yield words[start:]
+
+
+def plain(words: list[str]) -> str:
+    return " ".join(words).lower()
 
 
 def _sentence_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["id", "key", "unit", "start", "end", "words", "words_before", "words_after", "digest", "plain"]
-    kinds = [None, pa.int64(), *[pa.int32()] * 6, pa.binary(), pa.string()]
+    names = ["id", "key", "unit", "first_word", "words", "before", "after", "digest"]
+    kinds = [pa.int64(), *[pa.int32()] * 5, pa.int64()]
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             rows, taken = [], []
             for place, (key, text) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
                 found = list(sentences(text))
-                sizes = [0, *(len(words) for _, _, words in found), 0]
-                for unit, (start, end, words) in enumerate(found):
-                    plain = " ".join(words)
-                    digest = hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                    rows.append((key, unit, start, end, len(words), sizes[unit], sizes[unit + 2], digest, plain))
+                sizes = [0, *map(len, found), 0]
+                first = 0
+                for unit, words in enumerate(found):
+                    digest = xxh64_intdigest(plain(words).encode("utf-8", "surrogatepass")) - (1 << 63)
+                    rows.append((key, unit, first, len(words), sizes[unit], sizes[unit + 2], digest))
+                    first += len(words)
                 taken += [place] * len(found)
             if rows:
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds[1:])]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(taken)), *columns], names)
 
 
-@F.pandas_udf(IntegerType())
-def words_in_common(mine: pd.Series, other: pd.Series, backwards: pd.Series) -> pd.Series:
-    """How many words two sentences share from their start, or from their end."""
+def _mark(key: Column) -> Column:
+    return F.pmod(key, F.lit(MARKS))
 
-    def one(a: str | None, b: str | None, back: bool) -> int:
-        if a is None or b is None:
-            return 0
-        pairs = zip(*((reversed(s.split()) if back else s.split()) for s in (a, b)))
-        return sum(1 for _ in takewhile(lambda p: p[0] == p[1], pairs))
 
-    return pd.Series([one(*row) for row in zip(mine, other, backwards)], dtype="int32")
+def _with_key_in(texts: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` may be among those of ``keys``, so that other texts stay in place.
+
+    At most ``MARKS`` numbers go to every task.
+    """
+    marks = keys.select(_mark(F.col("key")).alias("mark")).distinct()
+    return texts.join(F.broadcast(marks), _mark(texts["key"]) == marks["mark"], how)
 
 
-def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int = 50) -> DataFrame:
-    """``id, key, passages``: for each document that repeats others, what to remove.
+def repeated_runs(source: DataFrame, min_words: int) -> DataFrame:
+    """Runs of sentences that an earlier document has, with the sentences beside it there.
 
-    A passage goes from ``start`` to ``end`` (code points of the text), and ``before`` and
-    ``after`` words further.  ``first`` is the id of the earliest document with its first
-    sentence.  Documents rank by id, then by a hash of their text.
+    ``source`` has ``id``, ``key`` and ``text``.  A row has a document's ``id`` and ``key``,
+    its ``first_unit`` and ``last_unit``, the id ``first`` of the earliest document with the
+    run's first sentence, and ``before`` and ``after``: what stands there before and after
+    the run.  Runs that cannot reach ``min_words`` with the sentences beside them are left
+    out.  A digest has 64 bits: sentences that share one by chance are too short to matter.
     """
-    # Rows that are alike are one document.
-    source = docs.select(F.col(doc_id).alias("id"), text_key(F.col(text)).alias("key"), F.col(text).alias("text")).filter("text is not null")
     id_type = source.schema["id"].dataType.simpleString()
     units = materialize(
         source.mapInArrow(
-            _sentence_rows,
-            f"id {id_type}, key long, unit int, start int, end int, words int, words_before int, words_after int, digest binary, plain string",
+            _sentence_rows, f"id {id_type}, key long, unit int, first_word int, words int, before int, after int, digest long"
         )
     )
     place = F.struct("id", "key", "unit")
-    firsts = materialize(
-        units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("uses"))
-        .filter("first != last").drop("last")
-    )
+    firsts = materialize(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("uses")).filter("uses > 1"))
     many = units.count() / COMMON
-    short = units.drop("plain")
     common = F.broadcast(firsts.filter(F.col("uses") >= many).select("digest", "first"))
     rare = firsts.filter(F.col("uses") < many).select("digest", "first")
-    repeats = short.join(common, "digest").unionByName(short.join(common, "digest", "left_anti").join(rare, "digest"))
+    repeats = units.join(common, "digest").unionByName(units.join(common, "digest", "left_anti").join(rare, "digest"))
+    # Rows that are alike are one document, so their sentences share a rank.
     by_unit = Window.partitionBy("id", "key").orderBy("unit")
-    runs = (
-        repeats.filter(place != F.col("first"))
-        .dropDuplicates(["id", "key", "unit"])
-        .withColumn("run", F.col("unit") - F.row_number().over(by_unit))
+    head, tail = F.col("head"), F.col("tail")
+    runs = materialize(
+        repeats.drop("digest").filter(place != F.col("first"))
+        .withColumn("run", F.col("unit") - F.dense_rank().over(by_unit))
         .groupBy("id", "key", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("words").alias("words"),
-            F.min(F.struct("unit", "first", "words_before")).alias("head"),
-            F.max(F.struct("unit", "first", "words_after")).alias("tail"),
-        )
-        .filter(F.col("words") + F.col("head.words_before") + F.col("tail.words_after") >= min_words)
+        .agg(F.min(F.struct("unit", "first", "first_word", "before")).alias("head"), F.max(F.struct("unit", "first", "first_word", "words", "after")).alias("tail"))
+        .filter(tail["first_word"] + tail["words"] + tail["after"] - head["first_word"] + head["before"] >= min_words)
     )
-    runs = materialize(runs)
-
-    def beside(end: str, step: int, back: bool) -> list:
-        """The sentences beside an end of a run, there and at the earliest occurrence."""
-        first = F.col(f"{end}.first")
-        return [
-            F.struct(F.lit(back).alias("back"), F.lit(True).alias("mine"), F.col("id").alias("of"), F.col("key").alias("of_key"), (F.col(f"{end}.unit") + step).alias("of_unit")),
-            F.struct(F.lit(back).alias("back"), F.lit(False).alias("mine"), first["id"].alias("of"), first["key"].alias("of_key"), (first["unit"] + step).alias("of_unit")),
-        ]
-
-    wanted = runs.select("id", "key", "run", F.inline(F.array(*beside("head", -1, True), *beside("tail", 1, False))))
-    plain = units.select(F.col("id").alias("of"), F.col("key").alias("of_key"), F.col("unit").alias("of_unit"), "plain").dropDuplicates(["of", "of_key", "of_unit"])
-    same = wanted["of"].eqNullSafe(plain["of"]) & (wanted["of_key"] == plain["of_key"]) & (wanted["of_unit"] == plain["of_unit"])
-    shared = (
-        wanted.join(plain, same).groupBy("id", "key", "run", "back")
-        .agg(F.max(F.when(F.col("mine"), F.col("plain"))).alias("own"), F.max(F.when(~F.col("mine"), F.col("plain"))).alias("other"))
-        .withColumn("shared", words_in_common("own", "other", "back"))
-        .groupBy(F.col("id").alias("in"), F.col("key").alias("in_key"), F.col("run").alias("in_run"))
-        .agg(F.sum(F.when(F.col("back"), F.col("shared"))).alias("before"), F.sum(F.when(~F.col("back"), F.col("shared"))).alias("after"))
+
+    def beside(first: Column, step: int) -> Column:
+        return F.struct(F.lit(step).alias("step"), first["id"].alias("of"), first["key"].alias("of_key"), (first["unit"] + step).alias("of_unit"))
+
+    ends = F.array(F.when(head["before"] > 0, beside(head["first"], -1)), F.when(tail["after"] > 0, beside(tail["first"], 1)))
+    wanted = runs.select("id", "key", "run", F.inline(F.array_compact(ends)))
+    by_text = wanted.groupBy("of", F.col("of_key").alias("key")).agg(F.collect_set("of_unit").alias("units")).withColumnRenamed("key", "in_key")
+
+    def said(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, taken = [], []
+            for place, (key, text, units) in enumerate(zip(*(column.to_pylist() for column in batch.columns[1:]))):
+                found = list(sentences(text))
+                rows += [(key, unit, plain(found[unit])) for unit in units if 0 <= unit < len(found)]
+                taken += [place] * (len(rows) - len(taken))
+            if rows:
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(taken)), *columns], ["at", "at_key", "at_unit", "said"])
+
+    near = _with_key_in(source, by_text.select(F.col("in_key").alias("key"))).dropDuplicates(["id", "key"])
+    spoken = near.join(by_text, near["id"].eqNullSafe(by_text["of"]) & (near["key"] == by_text["in_key"])).select("id", "key", "text", "units").mapInArrow(
+        said, f"at {id_type}, at_key long, at_unit int, said string"
     )
-    extended = runs.join(shared, runs["id"].eqNullSafe(shared["in"]) & (runs["key"] == shared["in_key"]) & (runs["run"] == shared["in_run"]), "left")
-    before, after = (F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("before", "after"))
-    passage = F.struct("start", "end", before.alias("before"), after.alias("after"), F.col("head.first.id").alias("first"))
+    same = F.col("of").eqNullSafe(F.col("at")) & (F.col("of_key") == F.col("at_key")) & (F.col("of_unit") == F.col("at_unit"))
+    whole = wanted.join(spoken, same).select("id", "key", "run", "step", "said")
+    runs = runs.select("id", "key", "run", head["unit"].alias("first_unit"), tail["unit"].alias("last_unit"), head["first"]["id"].alias("first"))
     return (
-        extended.filter(F.col("words") + before + after >= min_words)
-        .groupBy("id", "key")
-        .agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+        runs.unionByName(whole, allowMissingColumns=True).groupBy("id", "key", "run")
+        .agg(
+            *[F.max(c).alias(c) for c in ("first_unit", "last_unit", "first")],
+            F.max(F.when(F.col("step") < 0, F.col("said"))).alias("before"),
+            F.max(F.when(F.col("step") > 0, F.col("said"))).alias("after"),
+        )
     )
 
 
-def whole_spans(text: str, passages: list[dict]) -> list[dict]:
-    """The spans of passages with the words before and after them; they never overlap."""
-    starts, ends = zip(*(word.span() for word in _WORD.finditer(text)))
-    first = {start: n for n, start in enumerate(starts)}
-    last = {end: n for n, end in enumerate(ends)}
+def _shared(a: list[str], b: list[str]) -> int:
+    """How many words two lists have in common from their start."""
+    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(a, b)))
+
+
+def spans_of(text: str, runs: list[dict], min_words: int) -> list[dict]:
+    """The spans of the text that its runs cover with the words they share beside them."""
+    units = list(sentences(text))
+    begin = [0]
+    for words in units:
+        begin.append(begin[-1] + len(words))
+    places = [word.span() for word in _WORD.finditer(text)]
     spans: list[dict] = []
-    for passage in passages:
-        start, end = starts[first[passage["start"]] - passage["before"]], ends[last[passage["end"]] + passage["after"]]
-        while end < len(text) and text[end] in ".!?。！？":  # what closes the last sentence
+    for run in runs:
+        first, last = run["first_unit"], run["last_unit"]
+        start, end = begin[first], begin[last + 1]
+        if run["before"] and first:
+            start -= _shared(plain(units[first - 1]).split()[::-1], run["before"].split()[::-1])
+        if run["after"] and last + 1 < len(units):
+            end += _shared(plain(units[last + 1]).split(), run["after"].split())
+        if end - start < min_words:
+            continue
+        start, end = places[start][0], places[end - 1][1]
+        while end < len(text) and text[end] in CLOSING:  # what closes the last sentence
             end += 1
         if spans and start < spans[-1]["end"]:
             spans[-1]["end"] = max(end, spans[-1]["end"])
         else:
-            spans.append({"start": start, "end": end, "first": passage["first"]})
+            spans.append({"start": start, "end": end, "first": run["first"]})
     return spans
 
 
@@ -189,33 +202,36 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every document with its text freed of repeated passages, and ``removed``.
 
-    ``removed`` lists the spans taken out, by their offsets in the original text and with
-    the id of the earliest document that has the passage; it is empty for documents that
-    keep their whole text.  Null texts stay null.  Rows equal in id and text are one
-    document and all keep its passages; rows without an id rank first.  Ids may have any
-    type that can be sorted.  Further columns stay, save one named ``removed``, which is
-    replaced.
+    ``removed`` lists the spans taken out, by their offsets (code points) in the original
+    text and with the id of the earliest document that has the passage's first sentence; it
+    is empty for documents that keep their whole text.  Documents rank by id, then by a hash
+    of their text.  Null texts stay null.  Rows equal in id and text are one document and
+    all keep its passages; rows without an id rank first.  Ids may have any type that can be
+    sorted.  Further columns stay, save one named ``removed``, which is replaced.
     """
-    passages = repeated_passages(docs, doc_id, text, min_words)
     kept = docs.drop("removed")
     # All columns travel inside one, so none can clash with those added here.
-    rows = kept.select(F.struct(*[kept[c] for c in kept.columns]).alias("doc"), kept[doc_id].alias("doc_of"), text_key(kept[text]).alias("doc_key"))
-    id_type = kept.schema[doc_id].dataType.simpleString()
-    spans_type = f"array<struct<start:int,end:int,first:{id_type}>>"
+    rows = kept.select(F.struct(*[kept[c] for c in kept.columns]).alias("doc"), kept[doc_id].alias("id"), F.coalesce(text_key(kept[text]), F.lit(0)).alias("key"))
+    source = rows.select("id", "key", F.col("doc")[text].alias("text")).filter("text is not null")
+    run = F.struct("first_unit", "last_unit", "first", "before", "after")
+    found = materialize(
+        repeated_runs(source, min_words).groupBy(F.col("id").alias("in"), F.col("key").alias("in_key")).agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    )
+    spans_type = f"array<struct<start:int,end:int,first:{kept.schema[doc_id].dataType.simpleString()}>>"
 
     @F.pandas_udf(f"text string, removed {spans_type}")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
-        for content, passage in zip(texts, found):
-            spans = whole_spans(content, list(passage)) if passage is not None else []
+        for content, runs in zip(texts, found):
+            spans = spans_of(content, list(runs), min_words) if runs is not None and content is not None else []
             out.append((without_spans(content, spans) if spans else content, spans))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    joined = rows.join(passages, F.col("doc_of").eqNullSafe(F.col("id")) & (F.col("doc_key") == F.col("key")), "left")
-    # Only documents with passages pass through Python.
-    changed = F.col("passages").isNotNull()
-    done = joined.withColumn("cut", cut(F.when(changed, F.col("doc")[text]), F.col("passages")))
-    return done.select(
-        *[(F.when(changed, F.col("cut.text")).otherwise(F.col("doc")[c]) if c == text else F.col("doc")[c]).alias(c) for c in kept.columns],
-        F.coalesce("cut.removed", F.array().cast(spans_type)).alias("removed"),
+    keys = found.select(F.col("in_key").alias("key"))
+    moved = _with_key_in(rows, keys)
+    joined = moved.join(found, moved["id"].eqNullSafe(found["in"]) & (moved["key"] == found["in_key"]), "left")
+    changed = joined.select("doc", cut(F.col("doc")[text], F.col("runs")).alias("cut")).select(
+        *[(F.col("cut.text") if c == text else F.col("doc")[c]).alias(c) for c in kept.columns], F.col("cut.removed").alias("removed")
     )
+    whole = _with_key_in(rows, keys, "left_anti").select(*[F.col("doc")[c].alias(c) for c in kept.columns], F.array().cast(spans_type).alias("removed"))
+    return whole.union(changed)
