@@ -30,7 +30,7 @@ from ratingscope.operators.quality import quality_report
 from ratingscope.operators.summary import summary_parts
 from ratingscope.session import materialize
 from ratingscope.sources.delimited import csv_scan, write_delimited
-from ratingscope.sources.report_statements import results_as_rows, run_statements
+from ratingscope.sources.report_statements import run_statements, write_results
 from ratingscope.sources.summary_document import read_summary_document, write_summary_document
 from ratingscope.sources.vehicles_table import read_vehicles, write_vehicles
 
@@ -76,8 +76,7 @@ def full_run(
     write_vehicles(clean, paths["vehicles"])
     vehicles = read_vehicles(spark, paths["vehicles"])
 
-    results = run_statements(spark, vehicles, statements)
-    results_as_rows(spark, results).write.mode("overwrite").partitionBy("position").parquet(paths["report"])
+    write_results(spark, run_statements(spark, vehicles, statements), paths["report"])
 
     charts.chart_year_series(parts["year_medians"]).write.mode("overwrite").parquet(paths["chart_year_series"])
     charts.chart_displacement_points(clean).write.mode("overwrite").parquet(paths["chart_displacement_points"])

@@ -45,9 +45,15 @@ def table_sink(clean: DataFrame, path: str, view: str = VEHICLES) -> DataFrame:
 def replace_model_year(delivery: DataFrame, path: str, year: int, view: str = VEHICLES) -> DataFrame:
     """Put the delivery's rows of one model year in the place of those stored under ``path``.
 
-    Only that year's folder is written, so the other years' files stay as they are.  An
-    empty delivery empties the year.  A stopped run is mended by running it again.
+    Only that year is written, so the other years' files stay as they are.  The new files
+    are staged first and take the place of the old ones when all are written: a run stopped
+    while writing leaves the old year readable.  An empty delivery empties the year.
     """
-    rows = delivery.select(*CLEAN_SCHEMA.fieldNames()).filter(F.col("year") == year).drop("year")
-    rows.sortWithinPartitions("class", "manufacturer").write.mode("overwrite").parquet(os.path.join(path, f"year={year}"))
+    rows = delivery.select(*CLEAN_SCHEMA.fieldNames()).filter(F.col("year") == year)
+    if rows.isEmpty():
+        # Without rows there is no partition to replace, and nothing that could stop half-way.
+        rows.drop("year").write.mode("overwrite").parquet(os.path.join(path, f"year={year}"))
+    else:
+        ordered = rows.sortWithinPartitions("class", "manufacturer")
+        ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
     return read_vehicles(delivery.sparkSession, path, view)

@@ -11,7 +11,7 @@ from ratingscope.operators import cleaning, inference
 from ratingscope.operators.comparison import class_signed_rank, paired_changes, paired_comparison
 from ratingscope.plans.full_run import full_run, full_run_from_files, output_paths
 from ratingscope.sources import delimited, vehicles_table
-from ratingscope.sources.report_statements import results_as_rows, run_statements
+from ratingscope.sources.report_statements import read_results, results_as_rows, run_statements, write_results
 
 STATEMENTS = "query_id long, position int, title string, statement string"
 
@@ -88,3 +88,34 @@ def test_whole_job_from_delimited_files(spark, scratch):
         with pytest.raises(Exception, match=problem):
             full_run_from_files(spark, path, statements, os.path.join(scratch, "c"), resamples=200)
     assert not os.path.exists(output_paths(os.path.join(scratch, "c"))["summary"])
+
+
+def test_stored_results_keep_types_order_and_empty_schemas(spark, scratch):
+    clean = cleaning.clean_table(panel(spark), tokens=False)
+    statements = spark.createDataFrame(
+        [
+            (1, 1, "typed", "SELECT model, DATE'2024-05-01' AS day, CAST(cty AS DECIMAL(6,2)) AS city, NULL AS none, 1 AS n, 2 AS n FROM vehicles ORDER BY cty DESC, model, year"),
+            (2, 2, None, "SELECT year, manufacturer FROM vehicles WHERE year < 0"),
+        ],
+        STATEMENTS,
+    )
+    path = os.path.join(scratch, "report")
+    results = run_statements(spark, clean.repartition(4), statements)
+    for _ in range(2):
+        write_results(spark, results, path)
+    typed, empty = read_results(spark, path)
+    assert typed.rows.dtypes == [("model", "string"), ("day", "date"), ("city", "decimal(6,2)"), ("none", "string"), ("n", "int"), ("n_2", "int")]
+    assert [tuple(r) for r in typed.rows.collect()] == [tuple(r) for r in results[0].rows.collect()]
+    assert (empty.title, empty.rows.dtypes, empty.rows.count()) == ("Query 2", [("year", "int"), ("manufacturer", "string")], 0)
+
+
+def test_a_stopped_replacement_leaves_the_old_year(spark, scratch):
+    clean = cleaning.clean_table(panel(spark), tokens=False)
+    path = os.path.join(scratch, "vehicles")
+    vehicles_table.write_vehicles(clean, path)
+    before = sorted(map(repr, spark.read.parquet(path).collect()))
+    # A delivery that breaks off at its last row.
+    broken = clean.withColumn("model", F.when(F.col("model") == "gamma", F.raise_error(F.lit("cut off"))).otherwise(F.col("model")))
+    with pytest.raises(Exception, match="cut off"):
+        vehicles_table.replace_model_year(broken, path, 2011)
+    assert sorted(map(repr, spark.read.parquet(path).collect())) == before
