@@ -207,6 +207,13 @@ def lab_drift(feed_clean: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two hashes that together stand for a row: alike if all values and all nulls are."""
+    # The hash skips nulls.
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    return [F.xxhash64(F.lit(seed), *columns, nulls).alias(f"d{seed}") for seed in (1, 2)]
+
+
 def clean_with_quality(raw: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, dict[str, int]]:
     """The clean rows and the five counters of ``quality_report``, from one pass over ``raw``.
 
@@ -218,12 +225,9 @@ def clean_with_quality(raw: DataFrame, tokens: bool | None = None) -> tuple[Data
     require_columns(raw)
     counted = raw.withColumn("_missing_cells", _row_missing_cells(raw, tokens))
     rows = _parsed_once(counted, tokens).withColumn("_valid", valid_row())
-    # Rows are alike if all values and all nulls are; the hash skips nulls.
-    nulls = F.array(*[F.col(c).isNull() for c in raw.columns])
-    digest = F.struct(*[F.xxhash64(F.lit(seed), *raw.columns, nulls).alias(f"d{seed}") for seed in (1, 2)])
     seen = Observation("ratings")
     stored = materialize(
-        rows.withColumn("_digest", digest).observe(
+        rows.withColumn("_digest", F.struct(*row_digest(raw.columns))).observe(
             seen,
             F.count(F.lit(1)).alias("rows"),
             F.count_if("_valid").alias("clean"),

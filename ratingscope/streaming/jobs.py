@@ -3,12 +3,13 @@
 * ``start_clean_ingest``: clean each micro-batch and append it to a Parquet table
   through the exactly-once file sink.
 * ``start_quality_counters``: running quality counters; duplicates are found across
-  batches with a stateful ``dropDuplicates`` whose first occurrences are unioned with
-  the raw rows, so each micro-batch carries both.
+  batches by a digest a distinct row in Spark's state store, whose first occurrences are
+  unioned with the raw rows, so each micro-batch carries both.
 * ``start_year_balance``: running per-year counts, distinct maker:model pairs and means.
 * ``start_model_year_upsert``: a stored model-year median table, where every key a
   batch touches is replaced by its figures over all rows so far.  The exact median
-  buffers live in Spark's state store, so a batch never re-reads earlier rows.
+  buffers live in Spark's state store, so a batch never re-reads earlier rows, and only
+  the table's buckets with such keys are written again.
 
 Every job checkpoints to a caller-given folder and resumes from it after a stop.
 """
@@ -28,8 +29,9 @@ from ratingscope.operators.cleaning import (
     normalized_columns,
     valid_row,
 )
-from ratingscope.operators.quality import QUALITY_COLUMNS
+from ratingscope.operators.quality import QUALITY_COLUMNS, row_digest
 from ratingscope.schema import MODEL_YEAR_KEYS
+from ratingscope.streaming.buckets import BucketedTable
 from ratingscope.streaming.versions import BatchVersions
 
 COUNTERS = "counters"
@@ -59,39 +61,44 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
+def first_seen(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each distinct combination of ``keys``, in the micro-batch in which it first occurs.
+
+    An aggregation merges equal rows within each task before they are shuffled, which
+    ``dropDuplicates`` does not: a row repeated by a third of a batch reaches the task that
+    holds its state as one row from each task.  The query needs the update output mode.
+    """
+    # All rows of a micro-batch share its time, also when it is replayed.
+    timed = rows.select(*keys, F.current_timestamp().alias("_batch"))
+    seen = timed.groupBy(*keys).agg(F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch"))
+    return seen.filter("_first_batch = _last_batch").select(*keys)
+
+
 # --- Quality counters --------------------------------------------------------------------
 
 
 def _tagged_rows(feed: DataFrame) -> DataFrame:
-    """Raw rows with their validity and missing raw cells, plus first occurrences.
-
-    ``_first`` marks rows produced by the stateful de-duplication: one per distinct
-    normalised row over the whole stream, emitted in the batch where it first appears.
-    """
+    """One row for each raw row and one for each distinct normalised row when it first occurs."""
     missing = reduce(
         lambda a, b: a + b, [F.when(missing_cell(feed, c, False), 1).otherwise(0) for c in feed.columns]
     )
     normalized = feed.select(*normalized_columns(feed, False), missing.alias("_missing"))
-    names = feed.columns
     rows = normalized.select(
-        *names,
-        F.lit(1).alias("_row"),
-        F.lit(0).alias("_first"),
-        "_missing",
+        F.lit(1).alias("_row"), valid_row().cast("int").alias("_valid"), "_missing", F.lit(0).alias("_first")
     )
-    firsts = normalized.dropDuplicates(names).select(
-        *names, F.lit(0).alias("_row"), F.lit(1).alias("_first"), F.lit(0).alias("_missing")
+    digests = normalized.select(*[d.alias(f"_digest{i}") for i, d in enumerate(row_digest(feed.columns))])
+    firsts = first_seen(digests, digests.columns).select(
+        F.lit(0).alias("_row"), F.lit(0).alias("_valid"), F.lit(0).alias("_missing"), F.lit(1).alias("_first")
     )
     return rows.unionByName(firsts)
 
 
 def _counter_delta(batch: DataFrame) -> DataFrame:
-    row = F.col("_row") == 1
     return batch.agg(
-        F.count_if(row).alias("rows"),
-        F.count_if(row & valid_row()).alias("clean"),
-        F.coalesce(F.sum("_first"), F.lit(0)).alias("distinct"),
-        F.coalesce(F.sum("_missing"), F.lit(0)).alias("missing"),
+        *[
+            F.coalesce(F.sum(flag), F.lit(0)).alias(name)
+            for flag, name in (("_row", "rows"), ("_valid", "clean"), ("_first", "distinct"), ("_missing", "missing"))
+        ]
     )
 
 
@@ -128,7 +135,9 @@ def start_quality_counters(
         versions.commit(batch_id)
 
     tagged = _tagged_rows(feed)
-    return _start(tagged, checkpoint, available_now, "quality_counters").foreachBatch(fold).start()
+    return (
+        _start(tagged, checkpoint, available_now, "quality_counters").outputMode("update").foreachBatch(fold).start()
+    )
 
 
 def published_counters(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> DataFrame:
@@ -162,8 +171,7 @@ def start_year_balance(
         "year", "_pair", "cty", "hwy", "combined_mpg", F.lit(1).alias("_row"), F.lit(0).alias("_first")
     )
     firsts = (
-        clean.filter(F.col("_pair").isNotNull())
-        .dropDuplicates(["year", "_pair"])
+        first_seen(clean.filter(F.col("_pair").isNotNull()), ["year", "_pair"])
         .select(
             "year", "_pair",
             F.lit(0.0).alias("cty"), F.lit(0.0).alias("hwy"), F.lit(0.0).alias("combined_mpg"),
@@ -187,7 +195,7 @@ def start_year_balance(
         versions.commit(batch_id)
 
     tagged = rows.unionByName(firsts)
-    return _start(tagged, checkpoint, available_now, "year_balance").foreachBatch(fold).start()
+    return _start(tagged, checkpoint, available_now, "year_balance").outputMode("update").foreachBatch(fold).start()
 
 
 def published_year_balance(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> DataFrame:
@@ -209,6 +217,10 @@ def published_year_balance(spark: SparkSession, state_dir: str, batch_id: int |
 # --- Model-year upsert ----------------------------------------------------------------------
 
 
+def _model_years(spark: SparkSession, state_dir: str) -> BucketedTable:
+    return BucketedTable(spark, state_dir, MODEL_YEARS, list(MODEL_YEAR_KEYS))
+
+
 def start_model_year_upsert(
     feed: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -219,8 +231,7 @@ def start_model_year_upsert(
     each key a batch touched with its figures over all rows so far; the sink replaces
     those keys in the stored table.
     """
-    spark = feed.sparkSession
-    versions = BatchVersions(spark, state_dir)
+    table = _model_years(feed.sparkSession, state_dir)
     clean = clean_table(feed, tokens=False).filter(
         F.col("manufacturer").isNotNull() & F.col("model").isNotNull()
     )
@@ -231,25 +242,17 @@ def start_model_year_upsert(
         F.median("combined_mpg").alias("median_combined_mpg"),
         F.median("fuel_intensity_gal_per_100mi").alias("median_fuel_intensity"),
     )
-    keys = list(MODEL_YEAR_KEYS)
-
-    def fold(updated: DataFrame, batch_id: int) -> None:
-        prev = versions.previous(MODEL_YEARS, batch_id)
-        table = updated if prev is None else prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        versions.write(MODEL_YEARS, batch_id, table)
-        versions.commit(batch_id)
-
     return (
         _start(figures, checkpoint, available_now, "model_year_upsert")
         .outputMode("update")
-        .foreachBatch(fold)
+        .foreachBatch(table.upsert)
         .start()
     )
 
 
-def stored_model_years(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> DataFrame:
-    versions = BatchVersions(spark, state_dir)
-    df = versions.latest(MODEL_YEARS) if batch_id is None else versions.read(MODEL_YEARS, batch_id)
+def stored_model_years(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The table after the last committed batch."""
+    df = _model_years(spark, state_dir).read()
     if df is None:
         df = spark.createDataFrame(
             [],

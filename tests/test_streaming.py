@@ -107,3 +107,48 @@ def test_year_balance_after_restart(spark, feed_parts, scratch):
     got = sjobs.published_year_balance(spark, state).collect()
     expected = bm.year_balance(cleaning.clean_table(src, tokens=False)).collect()
     assert normalized_rows(got) == normalized_rows(expected)
+
+
+def test_a_row_repeated_within_a_batch_is_merged_before_the_shuffle(spark, feed_parts, scratch):
+    src, files = feed_parts
+    source, ck = (os.path.join(scratch, x) for x in ("source", "ck"))
+    deliver(files, source, PARTS)
+    firsts = sjobs.first_seen(sfeed.read_feed_stream(spark, source, max_files_per_trigger=1), ["lab", "year"])
+    seen = []
+
+    def keep(batch, batch_id):
+        seen.extend(tuple(row) for row in batch.collect())
+
+    query = firsts.writeStream.option("checkpointLocation", ck).outputMode("update").trigger(availableNow=True).foreachBatch(keep).start()
+    sfeed.run_available(query)
+    plan = query._jsq.explainInternal(False)
+    expected = {tuple(row) for row in src.select("lab", "year").distinct().collect()}
+    assert len(seen) == len(expected) and set(seen) == expected
+    # Read from the top: state, then the shuffle, then a partial aggregation below it.
+    assert "HashAggregate" in plan[plan.index("Exchange") :]
+
+
+def test_bucketed_table_rewrites_and_keeps_only_touched_buckets(spark, scratch):
+    from ratingscope.streaming.buckets import BucketedTable
+
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "name string, value int")
+
+    def folders():
+        return {(b, k) for b in os.listdir(os.path.join(scratch, "t")) for k in os.listdir(os.path.join(scratch, "t", b)) if "=" in k}
+
+    table = BucketedTable(spark, scratch, "t", ["name"], buckets=8)
+    assert table.read() is None
+    table.upsert(rows([(f"n{i}", 0) for i in range(40)] + [(None, 0)]), 0)
+    first = folders()
+    table.upsert(rows([("n1", 1), (None, 1)]), 1)
+    assert 1 <= len(folders() - first) <= 2
+    # A replay of the same batch gives the same table.
+    BucketedTable(spark, scratch, "t", ["name"], buckets=8).upsert(rows([("n1", 1), (None, 1)]), 1)
+    table.upsert(rows([("n1", 2), ("new", 2)]), 2)
+    table.upsert(rows([]), 3)
+    expected = {f"n{i}": 0 for i in range(40)} | {"n1": 2, None: 1, "new": 2}
+    got = table.read().collect()
+    assert len(got) == len(expected) and {r.name: r.value for r in got} == expected
+    # Each bucket has its current files; what a batch replaced is gone one batch later.
+    assert len(folders()) == len({bucket for _, bucket in folders()})
