@@ -113,14 +113,16 @@ class Encoder:
     """Encodes texts with a tokenizer file of the tokenizers library.
 
     A byte-level tokenizer with the usual pattern never merges across the space before a
-    word, nor from a letter to what is no letter.  Its texts are cut there, and each
-    distinct piece is encoded once while it is remembered.  Words of Latin letters go
-    straight to the tokenizer's merges.  Other tokenizers encode whole texts.
+    word, across a single line break, nor from a letter to what is no letter.  Its texts are
+    cut there, and each distinct piece is encoded once while it is remembered.  Words of
+    Latin letters go straight to the tokenizer's merges.  Other tokenizers encode whole texts.
     """
 
     #: A Latin word up to its end or to an ASCII character that is no letter.
-    _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-@\[-`{-\x7F]|\Z)")
-    _WORD_AHEAD = re.compile(r"(?= \w)")
+    _WORD = r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-@\[-`{-\x7F]|\Z)"
+    #: Such a word, or anything else up to the next word or line.
+    _PIECE = re.compile(_WORD + r"|.+?(?= \w|(?<=\S\n)\w|\Z)", re.DOTALL)
+    _WORD = re.compile(_WORD)
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -130,6 +132,7 @@ class Encoder:
         usual = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.cuts = usual and not whole and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.merges = self.tokenizer.model
         # Byte-level tokenizers write each byte as a character: itself if it can be seen,
         # else one from 256 on.
@@ -137,23 +140,18 @@ class Encoder:
         hidden = [b for b in range(256) if b not in seen]
         self.as_character = {b: 256 + place for place, b in enumerate(hidden)}
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Adds the ids of pieces that are not known."""
-        words, hard = [], set()
-        for piece in pieces:
-            word = self._WORD.match(piece)
-            words.append(word[0] if word else "")
-            hard.add(piece[len(words[-1]) :])
-        hard.discard("")
-        other = dict(zip(hard, self._ids(list(hard))))
-        other[""] = b""
+        words = [p for p in pieces if self._WORD.fullmatch(p)]
+        others = list(pieces.difference(words))
+        self.known.update(zip(others, self._ids(others)))
         letters = "\n".join(words).encode().decode("latin-1").translate(self.as_character).split(chr(self.as_character[10]))
-        merged = [[t.id for t in self.merges.tokenize(w)] if w else [] for w in letters]
+        merged = [[t.id for t in self.merges.tokenize(w)] for w in letters] if words else []
         ids = np.fromiter(chain.from_iterable(merged), "<u4").tobytes()
         at = 0
-        for piece, word, found in zip(pieces, words, merged):
+        for word, found in zip(words, merged):
             end = at + 4 * len(found)
-            self.known[piece] = ids[at:end] + other[piece[len(word) :]]
+            self.known[word] = ids[at:end]
             at = end
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -163,12 +161,15 @@ class Encoder:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.cuts:
             return self._ids(texts)
-        pieces = [self._WORD_AHEAD.split(text) for text in texts]
-        needed = set().union(*pieces)
-        new = list(needed - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {p: self.known[p] for p in needed & self.known.keys()}
-        self._learn(new)
+        pieces = [self._PIECE.findall(text) for text in texts]
+        new = set().union(*pieces).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED // 2:
+            # Pieces not used since the last time are forgotten.
+            self.known, self.older = {}, self.known
+            new = set().union(*pieces)
+        again = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        self._learn(new - again)
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 

@@ -48,6 +48,27 @@ def test_pieces_have_the_ids_of_the_whole_text():
         ]
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    return tf.Encoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text("ab Té中\n\n\t .,'’s1_-\u0301\u00a0", max_size=40), max_size=4))
+def test_no_cut_changes_an_id(encoders, texts):
+    cut, whole = encoders
+    assert [np.frombuffer(i, "<u4").tolist() for i in cut.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_forgotten_pieces_are_learnt_again(encoders, monkeypatch):
+    monkeypatch.setattr(tf, "REMEMBERED", 4)
+    cut, whole = encoders
+    for text in ("one two three", "two four", "one five six seven", "two one"):
+        assert np.frombuffer(cut.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("block", [tf.BLOCK_IDS, 10])
 def test_documents_come_back_in_order_of_their_ids(spark, scratch, monkeypatch, block):
     monkeypatch.setattr(tf, "BLOCK_IDS", block)
