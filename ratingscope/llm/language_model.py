@@ -20,7 +20,7 @@ grow with the corpus.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from zlib import crc32
@@ -50,8 +50,11 @@ NOISE = 64
 FIT_STEPS = 8
 PRIOR_USES = 1.0
 
-#: Bytes of a sum of features; so many classes, of two bytes each, take no less.
-SUM_BYTES = 4 * DIMENSIONS
+#: Bytes of the counts of all classes; a list of classes, of two bytes each, is shorter.
+COUNTS_BYTES = 4 * (CLASSES + 1)
+
+#: Words with no more uses are stored with the classes before them instead of a vector.
+FEW_USES = 2
 
 #: A use of a word outside the dictionary: the row of its document and the class before it.
 _USE = np.dtype([("row", "<i8"), ("before", "<u2")])
@@ -138,13 +141,9 @@ class Network:
 
 def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Rows added up by index."""
-    counts = np.bincount(at, minlength=size)
-    found = np.flatnonzero(counts)
-    starts = (np.cumsum(counts) - counts)[found]
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    # Short integers are sorted by radix.
-    out[found] = np.add.reduceat(rows[np.argsort(at.astype(np.int16), kind="stable")], starts, axis=0)
-    return out
+    width = rows.shape[1]
+    cells = (at[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), size * width).reshape(size, width).astype(np.float32)
 
 
 def _blocks(n: int) -> list[slice]:
@@ -155,6 +154,11 @@ def _blocks(n: int) -> list[slice]:
     return [slice(i, i + 128) for i in range(0, n, 128)]
 
 
+def _probability(logit: np.ndarray) -> np.ndarray:
+    """The logistic function, from the hyperbolic tangent, which numpy works out fastest."""
+    return np.tanh(logit / 2) / 2 + np.float32(0.5)
+
+
 class Trainer:
     """Noise-contrastive estimation with adaptive steps.
 
@@ -173,19 +177,19 @@ class Trainer:
         noise = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE)), CLASSES - 1)
         # What a class before the word adds to the context is the same wherever it stands.
         first, second = (np.concatenate([net.vectors[rows] @ m for rows in _blocks(CLASSES + 1)]) for m in net.before)
-        context = first[last2] + second[last1]
-        true = (context * net.outputs[word]).sum(axis=1) + net.bias[word] - np.log(NOISE * self.shares[word])
-        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))  # 1 - probability of being real
-        to_context = up[:, None] * net.outputs[word]
+        context, target = first[last2] + second[last1], net.outputs[word]
+        offset = net.bias - np.log(NOISE * self.shares)
+        true = np.einsum("ij,ij->i", context, target) + offset[word]
+        up = 1 - _probability(true)
+        drawn = net.outputs[noise]
+        across = np.ascontiguousarray(drawn.T)
+        down = -_probability(np.concatenate([context[rows] @ across for rows in _blocks(n)]) + offset[noise])
         outputs = _summed(up[:, None] * context, word, CLASSES)
+        np.add.at(outputs, noise, sum(down[rows].T @ context[rows] for rows in _blocks(n)))
         bias = np.bincount(word, up, CLASSES)
-        drawn, offset = net.outputs[noise], net.bias[noise] - np.log(NOISE * self.shares[noise])
-        for rows in _blocks(n):
-            false = context[rows] @ drawn.T + offset
-            down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-            to_context[rows] += down @ drawn
-            np.add.at(outputs, noise, down.T @ context[rows])
-            np.add.at(bias, noise, down.sum(axis=0))
+        np.add.at(bias, noise, down.sum(axis=0))
+        to_context = up[:, None] * target
+        to_context += np.concatenate([down[rows] @ drawn for rows in _blocks(n)])
         by_class = [_summed(to_context, last, CLASSES + 1) for last in (last2, last1)]
         vectors = np.zeros_like(net.vectors)
         before = np.zeros_like(net.before)
@@ -215,49 +219,108 @@ def contexts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return last2[real], last1[real], words[real]
 
 
-def numbered(texts: Iterator[str | None], top: dict[bytes, int]) -> np.ndarray:
-    """The classes of all words in a row, with START before each text."""
-    out: list[int] = []
+def classed(texts: Iterator[str | None], top: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
+    """All words in a row, an end after each text, and their classes with START before each text."""
+    words: list[bytes] = []
+    sequence: list[int] = []
     for text in texts:
-        out.append(START)
-        out.extend(classes_of(lower_words(text), top))
-        out.append(top[END])
-    return np.array(out, np.int64)
-
-
-def train(docs: DataFrame, top: dict[bytes, int], shares: np.ndarray) -> Network:
-    """A network trained on every document that is not held out."""
+        found = lower_words(text)
+        words += found
+        words.append(END)
+        sequence.append(START)
+        sequence += classes_of(found, top)
+        sequence.append(top[END])
+    return words, np.array(sequence, np.int64)
+
+
+class ContextUses:
+    """The classes before the uses of each word in a shared class, as a task meets them."""
+
+    def __init__(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, words: list[bytes], sequence: np.ndarray) -> None:
+        _, last1, word = contexts(sequence)
+        shared = np.flatnonzero(word >= TOP_WORDS)
+        if len(shared):
+            at = [self.place.setdefault(words[i], len(self.place)) for i in shared.tolist()]
+            self.held.append((np.array(at, np.int32), last1[shared].astype(np.uint16)))
+
+    def large(self) -> bool:
+        return len(self.place) > 400_000 or len(self.held) > 200
+
+    def rows(self) -> Iterator[pd.DataFrame]:
+        """One row a word: the classes before it, or how often each is there once that is shorter."""
+        if not self.held:
+            return
+        at, before = (np.concatenate(column) for column in zip(*self.held))
+        before, ends = before[np.argsort(at, kind="stable")], np.cumsum(np.bincount(at, minlength=len(self.place)))
+        packed, start, uses = before.tobytes(), 0, []
+        for end in ends.tolist():
+            if 2 * (end - start) < COUNTS_BYTES:
+                uses.append(packed[2 * start : 2 * end])
+            else:
+                uses.append(np.bincount(before[start:end], minlength=CLASSES + 1).astype(np.uint32).tobytes())
+            start = end
+        words = list(self.place)
+        for start in range(0, len(words), 50_000):
+            yield pd.DataFrame({"word": words[start : start + 50_000], "uses": uses[start : start + 50_000], "seen": 0.0})
+        self.place.clear()
+        self.held.clear()
+
+
+def weighted_sum(rows: Iterator[tuple[bytes, float]], kind: type) -> tuple[np.ndarray | float, float]:
+    """Stored weights times the words they were learnt from, added up, and these words."""
+    total, seen = 0.0, 0.0
+    for weights, words in rows:
+        total = total + np.frombuffer(weights, kind).astype(float) * words
+        seen += words
+    return total, seen
+
+
+def train(docs: DataFrame, top: dict[bytes, int], shares: np.ndarray) -> tuple[Network, DataFrame]:
+    """A network trained on every document that is not held out, and ``word, uses``.
+
+    The same pass over the texts gathers what is before the uses of each word in a shared
+    class; ``uses`` has an entry from each task (see ``ContextUses``).
+    """
     learnt = docs.filter("not held_out")
     sample = learnt.orderBy(F.xxhash64("id"), "id").limit(START_DOCS).select("text").toPandas()["text"]
     network = Network.initial(shares)
-    if not len(sample):
-        return network
     start = Trainer(network, shares, 0.1, 0)
-    words = numbered(sample, top)
-    for _ in range(START_PASSES):
-        start.learn(words)
+    if len(sample):
+        _, sequence = classed(sample, top)
+        for _ in range(START_PASSES):
+            start.learn(sequence)
 
     def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trainer, seen = Trainer(network.filled(network.flat()), shares, 0.02, 1), 0
+        trainer, seen, uses = Trainer(network.filled(network.flat()), shares, 0.02, 1), 0, ContextUses()
         trainer.squares = [s.copy() for s in start.squares]
         for batch in batches:
             for at in range(0, len(batch), 500):
-                words = numbered(batch["text"][at : at + 500], top)
-                trainer.learn(words)
-                seen += len(words)
+                words, sequence = classed(batch["text"][at : at + 500], top)
+                trainer.learn(sequence)
+                seen += len(sequence)
+                uses.add(words, sequence)
+                if uses.large():
+                    yield from uses.rows()
+        yield from uses.rows()
         if seen:
-            values = trainer.net.flat()
-            yield pd.DataFrame({"at": np.arange(len(values)), "value": values * float(seen), "seen": float(seen)})
-
-    mean = (
-        learnt.select("text")
-        .mapInPandas(go_on, "at int, value double, seen double")
-        .groupBy("at")
-        .agg((F.sum("value") / F.sum("seen")).alias("value"))
-        .toPandas()
-        .sort_values("at")
-    )
-    return network.filled(mean["value"].to_numpy())
+            yield pd.DataFrame({"word": [None], "uses": [trainer.net.flat().tobytes()], "seen": [float(seen)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, seen = weighted_sum((row for batch in batches for row in zip(batch["uses"], batch["seen"])), np.float32)
+        if seen:
+            yield pd.DataFrame({"mean": [(total / seen).tobytes()], "seen": [seen]})
+
+    passed = materialize(learnt.select("text").mapInPandas(go_on, "word binary, uses binary, seen double"))
+    # Averaged in tasks first: there are as many networks as tasks.
+    weights = passed.filter("word is null").select("uses", "seen").repartition(F.xxhash64("uses"))
+    means = weights.mapInPandas(add, "mean binary, seen double").toPandas()
+    total, seen = weighted_sum(zip(means["mean"], means["seen"]), np.float64)
+    uses = passed.filter("word is not null").groupBy("word").agg(F.collect_list("uses").alias("uses"))
+    return (network.filled(total / seen) if seen else network), uses
 
 
 def context_features(network: Network, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,77 +338,19 @@ def context_features(network: Network, shares: np.ndarray) -> tuple[np.ndarray,
     return (spread / np.maximum(length, 1e-9)).astype(np.float32), often.astype(np.float32)
 
 
-def context_uses(docs: DataFrame, top: dict[bytes, int], features: np.ndarray) -> DataFrame:
-    """``word, uses``: what is before the training uses of each word in a shared class.
-
-    ``uses`` has an entry from each task: the classes before the word, or the sum of their
-    features once that is shorter.
-    """
-
-    def collected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place: dict[bytes, int] = {}
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def rows() -> Iterator[pd.DataFrame]:
-            at, before = (np.concatenate(column) for column in zip(*held))
-            order = np.argsort(at, kind="stable")
-            before, ends = before[order], np.cumsum(np.bincount(at, minlength=len(place)))
-            packed, start, uses = before.tobytes(), 0, []
-            for end in ends.tolist():
-                if 2 * (end - start) < SUM_BYTES:
-                    uses.append(packed[2 * start : 2 * end])
-                else:
-                    uses.append((np.bincount(before[start:end], minlength=len(features)).astype(np.float32) @ features).tobytes())
-                start = end
-            words = list(place)
-            for start in range(0, len(words), 50_000):
-                yield pd.DataFrame({"word": words[start : start + 50_000], "uses": uses[start : start + 50_000]})
-            place.clear()
-            held.clear()
-
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                words: list[bytes] = []
-                sequence: list[int] = []
-                for text in batch["text"][start : start + 500]:
-                    found = lower_words(text)
-                    words += found
-                    words.append(END)
-                    sequence.append(START)
-                    sequence += classes_of(found, top)
-                    sequence.append(top[END])
-                _, last1, word = contexts(np.array(sequence, np.int64))
-                shared = np.flatnonzero(word >= TOP_WORDS)
-                if len(shared):
-                    at = [place.setdefault(words[i], len(place)) for i in shared.tolist()]
-                    held.append((np.array(at, np.int32), last1[shared].astype(np.uint16)))
-                if len(place) > 400_000 or len(held) > 200:
-                    yield from rows()
-        if held:
-            yield from rows()
-
-    return (
-        docs.filter("not held_out").select("text").mapInPandas(collected, "word binary, uses binary")
-        .groupBy("word").agg(F.collect_list("uses").alias("uses"))
-    )
-
-
-def summed_features(uses: pd.Series, features: np.ndarray) -> np.ndarray:
+def summed_features(uses: Iterable[list[bytes]], features: np.ndarray) -> np.ndarray:
     """The features before all uses of each word, added up."""
-    sums = np.zeros((len(uses), DIMENSIONS), np.float32)
-    classes, sizes = [], []
-    for row, parts in enumerate(uses):
-        listed = b"".join(p for p in parts if len(p) != SUM_BYTES)
-        classes.append(listed)
-        sizes.append(len(listed) // 2)
-        for part in parts:
-            if len(part) == SUM_BYTES:
-                sums[row] += np.frombuffer(part, np.float32)
-    counts = np.array(sizes)
+    listed = [b"".join(p for p in parts if len(p) != COUNTS_BYTES) for parts in uses]
+    counts = np.array([len(classes) // 2 for classes in listed], np.int64)
+    sums = np.zeros((len(listed), DIMENSIONS), np.float32)
     found = np.flatnonzero(counts)
     if len(found):
         starts = (np.cumsum(counts) - counts)[found]
-        sums[found] += np.add.reduceat(features[np.frombuffer(b"".join(classes), np.uint16)], starts, axis=0)
+        sums[found] = np.add.reduceat(features[np.frombuffer(b"".join(listed), np.uint16)], starts, axis=0)
+    for row, parts in enumerate(uses):
+        for part in parts:
+            if len(part) == COUNTS_BYTES:
+                sums[row] += np.frombuffer(part, np.uint32).astype(np.float32) @ features
     return sums
 
 
@@ -367,26 +372,42 @@ def fitted_vectors(sums: np.ndarray, uses: np.ndarray, features: np.ndarray, oft
 
 
 def word_vectors(uses: DataFrame, counts: DataFrame, features: np.ndarray, often: np.ndarray) -> DataFrame:
-    """The counts of each word with uses, and its ``vector`` (32-bit floats, the offset last)."""
+    """The counts of each word with uses, and its ``vector`` as ``unpacked`` reads it."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch.iloc[start : start + 2048]
+            stored = [b"".join(parts) for parts in batch["uses"]]
+            many = np.flatnonzero([len(s) > 2 * FEW_USES for s in stored])
+            for start in range(0, len(many), 2048):
+                rows = many[start : start + 2048]
+                part = batch.iloc[rows]
                 found = fitted_vectors(summed_features(part["uses"], features), part["learnt"].to_numpy(), features, often)
-                yield part[["word", "learnt", "frequent"]].assign(vector=[v.tobytes() for v in found])
+                for row, vector in zip(rows.tolist(), found):
+                    stored[row] = vector.tobytes()
+            yield batch[["word", "learnt", "frequent"]].assign(vector=stored)
 
     return uses.join(counts.select("word", "learnt", "frequent"), "word").mapInPandas(
         fit, "word binary, learnt long, frequent boolean, vector binary"
     )
 
 
-def unpacked(vectors: pd.Series) -> np.ndarray:
-    """Stored vectors as rows."""
-    return np.frombuffer(b"".join(vectors), np.float32).reshape(len(vectors), DIMENSIONS + 1)
+def unpacked(stored: pd.Series, features: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Stored vectors as rows, the offset last.
+
+    Most words have few uses, and many of these the same ones: what is stored for them is
+    the classes before, and each distinct list is fitted once.
+    """
+    whole = (stored.str.len() == 4 * (DIMENSIONS + 1)).to_numpy(bool)
+    out = np.empty((len(stored), DIMENSIONS + 1), np.float32)
+    out[whole] = np.frombuffer(b"".join(stored[whole]), np.float32).reshape(-1, DIMENSIONS + 1)
+    if not whole.all():
+        place, lists = pd.factorize(stored[~whole])
+        uses = np.array([len(classes) // 2 for classes in lists])
+        out[~whole] = fitted_vectors(summed_features([[c] for c in lists], features), uses, features, often)[place]
+    return out
 
 
-def class_sums(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
+def class_sums(vectors: DataFrame, features: np.ndarray, often: np.ndarray) -> np.ndarray:
     """What the words of each shared class weigh together after each class.
 
     Every class has room for one unseen word, which weighs 0.5 everywhere.
@@ -396,9 +417,10 @@ def class_sums(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((ENDINGS, len(wide)))
         for batch in batches:
+            found = unpacked(batch["vector"], features, often)
             for start in range(0, len(batch), 2048):
                 part = batch.iloc[start : start + 2048]
-                weight = (part["learnt"].to_numpy(np.float32)[:, None] + 0.5) * np.exp(unpacked(part["vector"]) @ wide.T)
+                weight = (part["learnt"].to_numpy(np.float32)[:, None] + 0.5) * np.exp(found[start : start + 2048] @ wide.T)
                 member = np.zeros((ENDINGS, len(part)), np.float32)
                 member[np.array(classes_of(list(part["word"]), {})) - TOP_WORDS, np.arange(len(part))] = 1
                 total += member @ weight
@@ -442,18 +464,18 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         uses[at] += dictionary.get(word, 0)
     shares = uses / uses.sum()
 
-    network = train(source, top, shares)
+    network, context_uses = train(source, top, shares)
     # What the tasks need of each dictionary word, and -1 for any other.
     place = {w: i for i, w in enumerate([END, *others])}
     uses_of = np.array([dictionary.get(w, 0) for w in place], float)
     features, often = context_features(network, shares)
-    vectors = materialize(word_vectors(context_uses(source, top, features), counts.withColumn("frequent", frequent), features, often))
+    vectors = materialize(word_vectors(context_uses, counts.withColumn("frequent", frequent), features, often))
     within_class = np.zeros((CLASSES, CLASSES + 1))
-    within_class[TOP_WORDS:] = np.log10(class_sums(vectors, features))
+    within_class[TOP_WORDS:] = np.log10(class_sums(vectors, features, often))
     wide = np.column_stack([features, np.ones(len(features), np.float32)])
     own_vectors = np.zeros((len(place), DIMENSIONS + 1), np.float32)
     frequent_vectors = vectors.filter("frequent").select("word", "vector").toPandas()
-    own_vectors[[place[bytes(w)] for w in frequent_vectors["word"]]] = unpacked(frequent_vectors["vector"])
+    own_vectors[[place[bytes(w)] for w in frequent_vectors["word"]]] = unpacked(frequent_vectors["vector"], features, often)
     own_class = np.array(classes_of(list(place), top), np.int64)
     shared = source.sparkSession.sparkContext.broadcast((network, network.normalisers(), place, uses_of, own_class, own_vectors, within_class))
 
@@ -546,7 +568,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                 base = np.log10(part["learnt"].fillna(0).to_numpy(float) + 0.5)[word]
                 vectors = np.zeros((len(part), DIMENSIONS + 1), np.float32)
                 if learnt.any():
-                    vectors[learnt] = unpacked(part["vector"][learnt])
+                    vectors[learnt] = unpacked(part["vector"][learnt], features, often)
                 model = base + np.einsum("ij,ij->i", vectors[word], wide[uses["before"]]) / np.log(10)
                 row, at = np.unique(uses["row"], return_inverse=True)
                 sums = {name: np.bincount(at, values, len(row)) for name, values in (("known", learnt[word]), ("base", base), ("model", model))}

@@ -305,7 +305,7 @@ def test_word_shares_of_a_class_add_up_to_one(spark):
     after = np.exp(np.column_stack([features, np.ones(len(features))]) @ vectors.T)
     assert often @ after == pytest.approx(1, abs=1e-3) and (after[[0, 1, 2], [0, 1, 2]] > 1).all()
     rows = [(bytearray(f"{i}om", "ascii"), int(n), bytearray(v.tobytes())) for i, (n, v) in enumerate(zip(uses, vectors))]
-    total = language_model.class_sums(spark.createDataFrame(rows, "word binary, learnt long, vector binary"), features)
+    total = language_model.class_sums(spark.createDataFrame(rows, "word binary, learnt long, vector binary"), features, often)
     at = language_model.classes_of([b"0om"], {})[0] - language_model.TOP_WORDS
     assert total[at] == pytest.approx(0.5 + after @ (uses + 0.5), rel=1e-4)
     assert total[at - 1] == pytest.approx(0.5)
