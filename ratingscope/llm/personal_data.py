@@ -1,12 +1,13 @@
 """Replacement of personal data by keyed surrogates.
 
-Mentions of people, e-mail addresses, phone and card numbers, network addresses and
-secrets are found by pattern.  What a mention stands for is reduced to identities (a
+Mentions of people, e-mail addresses, phone, card and bank account numbers, network
+addresses and secrets are found by pattern.  People are known by a form of address or by
+words that introduce a full name.  What a mention stands for is reduced to identities (a
 phone number's digits, a person's given and family name), and each identity gets one
 surrogate for the whole corpus: drawn from a keyed hash, of the same type, gender,
 script and format.  Two identities never share a surrogate and no surrogate equals an
-identity that occurs; where a draw clashes, it is repeated.  A name found after a form of
-address is also replaced where it stands alone in the same document.
+identity that occurs; where a draw clashes, it is repeated.  A name found this way
+is also replaced where it stands alone in the same document.
 
 Everything is built from SQL functions.  Only short strings are shuffled for the
 surrogates; the texts are shuffled once, to meet their replacements.
@@ -35,14 +36,25 @@ GIVEN = {
     "cyrillic m": "Антон Борис Виктор Григорий Денис Иван Максим Николай Павел Сергей".split(),
     "cyrillic f": "Алина Вера Дарья Елена Ирина Ксения Марина Нина Ольга Светлана".split(),
     "cyrillic n": "Валя Женя Паша Саша Слава Шура".split(),
+    "greek m": "Αλέξανδρος Γιώργος Δημήτρης Κώστας Νίκος Πέτρος Στέφανος".split(),
+    "greek f": "Άννα Ελένη Ζωή Ιωάννα Κατερίνα Μαρία Σοφία".split(),
+    "greek n": "Αλεξ Κρις Νικ Σαμ".split(),
 }
 SYLLABLES = {
     "latin": "ba del fen gor hal kin lam mer nor pol ras sel tam ver wen zor".split(),
     "cyrillic": "ба вер гор дем зин кар лов мир нев пол рад сем тал фед хар чен".split(),
+    "greek": "βα γερ δελ ζαν θεο καλ λαμ μιρ νερ παλ ραν σελ ταμ φιλ χαρ ψιλ".split(),
 }
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
+#: Words that introduce the full name of a person without a title, in any letter case.
+INTRODUCTIONS = ["my name is", "signed by", "yours sincerely,", "yours faithfully,"]
+
+_NAME = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*+"
+_INTRODUCED = rf"(?i:{'|'.join(INTRODUCTIONS)})\s{{1,2}}"
+_BEFORE_NAME = rf"^(?:(?:{_TITLE})\.? |{_INTRODUCED})"
+
 #: What a secret is named by, in any letter case.
 _SECRET = "(?i:password|passwd|secret|token|api_key)"
 
@@ -51,15 +63,16 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": rf"\b{_SECRET}\s{{0,2}}[=:]\s{{0,2}}[\"']?[^\s\"']{{6,}}",
     "access key": r"\bAKIA[0-9A-Z]{16}\b",
+    "bank account": r"(?<![\p{L}\d])[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?(?![\p{L}\d])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?!-?\d)",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!-?\d)",
     "national id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "person": rf"(?<!\p{{L}})(?:(?:{_TITLE})\.? {_NAME}(?: {_NAME})?|{_INTRODUCED}{_NAME} {_NAME})",
 }
 ANY_MENTION = "|".join(PATTERNS.values())
 
-#: Every mention has a digit, an at sign, the name of a secret or one of these words.
+#: Every mention has a digit, an at sign, the name of a secret, an introduction or one of these words.
 KEYWORDS = _TITLE.split("|")
 
 _PIECES = "array<struct<kind:string,identity:string>>"
@@ -70,7 +83,7 @@ def has_mention(text: Column) -> Column:
     hint = text.rlike("[0-9@]")
     for word in KEYWORDS:
         hint = hint | F.contains(text, F.lit(word))
-    hint = hint | text.rlike(_SECRET)
+    hint = hint | text.rlike(f"{_SECRET}|{_INTRODUCED}")
     return F.coalesce(F.when(hint, text.rlike(ANY_MENTION)), F.lit(False))
 
 
@@ -91,10 +104,11 @@ def _identities(kind: Column, mention: Column) -> Column:
     def piece(name: Column, identity: Column) -> Column:
         return F.struct(name.alias("kind"), identity.alias("identity"))
 
-    names = F.slice(F.split(mention, " "), 2, 3)
-    script = F.when(mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.lit("m")
-    for told in "fn":
+    name = F.regexp_replace(mention, _BEFORE_NAME, "")
+    names = F.split(name, " ")
+    script = F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").when(name.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+    gender = F.lit("n")
+    for told in "mf":
         gender = F.when(mention.rlike(rf"^(?:{'|'.join(TITLES[told])})\.? "), told).otherwise(gender)
     family = piece(F.concat(F.lit("family "), script), F.element_at(names, -1))
     given = piece(F.concat_ws(" ", F.lit("given"), script, gender), names[0])
@@ -102,6 +116,7 @@ def _identities(kind: Column, mention: Column) -> Column:
         F.when(kind == "email", F.lower(mention))
         .when(kind == "phone", F.right(_digits(mention), F.lit(10)))
         .when(kind.isin("card", "national id"), _digits(mention))
+        .when(kind == "bank account", F.replace(mention, F.lit(" "), F.lit("")))
         .when(kind == "secret", F.regexp_extract(mention, r"[=:]\s{0,2}[\"']?(.*)$", 1))
         .otherwise(mention)
     )
@@ -144,6 +159,7 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
         F.when(kind == "email", F.concat(disguised(local), F.lit("@"), disguised(F.split_part(domain, F.lit("."), F.lit(1))), F.lit(".example.com")))
         .when(kind == "ip", F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (random(i) % 254 + 1).cast("string")), "."))
         .when(kind == "access key", F.concat(F.lit("AKIA"), disguised(F.substr(identity, F.lit(5)))))
+        .when(kind == "bank account", _with_account_check(F.left(identity, F.lit(2)), disguised(F.substr(identity, F.lit(5)))))
         .when(kind == "card", _with_check_digit(F.concat(F.left(identity, F.lit(1)), F.substr(disguised(identity), F.lit(2)))))
     )
     # Later attempts make names longer, so that there are always enough of them.
@@ -169,6 +185,16 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.left(digits, F.length(digits) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
+def _with_account_check(country: Column, account: Column) -> Column:
+    """The account number after its country and the two digits that make it 1 modulo 97."""
+    rest = F.aggregate(
+        F.split(F.concat(account, country, F.lit("00")), ""),
+        F.lit(0),
+        lambda acc, c: F.when(c >= "A", acc * 100 + F.ascii(c) - 55).otherwise(acc * 10 + F.ascii(c) - 48) % 97,
+    )
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
 def surrogates(identities: DataFrame, key: str) -> DataFrame:
     """``kind, identity, surrogate``: a different surrogate for every identity of a kind.
 
@@ -209,9 +235,19 @@ def _rewritten(kind: Column, mention: Column, drawn: Column) -> Column:
         ),
         "",
     )
+    spaced = F.array_join(
+        F.transform(
+            F.split(mention, ""),
+            lambda c, i: F.when(c == " ", c).otherwise(
+                F.substr(drawn[0], F.length(F.replace(F.substr(mention, F.lit(1), i + 1), F.lit(" "), F.lit(""))), F.lit(1))
+            ),
+        ),
+        "",
+    )
     secret = F.concat(F.regexp_extract(mention, r"^(.*?[=:]\s{0,2}[\"']?)", 1), drawn[0])
     return (
-        F.when(kind == "person", F.concat_ws(" ", F.split_part(mention, F.lit(" "), F.lit(1)), F.array_join(drawn, " ")))
+        F.when(kind == "person", F.concat(F.regexp_extract(mention, _BEFORE_NAME, 0), F.array_join(drawn, " ")))
+        .when(kind == "bank account", spaced)
         .when(kind.isin("phone", "card", "national id"), refilled)
         .when(kind == "secret", secret)
         .otherwise(drawn[0])
@@ -260,8 +296,14 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     found = F.regexp_extract_all(F.col(text), F.lit(ANY_MENTION), F.lit(0))
 
     def renamed(part: Column) -> Column:
-        runs = F.regexp_extract_all(part, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
-        return F.array_join(F.transform(runs, lambda run: F.coalesce(F.col("_names")[run], run)), "")
+        runs = F.regexp_extract_all(part, F.lit(r"\p{L}+(?:-\p{L}+)*|\P{L}+"), F.lit(0))
+
+        def looked_up(run: Column) -> Column:
+            """A double name as a whole, or else each of its parts."""
+            parts = F.transform(F.split(run, "-"), lambda p: F.coalesce(F.col("_names")[p], p))
+            return F.coalesce(F.col("_names")[run], F.array_join(parts, "-"))
+
+        return F.array_join(F.transform(runs, looked_up), "")
 
     between = F.split(F.col(text), ANY_MENTION, -1)
     between = F.when(F.col("_names").isNotNull(), F.transform(between, renamed)).otherwise(between)

@@ -233,6 +233,27 @@ def test_names_are_replaced_where_they_stand_alone(spark):
     assert f"; {jones} left, " in new[2] and not re.search("Smith|Robin H|Jones|Hill|Robin stayed", new[2])
 
 
+def test_introduced_double_and_greek_names_and_bank_accounts(spark):
+    # People and the account's owner are invented for this test; the number is a well-known example.
+    docs = [
+        (1, "Hello, my name is John Smith. Smith-run shops."),
+        (2, "Mrs Ng-Lee came; Ng-Lee left - at once."),
+        (3, "Dr Παπαδόπουλος"),
+        (4, "Pay to DE89 3704 0044 0532 0130 00 or DE89370400440532013000."),
+        (5, "My name is long. Signed by Everyone, WW12 THIS WILL stay."),
+    ]
+    new = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "k").collect()}
+    given, family = re.match(r"Hello, my name is (\w+) (\w+)\.", new[1]).groups()
+    assert new[1].endswith(f" {family}-run shops.") and given != "John" and family != "Smith"
+    lee = re.match(r"Mrs (\w+) came; ", new[2])[1]
+    assert new[2] == f"Mrs {lee} came; {lee} left - at once."
+    assert re.fullmatch("Dr [\u0370-\u03ff]+", new[3]) and new[3] != docs[2][1]
+    spaced, plain = re.fullmatch(r"Pay to (DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d) or (DE\d{20})\.", new[4]).groups()
+    assert spaced.replace(" ", "") == plain != "DE89370400440532013000"
+    assert int(plain[4:] + "1314" + plain[2:4]) % 97 == 1
+    assert new[5] == docs[4][1]
+
+
 def test_section_tokens_add_up(spark, odd):
     docs = [(r[0], r[1]) for r in ODD] + [(20, "Äpfel und Öl\n\n\nfür 3 €.\n"), (21, "a\nb"), (22, "<|endoftext|>\n漢字")]
     got = token_counts.section_tokens(spark.createDataFrame(docs, "doc_id long, text string")).collect()
