@@ -26,6 +26,10 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 #: Headers read at a time.
 HEADER_READS = 16
 
+#: Rows of a written file.  A file with line breaks in its fields is read by one task, so
+#: this bounds what that task reads, however many rows the writing task had.
+ROWS_PER_FILE = 500_000
+
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**_COMMON).option("multiLine", str(multiline).lower()).option("mode", "FAILFAST")
@@ -96,6 +100,7 @@ def write_delimited(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 

@@ -33,6 +33,15 @@ def test_delimited_round_trip_keeps_odd_text(spark, scratch):
     assert normalized_rows(back.collect()) == normalized_rows(expected.collect())
 
 
+def test_csv_sink_splits_the_rows_of_a_large_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 4)
+    clean = cleaning.clean_table(panel(spark), tokens=False)
+    path = os.path.join(scratch, "clean")
+    back = delimited.csv_sink(clean.coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert normalized_rows(back.collect()) == normalized_rows(clean.collect())
+
+
 def test_csv_sink_replaces_earlier_content(spark, scratch):
     clean = cleaning.clean_table(panel(spark), tokens=False)
     path = os.path.join(scratch, "clean")
