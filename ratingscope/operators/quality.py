@@ -1,8 +1,8 @@
 """Data-quality counters of raw rating tables.
 
 The counters share one plan: every raw row is normalised (text stripped, numbers
-parsed), tagged with its validity and its number of missing raw cells, then grouped on
-all normalised columns.  The group-by is the only shuffle; map-side partial
+parsed), tagged with its validity and its number of missing raw cells, then grouped on a
+digest of all normalised columns.  The group-by is the only shuffle; map-side partial
 aggregation folds copies inside each partition before anything moves, and the final
 global sums run over the group rows.
 """
@@ -21,7 +21,6 @@ from ratingscope.operators.cleaning import (
     _parsed_once,
     missing_cell,
     normalize,
-    normalized_columns,
     require_columns,
     typed_clean,
     valid_row,
@@ -43,17 +42,27 @@ def _row_missing_cells(df: DataFrame, tokens: bool) -> Column:
     return reduce(lambda a, b: a + b, flags).cast("long")
 
 
-def _grouped_rows(df: DataFrame, tokens: bool | None) -> DataFrame:
-    """One row per distinct normalised row: copies, clean copies and missing raw cells."""
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two hashes that together stand for a row: alike if all values and all nulls are."""
+    # The hash skips nulls.
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    return [F.xxhash64(F.lit(seed), *columns, nulls).alias(f"d{seed}") for seed in (1, 2)]
+
+
+def _grouped_rows(df: DataFrame, tokens: bool | None, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct normalised row: copies, validity and missing raw cells.
+
+    Rows are told apart by their digest, so a task keeps few bytes for each of its rows.
+    """
     if tokens is None:
         tokens = _is_text_table(df)
-    tagged = df.select(
-        *normalized_columns(df, tokens), _row_missing_cells(df, tokens).alias("_missing_cells")
-    )
-    return tagged.groupBy(*df.columns).agg(
+    counted = df.withColumn("_missing_cells", _row_missing_cells(df, tokens))
+    digest = [d.alias(f"_digest{i}") for i, d in enumerate(row_digest(df.columns))]
+    tagged = _parsed_once(counted, tokens).select(*by, *digest, valid_row().alias("_valid"), "_missing_cells")
+    return tagged.groupBy(*by, "_digest0", "_digest1", "_valid").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.sum("_missing_cells").alias("_missing_cells"),
-    ).withColumn("_valid", valid_row())
+    )
 
 
 def quality_report(df: DataFrame, tokens: bool | None = None, by: tuple[str, ...] = ()) -> DataFrame:
@@ -64,7 +73,7 @@ def quality_report(df: DataFrame, tokens: bool | None = None, by: tuple[str, ...
     raw columns that are part of every row (such as the sending lab of a feed).
     """
     require_columns(df)
-    grouped = _grouped_rows(df, tokens)
+    grouped = _grouped_rows(df, tokens, by)
     copies = F.col("_copies")
     clean = F.sum(F.when(F.col("_valid"), copies).otherwise(F.lit(0))).cast("long")
     out = grouped.groupBy(*by).agg(
@@ -207,13 +216,6 @@ def lab_drift(feed_clean: DataFrame) -> DataFrame:
     )
 
 
-def row_digest(columns: list[str]) -> list[Column]:
-    """Two hashes that together stand for a row: alike if all values and all nulls are."""
-    # The hash skips nulls.
-    nulls = F.array(*[F.col(c).isNull() for c in columns])
-    return [F.xxhash64(F.lit(seed), *columns, nulls).alias(f"d{seed}") for seed in (1, 2)]
-
-
 def clean_with_quality(raw: DataFrame, tokens: bool | None = None) -> tuple[DataFrame, dict[str, int]]:
     """The clean rows and the five counters of ``quality_report``, from one pass over ``raw``.
 

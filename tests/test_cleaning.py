@@ -155,6 +155,14 @@ def test_counters_while_writing_on_made_up_rows(spark):
     assert normalized_rows(clean.collect()) == normalized_rows(cleaning.clean_table(text_rows(spark, rows)).collect())
 
 
+def test_rows_that_differ_in_writing_only_are_repeats(spark):
+    """Made-up rows: zero with and without a sign, a whole number with decimals, two bad numbers."""
+    rows = [{"displ": "0"}, {"displ": "-0"}, {"cty": "20"}, {"cty": "20.0"}, {"hwy": "abc"}, {"hwy": "xyz"}, {"fl": None}]
+    raw = text_rows(spark, rows)
+    assert quality_row(raw)["duplicate_rows_detected"] == quality.duplicate_count(raw).first().duplicate_rows == 3
+    assert sum(r.occurrences - 1 for r in quality.duplicate_groups(raw).collect()) == 3
+
+
 def test_spellings_of_every_text_column(spark):
     rows = [{"class": "SUV"}, {"class": "suv"}, {"class": "suv"}]
     found = quality.spelling_variants(cleaning.clean_table(text_rows(spark, rows))).orderBy("spelling").collect()

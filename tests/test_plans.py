@@ -22,6 +22,12 @@ def test_quality_report_shuffles_rows_once(spark, data_root):
     assert "Python" not in plan
 
 
+def test_quality_report_keeps_no_text_of_the_rows_it_compares(spark, data_root):
+    plan = plan_of(quality.quality_report(raw_odd(spark, data_root)))
+    assert "_digest0" in plan.split("Exchange hashpartitioning")[1].split("\n")[0]
+    assert not any("trans" in line for line in plan.split("\n") if "HashAggregate" in line)
+
+
 def test_model_year_medians_aggregate_partially_before_the_shuffle(spark, data_root):
     plan = plan_of(bm.model_year_medians(cleaning.clean_table(raw_odd(spark, data_root))))
     assert plan.count("Exchange hashpartitioning") == 1
