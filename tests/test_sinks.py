@@ -42,6 +42,16 @@ def test_csv_sink_splits_the_rows_of_a_large_task(spark, scratch, monkeypatch):
     assert normalized_rows(back.collect()) == normalized_rows(clean.collect())
 
 
+def test_profile_of_rows_stored_in_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 4)
+    clean = cleaning.clean_table(panel(spark), tokens=False)
+    delimited.write_delimited(clean.union(clean).coalesce(1), scratch)
+    stored = delimited.csv_scan(spark, scratch, columns=clean.columns)
+    assert len(stored.inputFiles()) == 7
+    profile = quality.clean_profile(stored).first()
+    assert (profile.rows, profile.duplicate_source_rows, profile.models) == (28, 14, 7)
+
+
 def test_csv_sink_replaces_earlier_content(spark, scratch):
     clean = cleaning.clean_table(panel(spark), tokens=False)
     path = os.path.join(scratch, "clean")
