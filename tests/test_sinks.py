@@ -42,6 +42,16 @@ def test_csv_sink_splits_the_rows_of_a_large_task(spark, scratch, monkeypatch):
     assert normalized_rows(back.collect()) == normalized_rows(clean.collect())
 
 
+def test_one_task_writes_what_several_tasks_scan(spark, scratch, monkeypatch):
+    """Made-up rows with line breaks, which keep a file from being split while it is read."""
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 2)
+    df = text_rows(spark, [{"model": f"mira\n{i}"} for i in range(8)])
+    delimited.write_delimited(df.coalesce(1), os.path.join(scratch, "csv"))
+    back = delimited.csv_scan(spark, os.path.join(scratch, "csv"))
+    assert back.rdd.getNumPartitions() > 1
+    assert normalized_rows(back.collect()) == normalized_rows(df.collect())
+
+
 def test_profile_of_rows_stored_in_several_files(spark, scratch, monkeypatch):
     monkeypatch.setattr(delimited, "ROWS_PER_FILE", 4)
     clean = cleaning.clean_table(panel(spark), tokens=False)
