@@ -28,6 +28,12 @@ def test_quality_report_keeps_no_text_of_the_rows_it_compares(spark, data_root):
     assert not any("trans" in line for line in plan.split("\n") if "HashAggregate" in line)
 
 
+def test_duplicate_count_keeps_no_text_of_the_rows_it_compares(spark, data_root):
+    plan = plan_of(quality.duplicate_count(raw_odd(spark, data_root)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not any("trans" in line for line in plan.split("\n") if "HashAggregate" in line)
+
+
 def test_model_year_medians_aggregate_partially_before_the_shuffle(spark, data_root):
     plan = plan_of(bm.model_year_medians(cleaning.clean_table(raw_odd(spark, data_root))))
     assert plan.count("Exchange hashpartitioning") == 1
