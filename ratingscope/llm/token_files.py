@@ -21,12 +21,13 @@ do.  Files, blocks and documents are in ascending order of the document id.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,15 +59,23 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     end = np.repeat(np.cumsum(sizes), sizes)
     # The narrowest packing whose ids all fit is taken; a word may end with its document.
     # What does not fit a packing fits no narrower one.
-    selector = np.zeros(total, np.uint64)
+    selector = np.zeros(total, np.uint8)
     taken = np.ones(total, np.int64)
     left = place
     widest = int(ids.max(initial=0)).bit_length()
     narrow = ids.astype(np.uint32) if widest <= 32 else ids
     enough = next((number for number, (_, bits) in enumerate(PACKINGS, 1) if bits >= widest), len(PACKINGS))
+    if PACKINGS[enough - 1][1] >= widest:
+        # Every id fits this one.
+        selector[:] = enough
+        taken = np.minimum(place + PACKINGS[enough - 1][0], end) - place
+        enough -= 1
     for number in range(enough, 0, -1):
         count, bits = PACKINGS[number - 1]
-        wide_before = np.concatenate([[0], np.cumsum(narrow >= 1 << bits, dtype=np.int32)])
+        wide = narrow >= 1 << bits
+        # Most words begin with an id that is too wide already.
+        left = left[~wide[left]]
+        wide_before = np.concatenate([[0], np.cumsum(wide, dtype=np.int32)])
         last = np.minimum(left + count, end[left])
         fits = wide_before[last] == wide_before[left]
         left, last = left[fits], last[fits]
@@ -78,13 +87,20 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         at = follow[at]
     first = np.array(starts, np.int64)
     chosen = selector[first]
-    words = chosen << SELECTOR_SHIFT
+    words = chosen.astype(np.uint64) << SELECTOR_SHIFT
     for number, (count, bits) in enumerate(PACKINGS, 1):
         mine = np.flatnonzero(chosen == number)
         if len(mine):
-            at = first[mine][:, None] + np.arange(count)
-            values = np.where(at < end[first[mine]][:, None], ids[np.minimum(at, total - 1)], np.uint64(0))
-            words[mine] |= np.bitwise_or.reduce(values << (np.arange(count) * bits).astype(np.uint64), axis=1)
+            at, packed = first[mine], words[mine]
+            full = taken[at] == count
+            for k in range(count):
+                if k and not full.all():
+                    # Words that end with their document hold fewer ids.
+                    held = full | (k < taken[at])
+                    packed[held] |= ids[at[held] + k] << np.uint64(k * bits)
+                else:
+                    packed |= ids[at + k] << np.uint64(k * bits)
+            words[mine] = packed
     escaped = np.flatnonzero(chosen == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
     return words, np.searchsorted(first, np.cumsum(sizes) - sizes), ids[first[escaped]]
@@ -138,21 +154,23 @@ class Encoder:
         # else one from 256 on.
         seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [b for b in range(256) if b not in seen]
-        self.as_character = {b: 256 + place for place, b in enumerate(hidden)}
+        as_character = {b: 256 + place for place, b in enumerate(hidden)}
+        self.characters = "".join(chr(as_character.get(b, b)) for b in range(256))
 
     def _learn(self, pieces: set[str]) -> None:
         """Adds the ids of pieces that are not known."""
         words = [p for p in pieces if self._WORD.fullmatch(p)]
         others = list(pieces.difference(words))
         self.known.update(zip(others, self._ids(others)))
-        letters = "\n".join(words).encode().decode("latin-1").translate(self.as_character).split(chr(self.as_character[10]))
-        merged = [[t.id for t in self.merges.tokenize(w)] for w in letters] if words else []
-        ids = np.fromiter(chain.from_iterable(merged), "<u4").tobytes()
-        at = 0
-        for word, found in zip(words, merged):
-            end = at + 4 * len(found)
-            self.known[word] = ids[at:end]
-            at = end
+        letters = codecs.charmap_decode("\n".join(words).encode(), "strict", self.characters)[0].split(self.characters[10])
+        # One list for all words: Python's garbage collection slows down with many lists.
+        merged: list[int] = []
+        ends = []
+        for word in letters if words else []:
+            merged += [t.id for t in self.merges.tokenize(word)]
+            ends.append(4 * len(merged))
+        ids = np.array(merged, "<u4").tobytes()
+        self.known.update((word, ids[a:b]) for word, (a, b) in zip(words, pairwise([0, *ends])))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -161,16 +179,21 @@ class Encoder:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.cuts:
             return self._ids(texts)
-        pieces = [self._PIECE.findall(text) for text in texts]
-        new = set().union(*pieces).difference(self.known)
+        found = [self._PIECE.findall(text) for text in texts]
+        pieces = list(chain.from_iterable(found))
+        ids = list(map(self.known.get, pieces))
+        unknown = [at for at, known in enumerate(ids) if known is None]
+        new = {pieces[at] for at in unknown}
         if len(self.known) + len(new) > REMEMBERED // 2:
             # Pieces not used since the last time are forgotten.
             self.known, self.older = {}, self.known
-            new = set().union(*pieces)
         again = new & self.older.keys()
         self.known.update((p, self.older[p]) for p in again)
         self._learn(new - again)
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        for at in unknown:
+            ids[at] = self.known[pieces[at]]
+        ends = list(accumulate(map(len, found), initial=0))
+        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
