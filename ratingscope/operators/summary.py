@@ -14,7 +14,6 @@ from ratingscope.operators.benchmarks import (
     manufacturer_medians,
     model_year_groups,
     overall_stats,
-    ratings_histogram,
     top_manufacturer,
     year_medians,
 )
@@ -61,20 +60,19 @@ def summary_parts(
 ) -> dict[str, DataFrame]:
     """The summary row and the benchmark frames it is built from.
 
-    One pass over the clean rows builds a stored histogram of the ratings, from which all
-    benchmarks are taken.  Its model-year groups (null keys kept) serve the periods, the
-    rows per year, the year and maker medians and the paired comparison.
+    The model-year groups (null keys kept) are stored.  They serve the periods, the rows per
+    year, the year and maker medians, the number of names and the paired comparison.  The
+    other benchmarks have few groups, which each task folds before anything moves.
     Keys: ``summary`` (the flat row), ``model_years``, ``year_medians``,
     ``class_medians``, ``drivetrain_medians``, ``manufacturer_medians``.
     """
-    histogram = materialize(ratings_histogram(clean))
-    groups = materialize(model_year_groups(histogram))
+    groups = materialize(model_year_groups(clean))
     older, newer, changes = changes_from_groups(groups)
     model_years = groups.filter(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
     year_meds = year_medians(model_years)
     makers = manufacturer_medians(model_years)
-    classes = class_medians(histogram)
-    overall = overall_stats(histogram)
+    classes = class_medians(clean)
+    overall = overall_stats(clean, groups)
     by_year = groups.filter(F.col("year").isin(older, newer)).agg(
         F.sum(F.when(F.col("year") == older, F.col("configurations")).otherwise(0)).cast("long").alias(
             "first_year_observations"
@@ -98,7 +96,7 @@ def summary_parts(
         "model_years": model_years,
         "year_medians": year_meds,
         "class_medians": classes,
-        "drivetrain_medians": drivetrain_medians(histogram),
+        "drivetrain_medians": drivetrain_medians(clean),
         "manufacturer_medians": makers,
     }
 

@@ -90,6 +90,37 @@ def test_whole_job_from_delimited_files(spark, scratch):
     assert not os.path.exists(output_paths(os.path.join(scratch, "c"))["summary"])
 
 
+def test_a_restart_keeps_only_finished_and_unchanged_outputs(spark, scratch, monkeypatch):
+    raw = text_rows(spark, [{k: str(v) for k, v in row.items()} for row in panel_rows()])
+    statements = spark.createDataFrame([], STATEMENTS)
+    text = output_paths(scratch)["clean_csv"]
+
+    def parts():
+        return {name for name in os.listdir(text) if name.startswith("part-")}
+
+    def stop(*_):
+        raise InterruptedError
+
+    def stopped_run(rows):
+        with monkeypatch.context() as m, pytest.raises(InterruptedError):
+            m.setattr("ratingscope.plans.full_run.write_vehicles", stop)
+            full_run(spark, rows, statements, scratch, resamples=200)
+        return parts()
+
+    first = stopped_run(raw)
+    assert full_run(spark, raw, statements, scratch, resamples=200).first().rows_raw == 14
+    assert parts() == first
+    # A run that ended is not gone on with, nor is one on other rows or with other files.
+    second = stopped_run(raw)
+    assert not second & first
+    third = stopped_run(raw.union(raw))
+    assert not third & second
+    with open(os.path.join(text, "part-left-over.csv"), "w") as file:
+        file.write("model\nleft over\n")
+    assert full_run(spark, raw.union(raw), statements, scratch, resamples=200).first().rows_raw == 28
+    assert not parts() & {*third, "part-left-over.csv"}
+
+
 def test_stored_results_keep_types_order_and_empty_schemas(spark, scratch):
     clean = cleaning.clean_table(panel(spark), tokens=False)
     statements = spark.createDataFrame(
