@@ -27,10 +27,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,7 +46,10 @@ PAYLOAD = np.uint64((1 << 60) - 1)
 BLOCK_IDS = 1 << 17
 
 #: Pieces of text whose ids a task remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+
+#: Bytes of text that are encoded at a time; a longer document is encoded alone.
+TEXT_BYTES = 1 << 22
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,19 +76,21 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         enough -= 1
     for number in range(enough, 0, -1):
         count, bits = PACKINGS[number - 1]
-        wide = narrow >= 1 << bits
         # Most words begin with an id that is too wide already.
-        left = left[~wide[left]]
-        wide_before = np.concatenate([[0], np.cumsum(wide, dtype=np.int32)])
+        left = left[narrow[left] < 1 << bits]
         last = np.minimum(left + count, end[left])
-        fits = wide_before[last] == wide_before[left]
+        if len(left) * count < total:
+            fits = (narrow[np.minimum(left[:, None] + np.arange(count), last[:, None] - 1)] < 1 << bits).all(axis=1)
+        else:
+            wide_before = np.concatenate([[0], np.cumsum(narrow >= 1 << bits, dtype=np.int32)])
+            fits = wide_before[last] == wide_before[left]
         left, last = left[fits], last[fits]
         selector[left] = number
         taken[left] = last - left
-    follow, at, starts = (place + taken).tolist(), 0, []
+    steps, at, starts = taken.astype(np.uint8).tobytes(), 0, []
     while at < total:
         starts.append(at)
-        at = follow[at]
+        at += steps[at]
     first = np.array(starts, np.int64)
     chosen = selector[first]
     words = chosen.astype(np.uint64) << SELECTOR_SHIFT
@@ -134,11 +140,9 @@ class Encoder:
     Latin letters go straight to the tokenizer's merges.  Other tokenizers encode whole texts.
     """
 
-    #: A Latin word up to its end or to an ASCII character that is no letter.
-    _WORD = r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-@\[-`{-\x7F]|\Z)"
-    #: Such a word, or anything else up to the next word or line.
-    _PIECE = re.compile(_WORD + r"|.+?(?= \w|(?<=\S\n)\w|\Z)", re.DOTALL)
-    _WORD = re.compile(_WORD)
+    #: A Latin word, with the space before it.
+    _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+    _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -147,6 +151,7 @@ class Encoder:
         whole = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in parts.get("added_tokens") or [])
         usual = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.cuts = usual and not whole and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.merges = self.tokenizer.model
@@ -175,12 +180,23 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        if not self.cuts:
-            return self._ids(texts)
-        found = [self._PIECE.findall(text) for text in texts]
-        pieces = list(chain.from_iterable(found))
+    def _cuts(self, text: np.ndarray) -> np.ndarray:
+        """Whether UTF-8 text may be cut before each of its bytes, the first one aside."""
+        plain = (text > 32) & (text < 128)
+        # The last byte of each character that is surely no white space.
+        solid = plain.copy()
+        if (text >= 128).any():
+            solid[1:] |= ((text >= 0xC3) & (text < 0xE0))[:-1]
+            solid[2:] |= ((text == 0xE0) | (text >= 0xE4) & (text < 0xF0))[:-2]
+            solid[3:] |= (text >= 0xF0)[:-3]
+        letter = self._LETTER[text]
+        cuts = np.zeros(len(text), bool)
+        cuts[1:] = (text[1:] == 32) & solid[:-1] | letter[:-1] & ~letter[1:] & (text[1:] < 128)
+        cuts[2:] |= (text[1:-1] == 10) & solid[:-2] & plain[2:]
+        return cuts
+
+    def _remembered(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces."""
         ids = list(map(self.known.get, pieces))
         unknown = [at for at, known in enumerate(ids) if known is None]
         new = {pieces[at] for at in unknown}
@@ -192,8 +208,25 @@ class Encoder:
         self._learn(new - again)
         for at in unknown:
             ids[at] = self.known[pieces[at]]
-        ends = list(accumulate(map(len, found), initial=0))
-        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
+        return ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        if not self.cuts or any(token in text for token in self.added for text in texts):
+            return self._ids(texts)
+        encoded = [text.encode() for text in texts]
+        content = b"".join(encoded)
+        if not content:
+            return [b""] * len(texts)
+        bounds = np.cumsum([0, *map(len, encoded)])
+        cuts = self._cuts(np.frombuffer(content, np.uint8))
+        cuts[bounds[bounds < len(content)]] = True
+        starts = np.append(np.flatnonzero(cuts), len(content)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content)).dictionary_encode()
+        ids = pa.array(self._remembered(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(pieces.indices)
+        _, ends, packed = ids.buffers()
+        spans = np.frombuffer(ends, np.int32)[np.searchsorted(starts, bounds)].tolist()
+        return [packed[a:b].to_pybytes() for a, b in pairwise(spans)]
 
 
 @lru_cache(maxsize=1)
@@ -234,8 +267,10 @@ def write_token_files(
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES, prepend=-1)).tolist()
+            for at, after in pairwise([*starts, batch.num_rows]):
+                rows = batch.slice(at, after - at)
                 encoded = encoder(definition.value).encode([t or "" for t in rows.column(1).to_pylist()])
                 begin = 0
                 for row, ids in enumerate(encoded, 1):

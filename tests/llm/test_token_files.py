@@ -62,6 +62,21 @@ def test_no_cut_changes_an_id(encoders, texts):
     assert [np.frombuffer(i, "<u4").tolist() for i in cut.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text("aB é×हि中😀\n\r\x1c\x85\u00a0\u1680\u2003\u3000.'1", max_size=20), max_size=4))
+def test_no_cut_splits_white_space(encoders, texts):
+    cut, whole = encoders
+    assert [np.frombuffer(i, "<u4").tolist() for i in cut.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_equal_pieces_are_looked_up_once(encoders, monkeypatch):
+    cut, _ = encoders
+    look_up, asked = cut._remembered, []
+    monkeypatch.setattr(cut, "_remembered", lambda pieces: asked.extend(pieces) or look_up(pieces))
+    cut.encode(["one two. one two", "one two"])
+    assert sorted(asked) == [" one", " two", ".", "one"]
+
+
 def test_forgotten_pieces_are_learnt_again(encoders, monkeypatch):
     monkeypatch.setattr(tf, "REMEMBERED", 4)
     cut, whole = encoders
