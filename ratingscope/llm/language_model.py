@@ -12,14 +12,18 @@ the texts, and the results are averaged.  For scoring, the normaliser of each pa
 classes is worked out once with matrix products.
 
 Word counts cover the whole corpus.  A word that makes up at least one in 65,536 words
-is kept in a dictionary for the tasks, which can hold no more than 65,536 words; counts
-and vectors of the other words reach the documents by a join, so their number is free to
-grow with the corpus.
+is kept in a dictionary for the tasks, which can hold no more than 65,536 words.  The uses
+of the other words are brought together by word, where each gets its count and its vector,
+and what they add goes back to the documents; so their number is free to grow with the
+corpus.
+
+Texts are split into words twice: to count them, and to train on them.  The second time
+their words are stored as numbers, from which the documents are scored.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -50,14 +54,15 @@ NOISE = 64
 FIT_STEPS = 8
 PRIOR_USES = 1.0
 
-#: Bytes of the counts of all classes; a list of classes, of two bytes each, is shorter.
-COUNTS_BYTES = 4 * (CLASSES + 1)
-
-#: Words with no more uses are stored with the classes before them instead of a vector.
+#: Words with no more uses share their vector with all words used after the same classes.
 FEW_USES = 2
 
-#: A use of a word outside the dictionary: the row of its document and the class before it.
-_USE = np.dtype([("row", "<i8"), ("before", "<u2")])
+#: A use of a word outside the dictionary: the row of its document, the class before it,
+#: and whether the model learns from the document.
+_USE = np.dtype([("row", "<i8"), ("before", "<u2"), ("learnt", "?")])
+
+#: How often a dictionary word is used after a class.
+_AFTER = np.dtype([("before", "<u2"), ("uses", "<u4")])
 
 #: The end of a text counts as a word; no other word is empty.
 END = b""
@@ -68,8 +73,10 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     learnt, held = Counter(), Counter()
 
     def rows() -> pd.DataFrame:
-        words = list(learnt.keys() | held.keys())
-        return pd.DataFrame({"word": words, "learnt": [learnt[w] for w in words], "held": [held[w] for w in words]})
+        words = [*learnt, *held]
+        uses = np.zeros((2, len(words)), np.int64)
+        uses[0, : len(learnt)], uses[1, len(learnt) :] = list(learnt.values()), list(held.values())
+        return pd.DataFrame({"word": words, "learnt": uses[0], "held": uses[1]})
 
     for batch in batches:
         for text, held_out in zip(batch["text"], batch["held_out"]):
@@ -141,17 +148,30 @@ class Network:
 
 def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Rows added up by index."""
-    width = rows.shape[1]
-    cells = (at[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, rows.ravel(), size * width).reshape(size, width).astype(np.float32)
+    order = np.argsort(at.astype(np.int16), kind="stable")
+    placed = at[order]
+    starts = np.flatnonzero(np.diff(placed, prepend=-1))
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    out[placed[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    return out
 
 
-def _blocks(n: int) -> list[slice]:
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
     """Blocks of rows whose matrix products are too small for further threads.
 
     Threads beyond the task's own would wait for each other most of the time.
     """
-    return [slice(i, i + 128) for i in range(0, n, 128)]
+    whole = len(rows) // 128 * 128
+    return [rows[:whole].reshape(-1, 128, rows.shape[1]), rows[None, whole:]]
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.concatenate([(part @ right).reshape(-1, right.shape[1]) for part in _blocks(left)])
+
+
+def _product_over_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return sum((a.transpose(0, 2, 1) @ b).sum(axis=0) for a, b in zip(_blocks(left), _blocks(right)))
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
@@ -176,27 +196,23 @@ class Trainer:
         net, n = self.net, len(word)
         noise = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE)), CLASSES - 1)
         # What a class before the word adds to the context is the same wherever it stands.
-        first, second = (np.concatenate([net.vectors[rows] @ m for rows in _blocks(CLASSES + 1)]) for m in net.before)
+        first, second = (_product(net.vectors, m) for m in net.before)
         context, target = first[last2] + second[last1], net.outputs[word]
         offset = net.bias - np.log(NOISE * self.shares)
         true = np.einsum("ij,ij->i", context, target) + offset[word]
         up = 1 - _probability(true)
         drawn = net.outputs[noise]
         across = np.ascontiguousarray(drawn.T)
-        down = -_probability(np.concatenate([context[rows] @ across for rows in _blocks(n)]) + offset[noise])
+        down = -_probability(_product(context, across) + offset[noise])
         outputs = _summed(up[:, None] * context, word, CLASSES)
-        np.add.at(outputs, noise, sum(down[rows].T @ context[rows] for rows in _blocks(n)))
+        np.add.at(outputs, noise, _product_over_rows(down, context))
         bias = np.bincount(word, up, CLASSES)
         np.add.at(bias, noise, down.sum(axis=0))
         to_context = up[:, None] * target
-        to_context += np.concatenate([down[rows] @ drawn for rows in _blocks(n)])
+        to_context += _product(down, drawn)
         by_class = [_summed(to_context, last, CLASSES + 1) for last in (last2, last1)]
-        vectors = np.zeros_like(net.vectors)
-        before = np.zeros_like(net.before)
-        for rows in _blocks(CLASSES + 1):
-            for place, total in enumerate(by_class):
-                vectors[rows] += total[rows] @ net.before[place].T
-                before[place] += net.vectors[rows].T @ total[rows]
+        vectors = sum(_product(total, m.T) for total, m in zip(by_class, net.before))
+        before = np.stack([_product_over_rows(net.vectors, total) for total in by_class])
         for part, square, slope in zip(net.parts(), self.squares, (vectors, before, outputs, bias)):
             slope = (slope / n).astype(np.float32)
             square += slope * slope
@@ -204,7 +220,10 @@ class Trainer:
 
     def learn(self, words: np.ndarray) -> None:
         """One pass over class numbers in which START comes before each text."""
-        last2, last1, word = contexts(words)
+        self.learn_after(*contexts(words))
+
+    def learn_after(self, last2: np.ndarray, last1: np.ndarray, word: np.ndarray) -> None:
+        """One pass over words with the two classes before each."""
         order = self.random.permutation(len(word))
         for start in range(0, len(order), BATCH):
             at = order[start : start + BATCH]
@@ -219,55 +238,92 @@ def contexts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return last2[real], last1[real], words[real]
 
 
-def classed(texts: Iterator[str | None], top: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    """All words in a row, an end after each text, and their classes with START before each text."""
-    words: list[bytes] = []
-    sequence: list[int] = []
-    for text in texts:
-        found = lower_words(text)
-        words += found
-        words.append(END)
-        sequence.append(START)
-        sequence += classes_of(found, top)
-        sequence.append(top[END])
-    return words, np.array(sequence, np.int64)
+@dataclass
+class Dictionary:
+    """Frequent words, the end of a text first, with their training uses and classes.
 
+    Every word has a code: its place here, or one after these places that tells its class.
+    """
 
-class ContextUses:
-    """The classes before the uses of each word in a shared class, as a task meets them."""
+    place: dict[bytes, int]
+    uses: np.ndarray
+    classes: np.ndarray  # of each code
+
+    @classmethod
+    def of(cls, uses: dict[bytes, int], top: dict[bytes, int]) -> Dictionary:
+        place = {w: i for i, w in enumerate([END, *(w for w in uses if w != END)])}
+        classes = np.append(np.array(classes_of(list(place), top), np.int64), TOP_WORDS + np.arange(ENDINGS))
+        return cls(place, np.array([uses.get(w, 0) for w in place], float), classes)
+
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.classes))
+
+    def coded(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Codes of all words in a row, an end after each text, and the number of words a text.
+
+        Also the words outside the dictionary, after where they stand.
+        """
+        words: list[bytes] = []
+        sizes = []
+        for text in texts:
+            found = lower_words(text)
+            words += found
+            words.append(END)
+            sizes.append(len(found) + 1)
+        codes = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        rare = np.flatnonzero(codes < 0)
+        rare_words = [words[i] for i in rare.tolist()]
+        codes[rare] = np.array(classes_of(rare_words, {}), np.int64) + (len(self.place) - TOP_WORDS)
+        return codes, np.array(sizes, np.int64), rare, rare_words
+
+    def sequence(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The classes of coded words with START before each text."""
+        return np.insert(self.classes[codes], np.cumsum(sizes) - sizes, START)
+
+
+class WordUses:
+    """The uses of words in shared classes, as a task meets them."""
 
     def __init__(self) -> None:
-        self.place: dict[bytes, int] = {}
-        self.held: list[tuple[np.ndarray, np.ndarray]] = []
+        self.place: defaultdict[bytes, int] = defaultdict()
+        self.place.default_factory = self.place.__len__
+        self.rare: list[tuple[np.ndarray, np.ndarray]] = []
+        self.frequent: list[np.ndarray] = []
+
+    def add_rare(self, words: list[bytes], row: np.ndarray, before: np.ndarray, learnt: bool) -> None:
+        uses = np.empty(len(words), _USE)
+        uses["row"], uses["before"], uses["learnt"] = row, before, learnt
+        self.rare.append((np.fromiter(map(self.place.__getitem__, words), np.int32, len(words)), uses))
 
-    def add(self, words: list[bytes], sequence: np.ndarray) -> None:
-        _, last1, word = contexts(sequence)
-        shared = np.flatnonzero(word >= TOP_WORDS)
-        if len(shared):
-            at = [self.place.setdefault(words[i], len(self.place)) for i in shared.tolist()]
-            self.held.append((np.array(at, np.int32), last1[shared].astype(np.uint16)))
+    def add_frequent(self, place: np.ndarray, before: np.ndarray) -> None:
+        self.frequent.append((place * (CLASSES + 1) + before).astype(np.int32))
 
     def large(self) -> bool:
-        return len(self.place) > 400_000 or len(self.held) > 200
+        return len(self.place) > 400_000 or len(self.rare) > 200
 
     def rows(self) -> Iterator[pd.DataFrame]:
-        """One row a word: the classes before it, or how often each is there once that is shorter."""
-        if not self.held:
-            return
-        at, before = (np.concatenate(column) for column in zip(*self.held))
-        before, ends = before[np.argsort(at, kind="stable")], np.cumsum(np.bincount(at, minlength=len(self.place)))
-        packed, start, uses = before.tobytes(), 0, []
-        for end in ends.tolist():
-            if 2 * (end - start) < COUNTS_BYTES:
-                uses.append(packed[2 * start : 2 * end])
-            else:
-                uses.append(np.bincount(before[start:end], minlength=CLASSES + 1).astype(np.uint32).tobytes())
-            start = end
-        words = list(self.place)
-        for start in range(0, len(words), 50_000):
-            yield pd.DataFrame({"word": words[start : start + 50_000], "uses": uses[start : start + 50_000], "seen": 0.0})
+        """One row a word: its uses, or for a dictionary word how often it follows each class."""
+        if self.rare:
+            at, uses = (np.concatenate(column) for column in zip(*self.rare))
+            words = list(self.place)
+            spans = _spans(uses[np.argsort(at, kind="stable")], np.bincount(at, minlength=len(words)))
+            for start in range(0, len(words), 50_000):
+                yield pd.DataFrame({"word": words[start : start + 50_000], "data": spans[start : start + 50_000]})
+        if self.frequent:
+            cells, times = np.unique(np.concatenate(self.frequent), return_counts=True)
+            after = np.empty(len(cells), _AFTER)
+            after["before"], after["uses"] = cells % (CLASSES + 1), times
+            place, sizes = np.unique(cells // (CLASSES + 1), return_counts=True)
+            yield pd.DataFrame({"place": place, "data": _spans(after, sizes)})
         self.place.clear()
-        self.held.clear()
+        self.rare.clear()
+        self.frequent.clear()
+
+
+def _spans(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The bytes of consecutive stretches of an array."""
+    packed, ends = values.tobytes(), (np.cumsum(sizes) * values.itemsize).tolist()
+    return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def weighted_sum(rows: Iterator[tuple[bytes, float]], kind: type) -> tuple[np.ndarray | float, float]:
@@ -279,48 +335,83 @@ def weighted_sum(rows: Iterator[tuple[bytes, float]], kind: type) -> tuple[np.nd
     return total, seen
 
 
-def train(docs: DataFrame, top: dict[bytes, int], shares: np.ndarray) -> tuple[Network, DataFrame]:
-    """A network trained on every document that is not held out, and ``word, uses``.
+def starting_sample(learnt: DataFrame, size: int) -> pd.Series:
+    """Texts of the documents whose ids have the lowest hashes; ``size`` counts all documents.
 
-    The same pass over the texts gathers what is before the uses of each word in a shared
-    class; ``uses`` has an entry from each task (see ``ContextUses``).
+    Hashes are spread evenly, so twice as many documents as needed lie below the bound, and
+    no task hands on a whole sample of its own.
     """
-    learnt = docs.filter("not held_out")
-    sample = learnt.orderBy(F.xxhash64("id"), "id").limit(START_DOCS).select("text").toPandas()["text"]
+    place = F.xxhash64("id")
+    near = learnt.filter(place <= int(min(2 * START_DOCS / max(size, 1), 1) * (2**64 - 2**12)) - 2**63)
+    for docs in (near, learnt):
+        sample = docs.orderBy(place, "id").limit(START_DOCS).select("text").toPandas()["text"]
+        if len(sample) >= min(START_DOCS, size):
+            break
+    return sample
+
+
+def train(docs: DataFrame, words: Dictionary, shares: np.ndarray) -> tuple[Network, DataFrame]:
+    """A network trained on every document that is not held out, and what scoring needs.
+
+    The same pass over the texts stores a row for each document (``row, id, held_out`` and
+    its codes as ``data``), and the uses of words in shared classes (see ``WordUses``).
+    """
+    sample = starting_sample(docs.filter("not held_out"), int(words.uses[0]))
     network = Network.initial(shares)
     start = Trainer(network, shares, 0.1, 0)
     if len(sample):
-        _, sequence = classed(sample, top)
+        sequence = words.sequence(*words.coded(sample)[:2])
         for _ in range(START_PASSES):
             start.learn(sequence)
+    shared = docs.sparkSession.sparkContext.broadcast((words, start.squares))
 
     def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trainer, seen, uses = Trainer(network.filled(network.flat()), shares, 0.02, 1), 0, ContextUses()
-        trainer.squares = [s.copy() for s in start.squares]
+        words, squares = shared.value
+        trainer, seen, uses = Trainer(network.filled(network.flat()), shares, 0.02, 1), 0, WordUses()
+        trainer.squares = [s.copy() for s in squares]
+
+        def whole(rows: pd.DataFrame) -> pd.DataFrame:
+            return rows.assign(**{c: None for c in ("row", "id", "held_out", "word", "place", "seen") if c not in rows})
+
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                words, sequence = classed(batch["text"][at : at + 500], top)
-                trainer.learn(sequence)
-                seen += len(sequence)
-                uses.add(words, sequence)
-                if uses.large():
-                    yield from uses.rows()
-        yield from uses.rows()
+            held_out = batch["held_out"].to_numpy(bool)
+            for learnt, part in ((True, batch[~held_out]), (False, batch[held_out])):
+                for at in range(0, len(part), 500):
+                    block = part.iloc[at : at + 500]
+                    codes, sizes, rare, rare_words = words.coded(block["text"])
+                    sequence = words.sequence(codes, sizes)
+                    last2, last1, word = contexts(sequence)
+                    if learnt:
+                        trainer.learn_after(last2, last1, word)
+                        seen += len(sequence)
+                        fitted = np.flatnonzero((word >= TOP_WORDS) & (codes < len(words.place)))
+                        uses.add_frequent(codes[fitted], last1[fitted])
+                    uses.add_rare(rare_words, np.repeat(block["row"].to_numpy(), sizes)[rare], last1[rare], learnt)
+                    stored = block[["row", "id", "held_out"]].assign(data=_spans(codes.astype(words.code_type()), sizes))
+                    yield whole(stored)
+                    if uses.large():
+                        yield from map(whole, uses.rows())
+        yield from map(whole, uses.rows())
         if seen:
-            yield pd.DataFrame({"word": [None], "uses": [trainer.net.flat().tobytes()], "seen": [float(seen)]})
+            yield whole(pd.DataFrame({"data": [trainer.net.flat().tobytes()], "seen": [float(seen)]}))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, seen = weighted_sum((row for batch in batches for row in zip(batch["uses"], batch["seen"])), np.float32)
+        total, seen = weighted_sum((row for batch in batches for row in zip(batch["data"], batch["seen"])), np.float32)
         if seen:
             yield pd.DataFrame({"mean": [(total / seen).tobytes()], "seen": [seen]})
 
-    passed = materialize(learnt.select("text").mapInPandas(go_on, "word binary, uses binary, seen double"))
+    id_type = docs.schema["id"].dataType.simpleString()
+    # Stored, so that documents and uses have the same row numbers.
+    passed = materialize(
+        docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+            go_on, f"row long, id {id_type}, held_out boolean, word binary, place int, data binary, seen double"
+        )
+    )
     # Averaged in tasks first: there are as many networks as tasks.
-    weights = passed.filter("word is null").select("uses", "seen").repartition(F.xxhash64("uses"))
+    weights = passed.filter("seen is not null").select("data", "seen").repartition(F.xxhash64("data"))
     means = weights.mapInPandas(add, "mean binary, seen double").toPandas()
     total, seen = weighted_sum(zip(means["mean"], means["seen"]), np.float64)
-    uses = passed.filter("word is not null").groupBy("word").agg(F.collect_list("uses").alias("uses"))
-    return (network.filled(total / seen) if seen else network), uses
+    return (network.filled(total / seen) if seen else network), passed
 
 
 def context_features(network: Network, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -338,20 +429,30 @@ def context_features(network: Network, shares: np.ndarray) -> tuple[np.ndarray,
     return (spread / np.maximum(length, 1e-9)).astype(np.float32), often.astype(np.float32)
 
 
-def summed_features(uses: Iterable[list[bytes]], features: np.ndarray) -> np.ndarray:
-    """The features before all uses of each word, added up."""
-    listed = [b"".join(p for p in parts if len(p) != COUNTS_BYTES) for parts in uses]
-    counts = np.array([len(classes) // 2 for classes in listed], np.int64)
-    sums = np.zeros((len(listed), DIMENSIONS), np.float32)
-    found = np.flatnonzero(counts)
-    if len(found):
-        starts = (np.cumsum(counts) - counts)[found]
-        sums[found] = np.add.reduceat(features[np.frombuffer(b"".join(listed), np.uint16)], starts, axis=0)
-    for row, parts in enumerate(uses):
-        for part in parts:
-            if len(part) == COUNTS_BYTES:
-                sums[row] += np.frombuffer(part, np.uint32).astype(np.float32) @ features
-    return sums
+def feature_sums(after: DataFrame, features: np.ndarray, size: int) -> np.ndarray:
+    """The features before all training uses of each dictionary word, added up."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, DIMENSIONS))
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start : start + 500]
+                found = np.frombuffer(b"".join(part["data"]), _AFTER)
+                sizes = part["data"].str.len().to_numpy() // _AFTER.itemsize
+                sums = np.add.reduceat(features[found["before"]] * found["uses"][:, None], np.cumsum(sizes) - sizes, axis=0)
+                np.add.at(total, part["place"].to_numpy(), sums)
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"at": at, "value": total.ravel()[at]})
+
+    return _added_up(after.select("place", "data").mapInPandas(add, "at int, value double"), (size, DIMENSIONS))
+
+
+def _added_up(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix from the parts of its cells that the tasks found."""
+    out = np.zeros(shape)
+    rows = cells.groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    out.ravel()[rows["at"]] = rows["value"]
+    return out
 
 
 def fitted_vectors(sums: np.ndarray, uses: np.ndarray, features: np.ndarray, often: np.ndarray) -> np.ndarray:
@@ -371,40 +472,9 @@ def fitted_vectors(sums: np.ndarray, uses: np.ndarray, features: np.ndarray, oft
     return np.column_stack([vectors, offset]).astype(np.float32)
 
 
-def word_vectors(uses: DataFrame, counts: DataFrame, features: np.ndarray, often: np.ndarray) -> DataFrame:
-    """The counts of each word with uses, and its ``vector`` as ``unpacked`` reads it."""
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            stored = [b"".join(parts) for parts in batch["uses"]]
-            many = np.flatnonzero([len(s) > 2 * FEW_USES for s in stored])
-            for start in range(0, len(many), 2048):
-                rows = many[start : start + 2048]
-                part = batch.iloc[rows]
-                found = fitted_vectors(summed_features(part["uses"], features), part["learnt"].to_numpy(), features, often)
-                for row, vector in zip(rows.tolist(), found):
-                    stored[row] = vector.tobytes()
-            yield batch[["word", "learnt", "frequent"]].assign(vector=stored)
-
-    return uses.join(counts.select("word", "learnt", "frequent"), "word").mapInPandas(
-        fit, "word binary, learnt long, frequent boolean, vector binary"
-    )
-
-
-def unpacked(stored: pd.Series, features: np.ndarray, often: np.ndarray) -> np.ndarray:
-    """Stored vectors as rows, the offset last.
-
-    Most words have few uses, and many of these the same ones: what is stored for them is
-    the classes before, and each distinct list is fitted once.
-    """
-    whole = (stored.str.len() == 4 * (DIMENSIONS + 1)).to_numpy(bool)
-    out = np.empty((len(stored), DIMENSIONS + 1), np.float32)
-    out[whole] = np.frombuffer(b"".join(stored[whole]), np.float32).reshape(-1, DIMENSIONS + 1)
-    if not whole.all():
-        place, lists = pd.factorize(stored[~whole])
-        uses = np.array([len(classes) // 2 for classes in lists])
-        out[~whole] = fitted_vectors(summed_features([[c] for c in lists], features), uses, features, often)[place]
-    return out
+def weights_by_class(member: np.ndarray, uses: np.ndarray, vectors: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """What words weigh together after each class; ``member`` counts them by shared class."""
+    return member @ ((uses.astype(np.float32)[:, None] + 0.5) * np.exp(vectors[:, :-1] @ features.T + vectors[:, -1:]))
 
 
 def class_sums(vectors: DataFrame, features: np.ndarray, often: np.ndarray) -> np.ndarray:
@@ -412,24 +482,64 @@ def class_sums(vectors: DataFrame, features: np.ndarray, often: np.ndarray) -> n
 
     Every class has room for one unseen word, which weighs 0.5 everywhere.
     """
-    wide = np.column_stack([features, np.ones(len(features), np.float32)])
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((ENDINGS, len(wide)))
+        total = np.zeros((ENDINGS, len(often)))
         for batch in batches:
-            found = unpacked(batch["vector"], features, often)
             for start in range(0, len(batch), 2048):
                 part = batch.iloc[start : start + 2048]
-                weight = (part["learnt"].to_numpy(np.float32)[:, None] + 0.5) * np.exp(found[start : start + 2048] @ wide.T)
                 member = np.zeros((ENDINGS, len(part)), np.float32)
                 member[np.array(classes_of(list(part["word"]), {})) - TOP_WORDS, np.arange(len(part))] = 1
-                total += member @ weight
+                found = np.frombuffer(b"".join(part["vector"]), np.float32).reshape(len(part), -1)
+                total += weights_by_class(member, part["learnt"].to_numpy(), found, features)
         yield pd.DataFrame({"at": np.arange(total.size), "value": total.ravel()})
 
-    out = np.full(ENDINGS * len(wide), 0.5)
-    rows = vectors.mapInPandas(add, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-    out[rows["at"]] += rows["value"]
-    return out.reshape(ENDINGS, len(wide))
+    return 0.5 + _added_up(vectors.mapInPandas(add, "at int, value double"), (ENDINGS, len(often)))
+
+
+def rare_words(uses: DataFrame, features: np.ndarray, often: np.ndarray) -> DataFrame:
+    """What the words outside the dictionary add to documents and to the sums of classes.
+
+    Rows with a ``row`` belong to a document; those with ``at`` hold a cell of what the
+    words of each shared class weigh together after each class.
+    """
+    wide = np.column_stack([features, np.ones(len(features), np.float32)])
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((ENDINGS, len(wide)))
+        for batch in batches:
+            lists = [b"".join(parts) for parts in batch["parts"]]
+            found = np.frombuffer(b"".join(lists), _USE)
+            word = np.repeat(np.arange(len(lists)), [len(u) // _USE.itemsize for u in lists])
+            learnt = np.bincount(word[found["learnt"]], minlength=len(lists))
+            vectors = np.zeros((len(lists), DIMENSIONS + 1), np.float32)
+            known = np.flatnonzero(learnt)
+            if len(known):
+                before, times = found["before"][found["learnt"]], learnt[known]
+                starts = np.cumsum(times) - times
+                # Most words have few uses, and many of these the same ones: each case is fitted once.
+                low, high = (f.reduceat(before, starts).astype(np.int64) for f in (np.minimum, np.maximum))
+                case = np.where(times <= FEW_USES, (times * len(wide) + low) * len(wide) + high, -1 - known)
+                _, first, same = np.unique(case, return_index=True, return_inverse=True)
+                sums = np.add.reduceat(features[before], starts, axis=0)
+                shared = np.array(classes_of(list(batch["word"]), {}))[known] - TOP_WORDS
+                member = np.bincount(shared * len(first) + same, minlength=ENDINGS * len(first)).reshape(ENDINGS, -1).astype(np.float32)
+                fitted = np.empty((len(first), DIMENSIONS + 1), np.float32)
+                for start in range(0, len(first), 1024):
+                    part = slice(start, start + 1024)
+                    fitted[part] = fitted_vectors(sums[first[part]], times[first[part]], features, often)
+                    total += weights_by_class(member[:, part], times[first[part]], fitted[part], features)
+                vectors[known] = fitted[same]
+            base = np.log10(learnt + 0.5)[word]
+            model = base + np.einsum("ij,ij->i", vectors[word], wide[found["before"]]) / np.log(10)
+            row, at = np.unique(found["row"], return_inverse=True)
+            sums = {name: np.bincount(at, values, len(row)) for name, values in (("known", learnt[word] > 0), ("base", base), ("model", model))}
+            yield pd.DataFrame({"row": row, **sums, "at": None}).astype({"known": "int64"})
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"row": None, "known": None, "base": total.ravel()[cells], "model": None, "at": cells})
+
+    grouped = uses.groupBy("word").agg(F.collect_list("data").alias("parts"))
+    return materialize(grouped.mapInPandas(finish, "row long, known long, base double, model double, at int"))
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -448,8 +558,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     frequent = F.col("learnt") + F.col("held") >= everything / DICTIONARY
     known = counts.filter(frequent).toPandas().sort_values(["learnt", "word"], ascending=[False, True])
     dictionary = {bytes(w): c for w, c in zip(known["word"], known["learnt"])}
-    others = [w for w in dictionary if w != END]
-    top = {w: i for i, w in enumerate([END, *others[: TOP_WORDS - 1]])}
+    top = {w: i for i, w in enumerate([END, *[w for w in dictionary if w != END][: TOP_WORDS - 1]])}
 
     # Training uses of each class; a class of endings has room for one unseen word.
     ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
@@ -464,122 +573,57 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         uses[at] += dictionary.get(word, 0)
     shares = uses / uses.sum()
 
-    network, context_uses = train(source, top, shares)
-    # What the tasks need of each dictionary word, and -1 for any other.
-    place = {w: i for i, w in enumerate([END, *others])}
-    uses_of = np.array([dictionary.get(w, 0) for w in place], float)
+    words = Dictionary.of(dictionary, top)
+    network, passed = train(source, words, shares)
     features, often = context_features(network, shares)
-    vectors = materialize(word_vectors(context_uses, counts.withColumn("frequent", frequent), features, often))
+    rare_parts = rare_words(passed.filter("word is not null").select("word", "data"), features, often)
+
+    # Codes outside the dictionary add nothing here but the normaliser of their class.
+    size = len(words.place)
+    own_vectors = np.zeros((len(words.classes), DIMENSIONS + 1), np.float32)
+    fitted = np.flatnonzero((words.classes[:size] >= TOP_WORDS) & (words.uses > 0))
+    sums = feature_sums(passed.filter("place is not null"), features, size)
+    for start in range(0, len(fitted), 1024):
+        at = fitted[start : start + 1024]
+        own_vectors[at] = fitted_vectors(sums[at].astype(np.float32), words.uses[at], features, often)
+    names = list(words.place)
+    own = pd.DataFrame({"word": [names[i] for i in fitted], "learnt": words.uses[fitted].astype(int), "vector": [own_vectors[i].tobytes() for i in fitted]})
+    weights = class_sums(source.sparkSession.createDataFrame(own, "word binary, learnt long, vector binary"), features, often)
+    weights += _added_up(rare_parts.filter("at is not null").select("at", F.col("base").alias("value")), weights.shape)
     within_class = np.zeros((CLASSES, CLASSES + 1))
-    within_class[TOP_WORDS:] = np.log10(class_sums(vectors, features, often))
-    wide = np.column_stack([features, np.ones(len(features), np.float32)])
-    own_vectors = np.zeros((len(place), DIMENSIONS + 1), np.float32)
-    frequent_vectors = vectors.filter("frequent").select("word", "vector").toPandas()
-    own_vectors[[place[bytes(w)] for w in frequent_vectors["word"]]] = unpacked(frequent_vectors["vector"], features, often)
-    own_class = np.array(classes_of(list(place), top), np.int64)
-    shared = source.sparkSession.sparkContext.broadcast((network, network.normalisers(), place, uses_of, own_class, own_vectors, within_class))
+    within_class[TOP_WORDS:] = np.log10(weights)
+    logs = np.append(np.log10(words.uses + 0.5), np.zeros(ENDINGS))
+    is_known = np.append(words.uses > 0, np.zeros(ENDINGS, bool))
+    shared = source.sparkSession.sparkContext.broadcast((network, network.normalisers(), words.classes, own_vectors, within_class))
+    code_type = words.code_type()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net, normaliser, place, uses_of, own_class, own_vectors, within_class = shared.value
-        first, second = net.vectors @ net.before[0], net.vectors @ net.before[1]
-        logs = np.log10(uses_of + 0.5)
-        rare_uses: dict[bytes, int] = {}
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        empty = dict.fromkeys(["n", "known", "base", "model"], 0)
-
-        def postings() -> Iterator[pd.DataFrame]:
-            """The uses of each word outside the dictionary, in one row a word."""
-            at, uses = (np.concatenate(column) for column in zip(*held))
-            packed = uses[np.argsort(at, kind="stable")].tobytes()
-            ends = np.cumsum(np.bincount(at, minlength=len(rare_uses))) * _USE.itemsize
-            spans = [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-            words = list(rare_uses)
-            for start in range(0, len(words), 50_000):
-                part = slice(start, start + 50_000)
-                yield pd.DataFrame({"row": -1, "id": None, "held_out": None, **empty, "word": words[part], "uses": spans[part]})
-            rare_uses.clear()
-            held.clear()
-
+        net, normaliser, classes, own_vectors, within_class = shared.value
+        first, second = (net.vectors @ m @ net.outputs.T for m in net.before)
+        # What depends on the word and the class before it only.
+        near = (second + net.bias) / np.log(10) - within_class.T
+        wide = np.column_stack([features, np.ones(len(features), np.float32)])
         for batch in batches:
             for start in range(0, len(batch), 256):
                 block = batch.iloc[start : start + 256]
-                words, sizes = [], []
-                for content in block["text"]:
-                    found = lower_words(content)
-                    words += found
-                    words.append(END)
-                    sizes.append(len(found) + 1)
+                codes = np.frombuffer(b"".join(block["data"]), code_type)
+                sizes = block["data"].str.len().to_numpy() // code_type.itemsize
                 begin = np.cumsum(sizes) - sizes
-                doc = np.repeat(np.arange(len(block)), sizes)
-                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-                rare = np.flatnonzero(at < 0)
-                rare_words = [words[i] for i in rare.tolist()]
-                word = own_class[at]
-                word[rare] = classes_of(rare_words, top)
-                sequence = np.full(len(words) + len(block), START)
-                sequence[np.arange(len(words)) + doc + 1] = word
-                last2, last1, _ = contexts(sequence)
-                logit = np.einsum("ij,ij->i", first[last2] + second[last1], net.outputs[word]) + net.bias[word]
-                base = np.where(at < 0, 0.0, logs[at])
-                inside = np.where(word >= TOP_WORDS, base, 0.0) - within_class[word, last1]
-                fitted = np.flatnonzero((at >= 0) & (word >= TOP_WORDS))
-                inside[fitted] += np.einsum("ij,ij->i", own_vectors[at[fitted]], wide[last1[fitted]]) / np.log(10)
-                model = (logit - normaliser[last2, last1]) / np.log(10) + inside
-                rows = block["row"].to_numpy()
-                yield pd.DataFrame(
-                    {
-                        "row": rows,
-                        "id": block["id"].to_numpy(),
-                        "held_out": block["held_out"].to_numpy(),
-                        "n": sizes,
-                        "known": np.add.reduceat((at >= 0) & (uses_of[at] > 0), begin, dtype=np.int64),
-                        "base": np.add.reduceat(base, begin),
-                        "model": np.add.reduceat(model, begin),
-                        "word": None,
-                        "uses": None,
-                    }
-                )
-                if len(rare):
-                    uses = np.empty(len(rare), _USE)
-                    uses["row"], uses["before"] = rows[doc[rare]], last1[rare]
-                    held.append((np.array([rare_uses.setdefault(w, len(rare_uses)) for w in rare_words], np.int32), uses))
-                if len(rare_uses) > 400_000 or len(held) > 400:
-                    yield from postings()
-        if held:
-            yield from postings()
+                last2, last1, word = contexts(np.insert(classes[codes], begin, START))
+                base = logs[codes]
+                model = (first[last2, word] - normaliser[last2, last1]) / np.log(10) + near[last1, word]
+                inside = np.flatnonzero((word >= TOP_WORDS) & (codes < size))
+                vectors = np.einsum("ij,ij->i", own_vectors[codes[inside]], wide[last1[inside]])
+                model[inside] += base[inside] + vectors / np.log(10)
+                sums = {"known": is_known[codes].astype(np.int64), "base": base, "model": model}
+                yield block[["row", "id", "held_out"]].assign(n=sizes, **{k: np.add.reduceat(v, begin) for k, v in sums.items()})
 
     id_type = source.schema["id"].dataType.simpleString()
-    # Stored, so that documents and uses have the same row numbers.
-    partial = materialize(
-        source.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-            score,
-            f"row long, id {id_type}, held_out boolean, n long, known long, base double, model double, word binary, uses binary",
-        )
-    )
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """What the words outside the dictionary add to each document."""
-        for batch in batches:
-            for start in range(0, len(batch), 20_000):
-                part = batch.iloc[start : start + 20_000]
-                uses = np.frombuffer(b"".join(part["uses"]), _USE)
-                word = np.repeat(np.arange(len(part)), part["uses"].str.len() // _USE.itemsize)
-                learnt = part["learnt"].notna().to_numpy()
-                base = np.log10(part["learnt"].fillna(0).to_numpy(float) + 0.5)[word]
-                vectors = np.zeros((len(part), DIMENSIONS + 1), np.float32)
-                if learnt.any():
-                    vectors[learnt] = unpacked(part["vector"][learnt], features, often)
-                model = base + np.einsum("ij,ij->i", vectors[word], wide[uses["before"]]) / np.log(10)
-                row, at = np.unique(uses["row"], return_inverse=True)
-                sums = {name: np.bincount(at, values, len(row)) for name, values in (("known", learnt[word]), ("base", base), ("model", model))}
-                yield pd.DataFrame({"row": row, "n": 0, **sums}).astype({"known": "int64"})
-
-    seen = vectors.filter("not frequent").select("word", "learnt", "vector")
-    rest = partial.filter("word is not null").select("word", "uses").join(seen, "word", "left").mapInPandas(
-        finish, "row long, n long, known long, base double, model double"
+    own_parts = passed.filter("row is not null").select("row", "id", "held_out", "data").mapInPandas(
+        score, f"row long, id {id_type}, held_out boolean, n long, known long, base double, model double"
     )
-    own = partial.filter("word is null").drop("word", "uses")
-    per_doc = own.unionByName(rest, allowMissingColumns=True).groupBy("row").agg(
+    parts = own_parts.unionByName(rare_parts.filter("row is not null").drop("at"), allowMissingColumns=True)
+    per_doc = parts.groupBy("row").agg(
         F.max("id").alias("id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n", "known", "base", "model")]
     )
     scale = float(np.log10(total + 0.5 * (distinct + 1)))

@@ -304,6 +304,19 @@ def test_language_model_scores(spark, empty):
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_language_model_reads_texts_to_count_sample_and_train_only(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(f"d{i}", f"w{i % 7} w{i % 5} end") for i in range(50)], "doc_id string, text string")
+    docs = docs.withColumn("text", F.udf(counted, "string")("text"))
+    assert language_model.score_texts(docs, F.lit(False)).count() == 50
+    assert 100 <= read.value <= 150
+
+
 def test_words_of_one_class_are_told_apart(spark):
     # Two invented words with equal endings, so in one shared class, each after its own word.
     random = np.random.default_rng(1)
